@@ -106,8 +106,8 @@ def over_fact(select_sql: str) -> str:
     """
     body = select_sql.lstrip()
     if body[:5].upper() == "WITH ":
-        return f"WITH fact AS ({REGIONAL_DAILY_SQL}), {body[5:]}"
-    return f"WITH fact AS ({REGIONAL_DAILY_SQL}) {body}"
+        return f"WITH fact AS MATERIALIZED ({REGIONAL_DAILY_SQL}), {body[5:]}"
+    return f"WITH fact AS MATERIALIZED ({REGIONAL_DAILY_SQL}) {body}"
 
 
 # DuckDB reference for the regional fact table: each measure picked by a
