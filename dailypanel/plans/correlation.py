@@ -1,10 +1,12 @@
 """Pearson correlation of the regional fact table's numeric columns.
 
-All pairs are computed in one aggregation pass (co-moments via ``regr_sxy``,
-``regr_sxx`` and ``regr_syy``, which skip rows where either side is null),
-so the work is a single partial-aggregation stage whatever the row count.
-A constant column gives a zero co-moment and a null correlation instead of a
-division error.
+Each row is reshaped into one (pair, x, y) row per unordered pair of features
+(diagonal included), and a single aggregation grouped by pair computes the
+co-moments with ``regr_sxy``, ``regr_sxx`` and ``regr_syy`` over the rows
+where both sides are present. The reshaping is pipelined (no row is stored),
+partial aggregation leaves one row per pair per task, and the plan stays
+small whatever the number of features. A constant column gives a zero
+co-moment and a null correlation instead of a division error.
 """
 
 from __future__ import annotations
@@ -31,21 +33,21 @@ def _clean(c: str):
 
 def correlation_pairs(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per ordered pair (feature_a, feature_b) with their Pearson correlation."""
+    unordered = [(a, a) for a in features] + list(combinations(features, 2))
     cleaned = df.select(*[_clean(c).alias(c) for c in features])
-    aggs = []
-    for a, b in [(c, c) for c in features] + list(combinations(features, 2)):
-        sxy = F.regr_sxy(F.col(a), F.col(b))
-        den = F.sqrt(F.regr_sxx(F.col(a), F.col(b)) * F.regr_syy(F.col(a), F.col(b)))
-        r = F.when((F.regr_count(F.col(a), F.col(b)) >= 2) & (den > 0), F.try_divide(sxy, den))
-        aggs.append(r.alias(f"{a}__{b}"))
-    wide = cleaned.agg(*aggs)
-    cells = []
-    for a in features:
-        for b in features:
-            name = f"{a}__{b}" if f"{a}__{b}" in wide.columns else f"{b}__{a}"
-            cells.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                                  F.col(name).alias("correlation")))
-    return wide.select(F.inline(F.array(*cells)))
+    cells = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).alias("x"), F.col(b).alias("y"))
+                      for i, (a, b) in enumerate(unordered)])
+    long = cleaned.select(F.inline(cells)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    sxx, syy = F.regr_sxx("x", "y"), F.regr_syy("x", "y")
+    den = F.sqrt(sxx * syy)
+    r = F.when((F.count(F.lit(1)) >= 2) & (den > 0), F.try_divide(F.regr_sxy("x", "y"), den))
+    stats = long.groupBy("pair").agg(r.alias("correlation"))
+    names = F.array(*[F.struct(F.lit(i).alias("pair"), F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"))
+                      for i, (a, b) in enumerate(unordered)]
+                    + [F.struct(F.lit(i).alias("pair"), F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"))
+                       for i, (a, b) in enumerate(unordered) if a != b])
+    ordered = stats.sparkSession.range(1).select(F.inline(names))
+    return ordered.join(stats, "pair", "left").select("feature_a", "feature_b", "correlation")
 
 
 def correlation_square(pairs: DataFrame, features: Sequence[str]) -> DataFrame:
