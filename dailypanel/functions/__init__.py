@@ -6,6 +6,7 @@ from dailypanel.functions.columns import (
     finite_or_zero,
     first_number,
     geo_point,
+    joined_digit_runs,
     parse_date,
     ratio,
     recode,
@@ -15,6 +16,6 @@ from dailypanel.functions.columns import (
 )
 
 __all__ = [
-    "age_years", "blank_to_null", "finite_or_zero", "first_number", "geo_point", "parse_date",
+    "age_years", "blank_to_null", "finite_or_zero", "first_number", "geo_point", "joined_digit_runs", "parse_date",
     "ratio", "recode", "replace_substrings", "strip_marks", "to_long",
 ]

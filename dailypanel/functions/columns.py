@@ -71,6 +71,18 @@ def first_number(c: ColumnOrName) -> Column:
     return F.when(digits != "", digits.try_cast("double"))
 
 
+def joined_digit_runs(c: ColumnOrName, runs: int = 2) -> Column:
+    """The first ``runs`` digit runs of the text joined into one number, as DOUBLE; else null.
+
+    The older rule for land areas written with one thousands separator:
+    '9,876 km2' gives 9876 (but '490 km2' gives 4902, which is why
+    ``first_number`` is the default).
+    """
+    found = F.regexp_extract_all(_col(c), F.lit(r"([0-9]+)"), 1)
+    joined = F.array_join(F.slice(found, 1, runs), "")
+    return F.when(F.size(found) > 0, joined.try_cast("double"))
+
+
 def age_years(c: ColumnOrName, unknown: int = -1) -> Column:
     """An integer age as is; a range 'a-b' of integers as its midpoint rounded up; else ``unknown``.
 

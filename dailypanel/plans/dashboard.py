@@ -17,6 +17,8 @@ from dailypanel.plans.regional import over_fact, regional_daily
 AS_OF = dt.date(2020, 7, 15)
 # Drill-down parameters: an inclusive date range and a case-insensitive search text.
 DRILL_FROM, DRILL_TO, DRILL_TEXT = dt.date(2020, 4, 1), dt.date(2020, 4, 30), "and"
+# How many areas the side-by-side comparison shows.
+COMPARE_TOP = 5
 
 
 def count_areas(fact: DataFrame) -> DataFrame:
@@ -106,6 +108,28 @@ def drill_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return drill(regional_daily(spark, data_dir), DRILL_FROM, DRILL_TO, DRILL_TEXT)
 
 
+def top_areas(fact: DataFrame, k: int) -> list[str]:
+    """The k areas with the highest confirmed count on their latest report (ties by name)."""
+    latest = fact.groupBy("area").agg(F.max_by("confirmed", "report_date").alias("latest"))
+    return [r.area for r in latest.orderBy(F.col("latest").desc(), F.col("area").asc()).limit(k).collect()]
+
+
+def side_by_side(fact: DataFrame, areas: list[str], value: str = "confirmed") -> DataFrame:
+    """One row per date, one column per chosen area holding its ``value`` (null where it did not report)."""
+    return (fact.filter(F.col("area").isin(areas)).groupBy("report_date")
+            .pivot("area", areas).agg(F.first(value)).orderBy("report_date"))
+
+
+def compare_entities(spark: SparkSession, data_dir: str, k: int = COMPARE_TOP) -> DataFrame:
+    """Confirmed counts of the largest areas side by side over time.
+
+    The k chosen names are the only thing brought to the driver; they become
+    the pivot's columns.
+    """
+    fact = regional_daily(spark, data_dir)
+    return side_by_side(fact, top_areas(fact, k))
+
+
 AFFECTED_ENTITIES_SQL = over_fact("SELECT count(DISTINCT area) AS areas FROM fact")
 
 CONFIRMED_BY_DATE_SQL = over_fact(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dailypanel.functions import age_years, blank_to_null, parse_date, recode
 from dailypanel.operators.aggregates import column_profile as profile_columns
 from dailypanel.operators.aggregates import value_counts as count_values
+from dailypanel.operators.columns import columns_of_type
 from dailypanel.sources.payloads import CASE_RECORD_FIELDS, case_records
 from dailypanel.sources.tables import read_table
 
@@ -58,8 +59,7 @@ def clean_feed_records(records: DataFrame) -> DataFrame:
         "dateannounced": parse_date("dateannounced", FEED_DATE_FORMAT),
         "statuschangedate": parse_date("statuschangedate", FEED_DATE_FORMAT),
     })
-    text = [f.name for f in out.schema.fields if f.dataType.simpleString() == "string"]
-    return out.fillna(NOT_AVAILABLE, subset=text).select(*CASE_RECORD_FIELDS)
+    return out.fillna(NOT_AVAILABLE, subset=columns_of_type(out, "string")).select(*CASE_RECORD_FIELDS)
 
 
 def line_list_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,8 +130,10 @@ def one_hot(df: DataFrame, column: str, prefix: str) -> DataFrame:
 def build_features(fact: DataFrame, calendar: DataFrame, profile: DataFrame) -> DataFrame:
     """Panel rows with phase, donor-filled profile, growth measures and phase indicators."""
     out = label_phases(fact, calendar)
-    filled = fill_from(profile, DONOR_AREA, FACILITY_COLUMNS).drop("row_index")
-    filled = filled.dropDuplicates(["area"])
+    filled = fill_from(profile, DONOR_AREA, FACILITY_COLUMNS)
+    rest = [c for c in filled.columns if c not in ("area", "row_index")]
+    first = F.min_by(F.struct(*rest), F.col("row_index")).alias("__p")
+    filled = filled.groupBy("area").agg(first).select("area", "__p.*")
     out = enrich(out, filled, "area")
     out = panel.days_since_first(out, "area", "report_date", name="day_of_case")
     out = panel.growth_ratio(out, "area", "report_date", "confirmed", "rate_change_case")

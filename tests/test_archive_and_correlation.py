@@ -45,3 +45,21 @@ def test_correlation_is_symmetric(spark, data_dir):
     assert len(pairs) == 169
     for (a, b), r in pairs.items():
         assert (r is None and pairs[(b, a)] is None) or abs(r - pairs[(b, a)]) < 1e-12
+
+
+def test_approx_quartiles_are_values_within_one_percent_rank(spark, data_dir, duck):
+    import math
+
+    from dailypanel.plans import summaries
+    from dailypanel.plans.regional import over_fact
+    got = {r[0]: r[1:] for r in rows_of(summaries.approx_quartiles(spark, data_dir))}
+    series = {a: sorted(v) for a, v in duck.execute(over_fact(
+        "SELECT area, list(new_cases) FROM fact GROUP BY area")).fetchall()}
+    assert got.keys() == series.keys()
+    for area, values in series.items():
+        n = len(values)
+        slack = max(1, math.ceil(0.01 * n))
+        for p, q in zip((0.25, 0.5, 0.75), got[area]):
+            exact = max(1, math.ceil(p * n))
+            ranks = [i + 1 for i, v in enumerate(values) if v == q]
+            assert ranks and min(abs(r - exact) for r in ranks) <= slack, (area, p, q)

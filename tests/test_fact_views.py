@@ -42,3 +42,21 @@ CASES = [
 @pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, data_dir, duck, query, sql, ordered):
     assert_matches_sql(query(spark, data_dir), duck, sql, ordered=ordered, tol=1e-9)
+
+
+def test_compare_entities_against_long_form(spark, data_dir, duck):
+    from dailypanel.plans.regional import over_fact
+    got = dashboard.compare_entities(spark, data_dir)
+    areas = got.columns[1:]
+    top = duck.execute(over_fact(
+        "SELECT area FROM (SELECT area, arg_max(confirmed, report_date) AS latest FROM fact GROUP BY area) "
+        "ORDER BY latest DESC, area LIMIT 5")).fetchall()
+    assert areas == [a for (a,) in top]
+    long = {(d, a): c for d, a, c in duck.execute(over_fact(
+        "SELECT report_date, area, confirmed FROM fact")).fetchall() if a in areas}
+    dates = sorted({d for d, _ in long})
+    rows = got.collect()
+    assert [r.report_date for r in rows] == dates
+    for r in rows:
+        for a in areas:
+            assert r[a] == long.get((r.report_date, a))
