@@ -1,12 +1,18 @@
 """Pearson correlation of the regional fact table's numeric columns.
 
-Each row is reshaped into one (pair, x, y) row per unordered pair of features
-(diagonal included), and a single aggregation grouped by pair computes the
-co-moments with ``regr_sxy``, ``regr_sxx`` and ``regr_syy`` over the rows
-where both sides are present. The reshaping is pipelined (no row is stored),
-partial aggregation leaves one row per pair per task, and the plan stays
-small whatever the number of features. A constant column gives a zero
-co-moment and a null correlation instead of a division error.
+Pairwise-complete statistics in one pass, without multiplying rows:
+
+1. Each feature is centred by its overall mean (a one-row aggregate,
+   broadcast), so the sums below do not lose precision to large offsets.
+2. Rows are grouped by their presence pattern, a bitmask of which features
+   are present. Within one pattern every feature in the mask is present in
+   every row, so plain sums give each pair's co-moments there: count, sums,
+   sums of products, and minima and maxima (an exact test for zero
+   variance). This is a single hash aggregation with map-side partial
+   aggregation; its output has one row per pattern (a handful).
+3. For each pair, the patterns holding both features are added up, and the
+   correlation is (Sxy - SxSy/n) / sqrt((Sxx - Sx^2/n)(Syy - Sy^2/n)). It is
+   null with fewer than two rows or when either side is constant there.
 """
 
 from __future__ import annotations
@@ -17,6 +23,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dailypanel.operators.enrich import attach_single_row
 from dailypanel.plans.regional import over_fact, regional_daily
 
 FEATURES = [
@@ -31,22 +38,58 @@ def _clean(c: str):
     return F.when(~F.isnan(x), x)
 
 
+def _pairs(features: Sequence[str]) -> list[tuple[int, int]]:
+    return [(i, i) for i in range(len(features))] + list(combinations(range(len(features)), 2))
+
+
+def pattern_moments(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per presence pattern: row count, and per feature and pair the centred sums, minima and maxima."""
+    cleaned = df.select(*[_clean(c).alias(f"x{i}") for i, c in enumerate(features)])
+    means = cleaned.agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(len(features))])
+    centred = attach_single_row(cleaned, means).select(
+        *[(F.col(f"x{i}") - F.coalesce(F.col(f"m{i}"), F.lit(0.0))).alias(f"v{i}") for i in range(len(features))])
+    mask = sum((F.when(F.col(f"v{i}").isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
+                for i in range(len(features))), F.lit(0))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i in range(len(features)):
+        v = F.col(f"v{i}")
+        aggs += [F.sum(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+    aggs += [F.sum(F.col(f"v{i}") * F.col(f"v{j}")).alias(f"p{i}_{j}") for i, j in _pairs(features)]
+    return centred.groupBy(mask.alias("mask")).agg(*aggs)
+
+
 def correlation_pairs(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per ordered pair (feature_a, feature_b) with their Pearson correlation."""
-    unordered = [(a, a) for a in features] + list(combinations(features, 2))
-    cleaned = df.select(*[_clean(c).alias(c) for c in features])
-    cells = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).alias("x"), F.col(b).alias("y"))
-                      for i, (a, b) in enumerate(unordered)])
-    long = cleaned.select(F.inline(cells)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    sxx, syy = F.regr_sxx("x", "y"), F.regr_syy("x", "y")
-    den = F.sqrt(sxx * syy)
-    r = F.when((F.count(F.lit(1)) >= 2) & (den > 0), F.try_divide(F.regr_sxy("x", "y"), den))
-    stats = long.groupBy("pair").agg(r.alias("correlation"))
-    names = F.array(*[F.struct(F.lit(i).alias("pair"), F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"))
-                      for i, (a, b) in enumerate(unordered)]
-                    + [F.struct(F.lit(i).alias("pair"), F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"))
-                       for i, (a, b) in enumerate(unordered) if a != b])
-    ordered = stats.sparkSession.range(1).select(F.inline(names))
+    moments = pattern_moments(df, features)
+
+    def both(i: int, j: int):
+        bits = F.lit((1 << i) | (1 << j))
+        return F.col("mask").bitwiseAND(bits) == bits
+
+    cells = F.array(*[
+        F.when(both(i, j), F.struct(
+            F.lit(k).alias("pair"), F.col("n").alias("n"), F.col(f"s{i}").alias("si"), F.col(f"s{j}").alias("sj"),
+            F.col(f"p{i}_{j}").alias("sij"), F.col(f"p{i}_{i}").alias("sii"), F.col(f"p{j}_{j}").alias("sjj"),
+            F.col(f"lo{i}").alias("loi"), F.col(f"hi{i}").alias("hii"), F.col(f"lo{j}").alias("loj"),
+            F.col(f"hi{j}").alias("hij")))
+        for k, (i, j) in enumerate(_pairs(features))])
+    per_pattern = moments.select(F.explode(cells).alias("c")).filter(F.col("c").isNotNull()).select("c.*")
+    totals = per_pattern.groupBy("pair").agg(
+        F.sum("n").alias("n"), F.sum("si").alias("si"), F.sum("sj").alias("sj"), F.sum("sij").alias("sij"),
+        F.sum("sii").alias("sii"), F.sum("sjj").alias("sjj"), F.min("loi").alias("loi"),
+        F.max("hii").alias("hii"), F.min("loj").alias("loj"), F.max("hij").alias("hij"))
+    n = F.col("n").cast("double")
+    cov = F.col("sij") - F.col("si") * F.col("sj") / n
+    den = F.sqrt((F.col("sii") - F.col("si") * F.col("si") / n) * (F.col("sjj") - F.col("sj") * F.col("sj") / n))
+    usable = (F.col("n") >= 2) & (F.col("loi") < F.col("hii")) & (F.col("loj") < F.col("hij")) & (den > 0)
+    stats = totals.select("pair", F.when(usable, F.least(F.greatest(F.try_divide(cov, den), F.lit(-1.0)),
+                                                         F.lit(1.0))).alias("correlation"))
+    unordered = [(features[i], features[j]) for i, j in _pairs(features)]
+    names = F.array(*[F.struct(F.lit(k).alias("pair"), F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"))
+                      for k, (a, b) in enumerate(unordered)]
+                    + [F.struct(F.lit(k).alias("pair"), F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"))
+                       for k, (a, b) in enumerate(unordered) if a != b])
+    ordered = df.sparkSession.range(1).select(F.inline(names))
     return ordered.join(stats, "pair", "left").select("feature_a", "feature_b", "correlation")
 
 
