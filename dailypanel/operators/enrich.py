@@ -5,7 +5,7 @@ areas, so no broadcast is forced on them: Spark broadcasts a side only when
 its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and AQE
 switches a sort-merge join to a broadcast at run time only when the measured
 shuffle output is small enough. Beyond those limits the join stays a
-shuffle join. An explicit broadcast is used only for one-row frames.
+shuffle join. One-row frames are attached as scalar subqueries, with no join.
 """
 
 from __future__ import annotations
@@ -36,12 +36,11 @@ def enrich(fact: DataFrame, dim: DataFrame, fact_key: str | Sequence[str],
 
 
 def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a frame that holds at most one row to every row.
+    """Attach the columns of a frame holding at most one row (an aggregate, a chosen row) to every row.
 
-    The right side has a proven size bound of one row, so it is broadcast and
-    joined on a constant key (a hash join, each left row meeting one row).
+    The row is computed once as a scalar subquery and its values are used as
+    constants in the projection, so no join is planned; with no row the
+    columns are null.
     """
-    right = one_row.limit(1).withColumn("__one", F.lit(1))
-    return (df.withColumn("__one", F.lit(1))
-            .join(F.broadcast(right), on="__one", how="left")
-            .drop("__one"))
+    packed = one_row.limit(1).select(F.struct(*[F.col(c) for c in one_row.columns]).alias("__row")).scalar()
+    return df.withColumns({c: packed[c] for c in one_row.columns})
