@@ -10,8 +10,9 @@ neither loses nor repeats a file. The stateful work happens in
   from days d-1..d+1 of the store and replaced in the output (dynamic
   partition overwrite). A late file for day d therefore changes days d and
   d+1 only.
-* global: records are appended to a store partitioned by country; the
-  countries in the batch are recomputed from the store and replaced.
+* global: records, with country names recoded, are appended to a store
+  partitioned by country; the countries in the batch are recomputed from
+  the store and replaced.
 * line list: records are cleaned one by one and appended; nothing earlier
   changes.
 
@@ -22,12 +23,14 @@ same partitions with the same values.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from dailypanel.plans.feeds import GLOBAL_COLUMNS, global_table
+from dailypanel.plans.feeds import GLOBAL_COLUMNS, country_days, recode_countries
 from dailypanel.plans.line_list import clean_feed_records
 from dailypanel.plans.regional import DAILY_PREFIX, FACT_COLUMNS, fact_from_snapshots, snapshot_rows
 from dailypanel.sinks.tables import append_rows, replace_partitions
@@ -36,7 +39,11 @@ from dailypanel.sources.tables import AREA_REPORTS, PAYLOADS
 
 RAW_COLUMNS = ["area", "report_date", "confirmed", "recovered", "deaths"]
 RAW_STORE = T.StructType([f for f in AREA_REPORTS.fields if f.name in RAW_COLUMNS])
-COUNTRY_STORE = T.StructType([T.StructField("country", T.StringType())] + COUNTRY_RECORD.fields)
+COUNTRY_STORE = T.StructType([
+    T.StructField("country", T.StringType()),
+    T.StructField("date", T.DateType()),
+    *[f for f in COUNTRY_RECORD.fields if f.name != "date"],
+])
 
 
 def _stream(spark: SparkSession, landing_dir: str, schema, max_files: int | None) -> DataFrame:
@@ -52,25 +59,26 @@ def _writer(df: DataFrame, checkpoint_dir: str, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
-def _one_day_either_side(dates: DataFrame, sign: int) -> DataFrame:
-    return dates.select(F.date_add("report_date", sign).alias("report_date"))
-
-
 def refresh_regional_batch(batch: DataFrame, positions: DataFrame, store_dir: str, output_dir: str) -> None:
-    """Store a batch of raw snapshot rows and rewrite the fact rows of the days it touches."""
+    """Store a batch of raw snapshot rows and rewrite the fact rows of the days it touches.
+
+    The batch's distinct report dates (a few calendar days, not rows) are
+    brought to the driver so that the store is read with a static partition
+    filter: only days d-1..d+1 are scanned, however large the store grows.
+    """
     spark = batch.sparkSession
     raw = snapshot_rows(batch, DAILY_PREFIX).select(*RAW_COLUMNS).persist()
     try:
-        if raw.isEmpty():
+        days = sorted({r.report_date for r in raw.select("report_date").distinct().collect()} - {None})
+        if not days:
             return
         append_rows(raw, store_dir, ["report_date"])
-        days = raw.select("report_date").distinct()
-        touched = days.unionByName(_one_day_either_side(days, 1)).distinct()
-        needed = touched.unionByName(_one_day_either_side(touched, -1)).distinct()
+        one = dt.timedelta(days=1)
+        touched = sorted(set(days) | {d + one for d in days})
+        needed = sorted(set(touched) | {d - one for d in touched})
         store = spark.read.schema(RAW_STORE).parquet(store_dir)
-        # The day sets hold calendar dates, so their size is bounded by the calendar span.
-        rows = store.join(F.broadcast(needed), "report_date", "left_semi")
-        fact = fact_from_snapshots(rows, positions).join(F.broadcast(touched), "report_date", "left_semi")
+        rows = store.filter(F.col("report_date").isin(needed))
+        fact = fact_from_snapshots(rows, positions).filter(F.col("report_date").isin(touched))
         replace_partitions(fact.select(*FACT_COLUMNS), output_dir, ["report_date"])
     finally:
         raw.unpersist()
@@ -94,17 +102,20 @@ def read_regional_output(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def refresh_global_batch(batch: DataFrame, store_dir: str, output_dir: str) -> None:
-    """Store a batch of country records and rewrite the countries it touches."""
+    """Store a batch of country records and rewrite the countries it touches.
+
+    The batch's distinct country keys (a small domain) go to the driver so the
+    store is read with a static partition filter.
+    """
     spark = batch.sparkSession
-    records = country_records(batch).persist()
+    records = recode_countries(country_records(batch)).persist()
     try:
-        if records.isEmpty():
+        countries = sorted({r.country for r in records.select("country").distinct().collect()} - {None})
+        if not countries:
             return
         append_rows(records, store_dir, ["country"])
-        countries = records.select("country").distinct()
         store = spark.read.schema(COUNTRY_STORE).parquet(store_dir)
-        rows = store.join(countries, "country", "left_semi")
-        out = global_table(rows)
+        out = country_days(store.filter(F.col("country").isin(countries)))
         replace_partitions(out.withColumn("__country", F.col("country")), output_dir, ["__country"])
     finally:
         records.unpersist()

@@ -64,11 +64,14 @@ def test_global_refresh_equals_batch(spark):
     p2 = {"US": [{"date": "2020-3-2", "confirmed": 2, "deaths": 1, "recovered": 0},
                  {"date": "2020-3-3", "confirmed": 6, "deaths": 1, "recovered": 2}],
           "Korea,South": [{"date": "2020-3-3", "confirmed": 0, "deaths": 0, "recovered": 0}]}
-    for wave in [[(2, p2)], [(1, p1)], [(2, p2)]]:
+    # A later payload names the same country by its display name.
+    p3 = {"United States": [{"date": "2020-3-4", "confirmed": 9, "deaths": 1, "recovered": 3}]}
+    for wave in [[(2, p2)], [(1, p1)], [(2, p2)], [(3, p3)]]:
         _payload_rows(spark, wave).coalesce(1).write.mode("append").parquet(landing)
         _drain(refresh.start_global_refresh(spark, landing, store, out, ckpt))
     got = refresh.read_global_output(spark, out)
-    want = global_table(country_records(_payload_rows(spark, [(1, p1), (2, p2)])))
+    want = global_table(country_records(_payload_rows(spark, [(1, p1), (2, p2), (3, p3)])))
+    assert got.filter(F.col("country") == "United States").count() == 4
     assert_rows_equal(rows_of(got), rows_of(want))
 
 
