@@ -100,3 +100,14 @@ def column_profile(df: DataFrame) -> DataFrame:
         for i, f in enumerate(fields)
     ])
     return wide.select(F.inline(rows))
+
+
+def drop_last_rows(df: DataFrame, position: str, n: int) -> DataFrame:
+    """Rows other than the n with the highest ``position`` (trailing totals and notes of a sheet).
+
+    The cut-off is found by a distributed top-n (each task keeps its n highest
+    positions) and used as a constant.
+    """
+    cutoff = df.select(position).orderBy(F.col(position).desc()).limit(n).agg(F.min(position).alias("__cut"))
+    return attach_single_row(df, cutoff).filter(
+        F.col("__cut").isNull() | (F.col(position) < F.col("__cut"))).drop("__cut")

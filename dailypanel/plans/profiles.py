@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dailypanel.functions import first_number, parse_date
 from dailypanel.operators import panel
+from dailypanel.operators.aggregates import drop_last_rows
 from dailypanel.operators.enrich import attach_single_row, enrich
 from dailypanel.plans.regional import over_fact, regional_daily
 from dailypanel.sources.tables import read_table
@@ -40,14 +41,8 @@ def plain_number(c: str) -> Column:
 
 
 def facility_rows(facilities: DataFrame) -> DataFrame:
-    """Facility figures per cleaned label, without the sheet's last two lines (a total and a note).
-
-    The cut-off line number is found by a distributed top-2 (each task keeps
-    its two highest line numbers), then attached as a one-row frame.
-    """
-    top_two = facilities.select("line_no").orderBy(F.col("line_no").desc()).limit(2)
-    cutoff = top_two.agg(F.min("line_no").alias("__cut"))
-    kept = attach_single_row(facilities, cutoff).filter(F.col("line_no") < F.col("__cut"))
+    """Facility figures per cleaned label, without the sheet's last two lines (a total and a note)."""
+    kept = drop_last_rows(facilities, "line_no", 2)
     return kept.select(clean_label("area_label").alias("__label"),
                        *[plain_number(c).alias(c) for c in FACILITY_COLUMNS])
 

@@ -66,3 +66,20 @@ def test_input_order_does_not_matter(spark, data_dir):
     shuffled = reports.orderBy(F.rand(3)).repartition(5)
     b = rows_of(regional_fact(shuffled, positions).orderBy("area", "report_date"))
     assert a == b
+
+
+def test_raw_rows_are_reduced_before_their_only_shuffle(spark, data_dir):
+    plan = regional_daily(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    below_first_raw_exchange = plan.split("Exchange hashpartitioning(area")[-1]
+    assert "partial_max_by" in below_first_raw_exchange
+    assert "FileScan" in below_first_raw_exchange
+
+
+def test_drop_last_rows(spark):
+    from dailypanel.operators.aggregates import drop_last_rows
+    df = spark.createDataFrame([(i, f"r{i}") for i in [5, 1, 9, 3, 7]], "pos long, v string")
+    assert sorted(r.pos for r in drop_last_rows(df, "pos", 2).collect()) == [1, 3, 5]
+    assert drop_last_rows(df.limit(0), "pos", 2).count() == 0
+    assert drop_last_rows(df, "pos", 9).count() == 0
