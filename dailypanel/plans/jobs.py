@@ -22,7 +22,7 @@ from dailypanel.sinks.tables import export_documents, replace_partitions, replac
 def run_regional_daily(spark: SparkSession, data_dir: str, out_root: str) -> dict[str, int]:
     """Replace the regional fact table and its JSON document export."""
     fact = regional.regional_daily(spark, data_dir)
-    written = replace_table(fact, f"{out_root}/regional_fact")
+    written = replace_table(fact, f"{out_root}/regional_fact", schema=regional.FACT_SCHEMA)
     stored = spark.read.parquet(f"{out_root}/regional_fact")
     documents = export_documents(stored, f"{out_root}/regional_documents")
     return {"regional_fact": written, "regional_documents": documents}

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dailypanel.functions import geo_point, ratio, replace_substrings
 from dailypanel.operators.dedup import best_report
@@ -35,6 +36,22 @@ FACT_COLUMNS = [
 ]
 
 
+# Declared field types of the stored regional fact table.
+FACT_SCHEMA = T.StructType([
+    T.StructField("area", T.StringType()),
+    T.StructField("report_date", T.DateType()),
+    *[T.StructField(c, T.LongType()) for c in MEASURES],
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lon", T.DoubleType()),
+    *[T.StructField(f"{c}_prev", T.LongType()) for c in MEASURES],
+    *[T.StructField(c, T.LongType()) for c in ("new_cases", "new_deaths", "new_recovered")],
+    T.StructField("recovery_rate", T.DoubleType()),
+    T.StructField("death_rate", T.DoubleType()),
+    T.StructField("location", T.StructType([T.StructField("lat", T.DoubleType()),
+                                            T.StructField("lon", T.DoubleType())])),
+])
+
+
 def snapshot_rows(reports: DataFrame, prefix: str) -> DataFrame:
     """Rows of one snapshot layout, chosen by the archive path prefix."""
     return reports.filter(F.col("source_file").startswith(prefix))

@@ -39,16 +39,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir``. Where the setting is unset (a local
-    test session), a fresh temporary folder is created and recorded in the
-    session so later calls agree.
+    Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
+    the context). Only where neither is set (a local test session) is a fresh
+    temporary folder created and made the context's checkpoint folder, so
+    later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="dailypanel-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dailypanel-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -18,8 +19,22 @@ def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Replace the whole table at ``path`` (a full refresh) and return the rows written."""
+def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The declared columns in declared order and types; a value that does not fit fails the job (ANSI cast)."""
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing for the declared schema: {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                  schema: T.StructType | None = None) -> int:
+    """Replace the whole table at ``path`` (a full refresh) and return the rows written.
+
+    With ``schema``, rows are first cast to the declared field types.
+    """
+    if schema is not None:
+        df = cast_to_schema(df, schema)
     out, obs = _observed(df)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
