@@ -112,14 +112,19 @@ def phase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("area", "report_date", "phase")
 
 
-def one_hot(df: DataFrame, column: str, prefix: str) -> DataFrame:
-    """A 0/1 column ``prefix_value`` per distinct value of a categorical column.
+def one_hot(df: DataFrame, column: str, prefix: str, values: list[str]) -> DataFrame:
+    """A 0/1 column ``prefix_value`` for each listed category value, none dropped."""
+    return df.withColumns({f"{prefix}_{v}": F.when(F.col(column) == F.lit(v), 1).otherwise(0) for v in values})
+
 
-    The distinct values (a handful of category labels, not rows) decide the
-    output columns, as Spark's own ``pivot`` does.
+def phase_values(calendar: DataFrame) -> list[str]:
+    """Every phase a row can get: the national labels, the default, and the calendar's restriction labels.
+
+    Read from the calendar (a small dimension), so building the indicator
+    columns needs no pass over the panel.
     """
-    values = sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
-    return df.withColumns({f"{prefix}_{v}": F.when(F.col(column) == F.lit(v), 1).otherwise(0) for v in values})
+    labels = {r[0] for r in calendar_events(calendar).select("restriction").distinct().collect()} - {None}
+    return sorted(labels | {"Open", "National", "Local"})
 
 
 def build_features(fact: DataFrame, calendar: DataFrame, profile: DataFrame) -> DataFrame:
@@ -137,7 +142,7 @@ def build_features(fact: DataFrame, calendar: DataFrame, profile: DataFrame) ->
     keep = ["area", "report_date", "confirmed", "deaths", "phase", "domestic_visits", "foreign_visits",
             "population", "rural_population", "urban_population", "gender_ratio", "land_km2", "density",
             *FACILITY_COLUMNS, "day_of_case", "rate_change_case", "rate_change_fatal", "daily_case"]
-    return one_hot(out.select(*keep), "phase", "phase")
+    return one_hot(out.select(*keep), "phase", "phase", phase_values(calendar))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
