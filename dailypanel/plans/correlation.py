@@ -2,17 +2,17 @@
 
 Pairwise-complete statistics in one pass, without multiplying rows:
 
-1. Each feature is centred by its overall mean (a one-row aggregate,
-   broadcast), so the sums below do not lose precision to large offsets.
-2. Rows are grouped by their presence pattern, a bitmask of which features
+1. Rows are grouped by their presence pattern, a bitmask of which features
    are present. Within one pattern every feature in the mask is present in
-   every row, so plain sums give each pair's co-moments there: count, sums,
-   sums of products, and minima and maxima (an exact test for zero
-   variance). This is a single hash aggregation with map-side partial
-   aggregation; its output has one row per pattern (a handful).
-3. For each pair, the patterns holding both features are added up, and the
-   correlation is (Sxy - SxSy/n) / sqrt((Sxx - Sx^2/n)(Syy - Sy^2/n)). It is
-   null with fewer than two rows or when either side is constant there.
+   every row, so Spark's own numerically stable aggregates give each pair's
+   statistics there: count, means, population co-moments, and minima and
+   maxima (an exact test for zero variance). This is a single aggregation
+   with map-side partial aggregation; its output has one row per pattern
+   (a handful).
+2. For each pair, the patterns holding both features are merged with the
+   parallel-axis identity C = sum(C_g + n_g (mx_g - mx)(my_g - my)), and the
+   correlation is C_xy / sqrt(C_xx C_yy). It is null with fewer than two
+   rows or when either side is constant there.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailypanel.operators.enrich import attach_single_row
 from dailypanel.plans.regional import over_fact, regional_daily
 
 FEATURES = [
@@ -43,19 +42,16 @@ def _pairs(features: Sequence[str]) -> list[tuple[int, int]]:
 
 
 def pattern_moments(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per presence pattern: row count, and per feature and pair the centred sums, minima and maxima."""
-    cleaned = df.select(*[_clean(c).alias(f"x{i}") for i, c in enumerate(features)])
-    means = cleaned.agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(len(features))])
-    centred = attach_single_row(cleaned, means).select(
-        *[(F.col(f"x{i}") - F.coalesce(F.col(f"m{i}"), F.lit(0.0))).alias(f"v{i}") for i in range(len(features))])
+    """Per presence pattern: row count, and per feature and pair the means, co-moments, minima and maxima."""
+    cleaned = df.select(*[_clean(c).alias(f"v{i}") for i, c in enumerate(features)])
     mask = sum((F.when(F.col(f"v{i}").isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
                 for i in range(len(features))), F.lit(0))
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(len(features)):
         v = F.col(f"v{i}")
-        aggs += [F.sum(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    aggs += [F.sum(F.col(f"v{i}") * F.col(f"v{j}")).alias(f"p{i}_{j}") for i, j in _pairs(features)]
-    return centred.groupBy(mask.alias("mask")).agg(*aggs)
+        aggs += [F.avg(v).alias(f"m{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+    aggs += [F.covar_pop(f"v{i}", f"v{j}").alias(f"c{i}_{j}") for i, j in _pairs(features)]
+    return cleaned.groupBy(mask.alias("mask")).agg(*aggs)
 
 
 def correlation_pairs(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -68,21 +64,27 @@ def correlation_pairs(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
     cells = F.array(*[
         F.when(both(i, j), F.struct(
-            F.lit(k).alias("pair"), F.col("n").alias("n"), F.col(f"s{i}").alias("si"), F.col(f"s{j}").alias("sj"),
-            F.col(f"p{i}_{j}").alias("sij"), F.col(f"p{i}_{i}").alias("sii"), F.col(f"p{j}_{j}").alias("sjj"),
-            F.col(f"lo{i}").alias("loi"), F.col(f"hi{i}").alias("hii"), F.col(f"lo{j}").alias("loj"),
-            F.col(f"hi{j}").alias("hij")))
+            F.lit(k).alias("pair"), F.col("n").cast("double").alias("n"), F.col(f"m{i}").alias("mi"),
+            F.col(f"m{j}").alias("mj"), F.col(f"c{i}_{j}").alias("cij"), F.col(f"c{i}_{i}").alias("cii"),
+            F.col(f"c{j}_{j}").alias("cjj"), F.col(f"lo{i}").alias("loi"), F.col(f"hi{i}").alias("hii"),
+            F.col(f"lo{j}").alias("loj"), F.col(f"hi{j}").alias("hij")))
         for k, (i, j) in enumerate(_pairs(features))])
     per_pattern = moments.select(F.explode(cells).alias("c")).filter(F.col("c").isNotNull()).select("c.*")
-    totals = per_pattern.groupBy("pair").agg(
-        F.sum("n").alias("n"), F.sum("si").alias("si"), F.sum("sj").alias("sj"), F.sum("sij").alias("sij"),
-        F.sum("sii").alias("sii"), F.sum("sjj").alias("sjj"), F.min("loi").alias("loi"),
-        F.max("hii").alias("hii"), F.min("loj").alias("loj"), F.max("hij").alias("hij"))
-    n = F.col("n").cast("double")
-    cov = F.col("sij") - F.col("si") * F.col("sj") / n
-    den = F.sqrt((F.col("sii") - F.col("si") * F.col("si") / n) * (F.col("sjj") - F.col("sj") * F.col("sj") / n))
+    w = Window.partitionBy("pair")
+    total = F.sum("n").over(w)
+    centred = per_pattern.select(
+        "*", (F.sum(F.col("n") * F.col("mi")).over(w) / total).alias("pool_i"),
+        (F.sum(F.col("n") * F.col("mj")).over(w) / total).alias("pool_j"))
+    dev_i, dev_j = F.col("mi") - F.col("pool_i"), F.col("mj") - F.col("pool_j")
+    totals = centred.groupBy("pair").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.col("n") * F.col("cij") + F.col("n") * dev_i * dev_j).alias("sxy"),
+        F.sum(F.col("n") * F.col("cii") + F.col("n") * dev_i * dev_i).alias("sxx"),
+        F.sum(F.col("n") * F.col("cjj") + F.col("n") * dev_j * dev_j).alias("syy"),
+        F.min("loi").alias("loi"), F.max("hii").alias("hii"), F.min("loj").alias("loj"), F.max("hij").alias("hij"))
+    den = F.sqrt(F.col("sxx") * F.col("syy"))
     usable = (F.col("n") >= 2) & (F.col("loi") < F.col("hii")) & (F.col("loj") < F.col("hij")) & (den > 0)
-    stats = totals.select("pair", F.when(usable, F.least(F.greatest(F.try_divide(cov, den), F.lit(-1.0)),
+    stats = totals.select("pair", F.when(usable, F.least(F.greatest(F.try_divide(F.col("sxy"), den), F.lit(-1.0)),
                                                          F.lit(1.0))).alias("correlation"))
     unordered = [(features[i], features[j]) for i, j in _pairs(features)]
     names = F.array(*[F.struct(F.lit(k).alias("pair"), F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"))
