@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailypanel.operators.dedup import best_report as reduce_reports
-from dailypanel.plans.regional import DAILY_PREFIX, MEASURES, NATIONAL_LABEL, _pick_sql, snapshot_rows
+from dailypanel.plans.regional import DAILY_PREFIX, MEASURES, NATIONAL_LABEL, best_value_sql, snapshot_rows
 from dailypanel.sources.tables import read_table
 
 
@@ -111,9 +111,9 @@ _LINES = f"(SELECT DISTINCT ON (source_file, line_no) * FROM {_DAILY})"
 BEST_REPORT_SQL = f"""
 WITH src AS {_DAILY},
 keys AS (SELECT DISTINCT area, report_date FROM src),
-pc AS ({_pick_sql('src', 'confirmed', MEASURES, 'area, report_date')}),
-pr AS ({_pick_sql('src', 'recovered', MEASURES, 'area, report_date')}),
-pd AS ({_pick_sql('src', 'deaths', MEASURES, 'area, report_date')})
+pc AS ({best_value_sql('src', 'confirmed', MEASURES, 'area, report_date')}),
+pr AS ({best_value_sql('src', 'recovered', MEASURES, 'area, report_date')}),
+pd AS ({best_value_sql('src', 'deaths', MEASURES, 'area, report_date')})
 SELECT k.area, k.report_date, pc.confirmed, pr.recovered, pd.deaths
 FROM keys k LEFT JOIN pc USING (area, report_date) LEFT JOIN pr USING (area, report_date)
 LEFT JOIN pd USING (area, report_date)"""

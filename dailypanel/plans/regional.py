@@ -109,7 +109,8 @@ def regional_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                          read_table(spark, data_dir, "area_positions"))
 
 
-def _pick_sql(source: str, measure: str, rank: tuple[str, ...], keys: str) -> str:
+def best_value_sql(source: str, measure: str, rank: tuple[str, ...], keys: str) -> str:
+    """DuckDB statement: per key, the measure of the best-ranked row among those where it is present."""
     order = ", ".join(f"{c} DESC NULLS LAST" for c in rank)
     return (f"SELECT {keys}, {measure} FROM (SELECT {keys}, {measure}, row_number() OVER "
             f"(PARTITION BY {keys} ORDER BY {order}) AS rn FROM {source} WHERE {measure} IS NOT NULL) "
@@ -136,9 +137,9 @@ WITH src AS (
   FROM area_reports WHERE starts_with(source_file, 'reports/')
 ), kept AS (SELECT * FROM src WHERE area <> 'India'),
 keys AS (SELECT DISTINCT area, report_date FROM kept),
-pc AS ({_pick_sql('kept', 'confirmed', MEASURES, 'area, report_date')}),
-pr AS ({_pick_sql('kept', 'recovered', MEASURES, 'area, report_date')}),
-pd AS ({_pick_sql('kept', 'deaths', MEASURES, 'area, report_date')}),
+pc AS ({best_value_sql('kept', 'confirmed', MEASURES, 'area, report_date')}),
+pr AS ({best_value_sql('kept', 'recovered', MEASURES, 'area, report_date')}),
+pd AS ({best_value_sql('kept', 'deaths', MEASURES, 'area, report_date')}),
 best AS (
   SELECT k.area, k.report_date, coalesce(pc.confirmed, 0) AS confirmed,
          coalesce(pr.recovered, 0) AS recovered, coalesce(pd.deaths, 0) AS deaths
