@@ -35,6 +35,24 @@ def replace_substrings(c: ColumnOrName, mapping: Mapping[str, str]) -> Column:
     return c
 
 
+def decode_char_refs(c: ColumnOrName) -> Column:
+    """Numeric character references ('&#60;', '&#x3C;') replaced by their characters.
+
+    A reference to no valid code point (zero, a surrogate, above U+10FFFF) becomes U+FFFD.
+    Named entities such as '&amp;' are left alone, so '&amp;#60;' keeps its literal text.
+    """
+    refs = F.array_distinct(F.regexp_extract_all(_col(c), F.lit(r"&#([xX][0-9a-fA-F]{1,8}|[0-9]{1,10});"), 1))
+
+    def replace_one(text: Column, ref: Column) -> Column:
+        hexa = F.lower(F.substring(ref, 1, 1)) == "x"
+        code = F.when(hexa, F.conv(F.substring(ref, 2, 8), 16, 10)).otherwise(ref).cast("bigint")
+        valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        char = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(F.lit("\ufffd"))
+        return F.replace(text, F.concat(F.lit("&#"), ref, F.lit(";")), char)
+
+    return F.aggregate(refs, _col(c), replace_one)
+
+
 def recode(c: ColumnOrName, mapping: Mapping[str, str]) -> Column:
     """Map whole values exactly; values outside the mapping pass through."""
     c = _col(c)

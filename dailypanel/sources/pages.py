@@ -1,8 +1,8 @@
 """Area tables extracted from stored HTML status pages with Spark's regular-expression functions.
 
 A page is handled by one task, so the work spreads across pages. The
-extraction takes the page's last ``<table>``; nested tables, row or column
-spans, and numeric character references are not interpreted.
+extraction takes the page's last ``<table>``; nested tables and row or column
+spans are not interpreted.
 """
 
 from __future__ import annotations
@@ -10,20 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dailypanel.functions import replace_substrings, strip_marks, to_long
+from dailypanel.functions import decode_char_refs, replace_substrings, strip_marks, to_long
 
 # Named HTML entities and their characters; '&amp;' last so that '&amp;lt;' stays '&lt;'.
-HTML_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&apos;": "'", "&nbsp;": " ",
-                 "&amp;": "&"}
+HTML_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&nbsp;": " ", "&amp;": "&"}
 TABLE = r"(?is)<table\b.*?</table>"
 ROW = r"(?is)<tr\b.*?</tr>"
 CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
 
 
 def cell_text(c: Column) -> Column:
-    """Inner tags removed, entities decoded, '*' and '#' removed, white space trimmed."""
+    """Inner tags removed, entities decoded, '*' and '#' removed, white space trimmed.
+
+    A no-break space, named or numeric, counts as a plain space.
+    """
     text = F.regexp_replace(c, r"<[^>]*>", "")
-    text = replace_substrings(text, HTML_ENTITIES)
+    text = F.translate(replace_substrings(decode_char_refs(text), HTML_ENTITIES), "\u00a0", " ")
     return F.regexp_replace(strip_marks(text), r"^\s+|\s+$", "")
 
 

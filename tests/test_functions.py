@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from dailypanel.functions import (
-    age_years, blank_to_null, finite_or_zero, first_number, joined_digit_runs, parse_date, ratio, recode,
+    age_years, blank_to_null, decode_char_refs, finite_or_zero, first_number, joined_digit_runs, parse_date, ratio, recode,
     strip_marks, to_long,
 )
 
@@ -38,3 +38,10 @@ def test_dates_and_ratios(spark):
     assert [r[0] for r in df.select(ratio("a", "b", F.lit(0.0))).collect()] == [0.25, 0.0, 0.0, 0.0]
     vals = [1.5, float("nan"), float("inf"), float("-inf"), None]
     assert _one(spark, finite_or_zero("v"), vals, "double") == [1.5, 0.0, 0.0, 0.0, 0.0]
+
+
+def test_char_refs(spark):
+    values = ["a&#60;b&#x3E;c", "&#X263a;&#9731;&#9731;", "&#0;&#xD800;&#1114112;", "&amp;#60;", "&#;&#x;", None]
+    assert _one(spark, decode_char_refs("v"), values) == [
+        "a<b>c", "\u263a\u2603\u2603", "\ufffd\ufffd\ufffd", "&amp;#60;", "&#;&#x;", None]
+    assert _one(spark, decode_char_refs("v"), ["&#128512;", "&#x1F600; x"]) == ["\U0001F600", "\U0001F600 x"]
