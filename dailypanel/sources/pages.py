@@ -1,8 +1,9 @@
 """Area tables extracted from stored HTML status pages with Spark's regular-expression functions.
 
 A page is handled by one task, so the work spreads across pages. The
-extraction takes the page's last ``<table>``; nested tables and row or column
-spans are not interpreted.
+extraction takes the page's last table in document order (the one whose start
+tag comes last, so with nested tables it is the innermost of the last nest);
+row and column spans are not interpreted.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from dailypanel.functions import decode_char_refs, replace_substrings, strip_mar
 
 # Named HTML entities and their characters; '&amp;' last so that '&amp;lt;' stays '&lt;'.
 HTML_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&nbsp;": " ", "&amp;": "&"}
-TABLE = r"(?is)<table\b.*?</table>"
+# The last <table ...> start tag with a closing tag after it, up to that closing tag.
+LAST_TABLE = r"(?is).*(<table\b.*?</table>)"
 ROW = r"(?is)<tr\b.*?</tr>"
 CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
 
@@ -34,8 +36,7 @@ def last_table_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
 
     ``row_no`` counts the data rows from 1; ``cells`` holds the cleaned cell texts.
     """
-    tables = F.regexp_extract_all(F.col("html"), F.lit(TABLE), 0)
-    last = F.try_element_at(tables, F.lit(-1))
+    last = F.regexp_extract(F.col("html"), LAST_TABLE, 1)
     rows = pages.select(*keep, F.regexp_extract_all(last, F.lit(ROW), 0).alias("__rows"))
     rows = rows.select(*keep, F.size("__rows").alias("__n"), F.posexplode("__rows").alias("__pos", "__tr"))
     rows = rows.filter((F.col("__pos") >= 1) & (F.col("__pos") <= F.col("__n") - 2))
