@@ -2,8 +2,9 @@
 
 A page is handled by one task, so the work spreads across pages. The
 extraction takes the page's last table in document order (the one whose start
-tag comes last, so with nested tables it is the innermost of the last nest);
-row and column spans are not interpreted.
+tag comes last, so with nested tables it is the innermost of the last nest).
+A cell spanning several columns is repeated once per column, as a table reader
+lays it out; row spans are not interpreted.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ HTML_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&nbsp;
 # The last <table ...> start tag with a closing tag after it, up to that closing tag.
 LAST_TABLE = r"(?is).*(<table\b.*?</table>)"
 ROW = r"(?is)<tr\b.*?</tr>"
-CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
+CELL = r"(?is)<t[dh]\b[^>]*>.*?</t[dh]>"
+CELL_PARTS = r"(?is)^<t[dh]\b([^>]*)>(.*)</t[dh]>$"
+COLSPAN = r"(?i)\bcolspan\s*=\s*[\"']?\s*([0-9]{1,4})"
+MAX_COLSPAN = 1000
 
 
 def cell_text(c: Column) -> Column:
@@ -31,6 +35,13 @@ def cell_text(c: Column) -> Column:
     return F.regexp_replace(strip_marks(text), r"^\s+|\s+$", "")
 
 
+def spanned_cell(cell: Column) -> Column:
+    """A whole ``<td>``/``<th>`` element as its cleaned text, repeated once per spanned column (1 to 1000)."""
+    span = F.regexp_extract(F.regexp_extract(cell, CELL_PARTS, 1), COLSPAN, 1).try_cast("int")
+    span = F.least(F.greatest(F.coalesce(span, F.lit(1)), F.lit(1)), F.lit(MAX_COLSPAN))
+    return F.array_repeat(cell_text(F.regexp_extract(cell, CELL_PARTS, 2)), span)
+
+
 def last_table_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
     """One row per data row of each page's last table: after the header, before the final footnote row.
 
@@ -40,7 +51,7 @@ def last_table_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
     rows = pages.select(*keep, F.regexp_extract_all(last, F.lit(ROW), 0).alias("__rows"))
     rows = rows.select(*keep, F.size("__rows").alias("__n"), F.posexplode("__rows").alias("__pos", "__tr"))
     rows = rows.filter((F.col("__pos") >= 1) & (F.col("__pos") <= F.col("__n") - 2))
-    cells = F.transform(F.regexp_extract_all(F.col("__tr"), F.lit(CELL), 1), cell_text)
+    cells = F.flatten(F.transform(F.regexp_extract_all(F.col("__tr"), F.lit(CELL), 0), spanned_cell))
     return rows.select(*keep, F.col("__pos").cast("int").alias("row_no"), cells.alias("cells"))
 
 
