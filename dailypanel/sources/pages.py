@@ -16,8 +16,9 @@ from dailypanel.functions import decode_char_refs, replace_substrings, strip_mar
 
 # Named HTML entities and their characters; '&amp;' last so that '&amp;lt;' stays '&lt;'.
 HTML_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&nbsp;": " ", "&amp;": "&"}
-# The last <table ...> start tag with a closing tag after it, up to that closing tag.
-LAST_TABLE = r"(?is).*(<table\b.*?</table>)"
+# The last <table ...> start tag with a closing tag after it, up to that closing tag. Anchored at the
+# start so that a page without a closed table costs one linear scan, not one per start position.
+LAST_TABLE = r"(?is)^.*(<table\b.*?</table>)"
 ROW = r"(?is)<tr\b.*?</tr>"
 CELL = r"(?is)<t[dh]\b[^>]*>.*?</t[dh]>"
 CELL_PARTS = r"(?is)^<t[dh]\b([^>]*)>(.*)</t[dh]>$"
