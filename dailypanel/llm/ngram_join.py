@@ -9,10 +9,11 @@ The join is exact and never lists the pairs of a group of copies:
 
 1. Equal sets are one node. A node whose sampled shingles (those with the
    smallest hashes) are too rarely found in other nodes has no partner and is left out.
-2. Linked nodes share one of their rarest shingles. Every node visits three
-   such lists; each list is searched and its links become components.
-3. Only lists that still join different components are searched in full. A
-   list too long for one task is cut in blocks, and each pair of blocks is searched.
+2. Linked nodes share one of their rarest shingles. Nodes connected by such
+   lists are a family, and a task searches each family.
+3. In a family too large for that, every node visits three of its lists, whose
+   links become components. Only lists that still join different components are then
+   searched in full, a long one block by block.
 
 Hashes have 64 bits. Rows with equal ``doc_id`` count as documents of their own.
 """
@@ -204,6 +205,21 @@ def _searched(visits: DataFrame, sets: DataFrame, percent: int, across: bool) ->
             .mapInArrow(_search(percent), "a long, b long"))
 
 
+def _large_family_links(rare: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the nodes of ``rare`` (node, lists), found list by list."""
+    picks = F.array(*[F.array_min(F.transform("lists", lambda s, k=k: F.struct(F.xxhash64(s, F.lit(k)), s.alias("s"))))
+                      .getField("s") for k in range(3)])
+    first = rare.select("node", F.col("node").alias("root"), F.explode(F.array_distinct(picks)).alias("list"))
+    links = stored(_searched(first, sets, percent, across=False), "links")
+    roots = connected_components(links, "a", "b")
+    lists = (rare.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"),
+                                                     F.explode("lists").alias("list")))
+    mixed = (lists.groupBy("list").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"),
+                                       F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+             .groupBy("n", "members").agg(F.min("list").alias("list")).select("list"))
+    return links.union(_searched(lists.join(mixed, "list"), sets, percent, across=True))
+
+
 def similar_documents(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Classes of near-duplicate documents.
 
@@ -235,21 +251,17 @@ def similar_documents(documents: DataFrame, percent: int = 80, width: int = 5) -
             .select("node", F.slice("lists", F.lit(1), F.col("take")).getField("shingle").alias("lists")))
     rare = stored(rare, "rare")
 
-    picks = F.array(*[F.array_min(F.transform("lists", lambda s, k=k: F.struct(F.xxhash64(s, F.lit(k)), s.alias("s"))))
-                      .getField("s") for k in range(3)])
-    first = rare.select("node", F.col("node").alias("root"), F.explode(F.array_distinct(picks)).alias("list"))
-    links = stored(_searched(first, sets, percent, across=False), "links")
+    lists = rare.select("node", F.explode("lists").alias("list"))
+    firsts = lists.groupBy("list").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    families = connected_components(lists.join(firsts, "list").select("node", "first").distinct(), "node", "first")
+    large = stored(families.groupBy("root").count().where(F.col("count") > BLOCK).select("root"), "large")
+    links = stored(_searched(families.join(large, "root", "left_anti").select(F.col("root").alias("list"), "node", F.col("node").alias("root")),
+                             sets, percent, across=False), "links")
+    if not large.isEmpty():
+        members = families.join(large, "root", "left_semi").select("node")
+        links = links.union(_large_family_links(stored(rare.join(members, "node", "left_semi"), "rare"), sets, percent))
     roots = connected_components(links, "a", "b")
 
-    lists = (rare.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"),
-                                                     F.explode("lists").alias("list")))
-    mixed = (lists.groupBy("list").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"),
-                                       F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-             .groupBy("n", "members").agg(F.min("list").alias("list")).select("list"))
-    more = stored(_searched(lists.join(mixed, "list"), sets, percent, across=True), "links")
-    if not more.isEmpty():
-        roots = connected_components(links.union(more), "a", "b")
-
     labelled = prints.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = labelled.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return labelled.join(smallest, "root", "left").select(

@@ -49,13 +49,13 @@ def made_up_rows(seed, n=260):
     return list(enumerate(texts))
 
 
-def test_equals_brute_force(make_documents, monkeypatch):
+def test_equals_brute_force(make_documents):
     rows = made_up_rows(1)
     got = ngram_join.similar_documents(make_documents(rows)).collect()
     assert sorted(map(tuple, got)) == brute_force(rows)
 
 
-def test_lists_longer_than_a_block(make_documents, monkeypatch):
+def test_families_larger_than_a_block(make_documents, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 5)
     rows = made_up_rows(2, 150)
     got = ngram_join.similar_documents(make_documents(rows)).collect()
