@@ -46,7 +46,7 @@ def _phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of ``PASSAGE`` words around the shared phrases of each document: (run, doc_id, start)."""
+    """Distinct runs of ``PASSAGE`` words around the shared phrases of each document: (run, doc_id)."""
     for batch in batches:
         for doc_id, text, shared in zip(batch.column("doc_id").to_pylist(), binary(batch, "text"), batch.column("shared")):
             words = word_hashes(text)
@@ -56,19 +56,20 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hits = at[np.isin(phrases, shared.values.to_numpy())]
             np.add.at(near, np.maximum(0, hits - (PASSAGE - PHRASE)), 1)
             np.add.at(near, np.minimum(len(runs), hits + 1), -1)
-            start = np.flatnonzero(np.cumsum(near[:-1]) > 0)
-            yield pa.RecordBatch.from_arrays([pa.array(runs[start]), pa.array(np.full(len(start), doc_id, np.int64)),
-                                              pa.array(start.astype(np.int32))], names=["run", "doc_id", "start"])
+            found = np.unique(runs[np.cumsum(near[:-1]) > 0])
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), doc_id, np.int64))],
+                                             names=["run", "doc_id"])
 
 
 def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words (hashed) of each passage of a home document, from the starts of its confirmed runs."""
+    """The words (hashed) of each passage of a home document, from its confirmed runs."""
     for batch in batches:
         passages = []
-        for text, starts in zip(binary(batch, "text"), batch.column("starts")):
-            words, starts = word_hashes(text).view(np.int64), np.sort(starts.values.to_numpy())
+        for text, runs in zip(binary(batch, "text"), batch.column("runs")):
+            words = word_hashes(text)
+            starts = np.flatnonzero(np.isin(window_hashes(words, PASSAGE).view(np.int64), runs.values.to_numpy()))
             breaks = np.flatnonzero(np.diff(starts) > 1) + 1
-            passages.append([words[part[0]:part[-1] + PASSAGE] for part in np.split(starts, breaks)])
+            passages.append([words[part[0]:part[-1] + PASSAGE].view(np.int64) for part in np.split(starts, breaks) if len(part)])
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(passages, pa.list_(pa.list_(pa.int64())))],
                                          names=["home", "passages"])
 
@@ -148,12 +149,12 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     marked = docs.join(shared, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "shared")
     suspects = stored(marked.where("shared is not null"), "suspects")
 
-    runs = stored(suspects.mapInArrow(_runs, "run long, doc_id long, start int"), "runs")
+    runs = stored(suspects.mapInArrow(_runs, "run long, doc_id long"), "runs")
     homes = runs.groupBy("run").agg(F.min("doc_id").alias("home"), F.max("doc_id").alias("last")).where("home < last")
     pairs = stored(runs.join(homes, "run").groupBy("doc_id", "home")
-                   .agg(F.collect_set(F.when(F.col("doc_id") == F.col("home"), F.col("start"))).alias("starts")), "pairs")
-    passages = (suspects.join(pairs.where("doc_id = home").select("doc_id", "starts"), "doc_id")
-                .select("doc_id", "text", "starts").mapInArrow(_passages, "home long, passages array<array<long>>"))
+                   .agg(F.collect_set(F.when(F.col("doc_id") == F.col("home"), F.col("run"))).alias("runs")), "pairs")
+    passages = (suspects.join(pairs.where("doc_id = home").select("doc_id", "runs"), "doc_id")
+                .select("doc_id", "text", "runs").mapInArrow(_passages, "home long, passages array<array<long>>"))
     wanted = (pairs.where("doc_id > home").join(passages, "home").groupBy(F.col("doc_id").alias("id"))
               .agg(F.flatten(F.collect_list("passages")).alias("passages")))
     repeated = suspects.join(wanted, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "passages")
