@@ -22,8 +22,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from bisect import bisect_left
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -121,20 +120,22 @@ def occurrence_links(sets: list[np.ndarray], groups: list[int], percent: int) ->
     """Links that join ``sets`` into components, given those already joined (equal ``groups``).
 
     For each set, the short inverted lists of its shingles are heap-merged;
-    sets that occur often enough there are looked up in the long lists by
-    binary search. A set already in the same component is not looked at, and
-    the search ends when the sets not yet queried are all in one component.
+    sets that occur often enough there are probed for the shingles of the long
+    lists by binary search. A set already in the same component is not looked at, and
+    the search ends when the sets not yet queried are all in one component,
+    since every other pair has been seen from one side.
     """
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     shingles = np.concatenate(sets)
     order = np.argsort(shingles, kind="stable")
     ends = np.flatnonzero(np.r_[shingles[order][1:] != shingles[order][:-1], True]) + 1
     lists = [x.tolist() for x in np.split(owner[order], ends[:-1])]
-    mine: list[list[list[int]]] = [[] for _ in sets]
-    for members in lists:
+    mine: list[list[tuple[int, int]]] = [[] for _ in sets]
+    for n, members in enumerate(lists):
         if len(members) > 1:
             for i in members:
-                mine[i].append(members)
+                mine[i].append((len(members), n))
+    shingle_of = shingles[order][ends - 1]
 
     parent: dict[int, int] = {g: g for g in groups}
 
@@ -146,28 +147,33 @@ def occurrence_links(sets: list[np.ndarray], groups: list[int], percent: int) ->
 
     waiting = Counter(groups)
     links = []
-    for x in sorted(range(len(sets)), key=lambda i: (waiting[groups[i]], i)):
-        if len(waiting) == 1:
-            break
+    queue = deque(sorted(range(len(sets)), key=lambda i: (waiting[groups[i]], i)))
+    largest = None
+    while len(waiting) > 1:
+        x = queue.popleft()
+        largest = largest or max(waiting.items(), key=lambda w: w[1])
+        if largest[1] > 1 and root(groups[x]) == largest[0]:
+            queue.append(x)  # the largest component comes last: most often it need not be queried at all
+            continue
         size = len(sets[x])
         least = -(-size * percent // 100)
-        own = sorted(mine[x], key=len)
+        own = sorted(mine[x])
         if len(own) >= least:
-            n_long = min(least - 1, int(least / (PROBE_COST * math.log2(len(own[-1])) + 1)))
-            short, long = own[:len(own) - n_long], own[len(own) - n_long:]
+            n_long = min(least - 1, int(least / (PROBE_COST * math.log2(own[-1][0]) + 1)))
+            short = [lists[n] for _, n in own[:len(own) - n_long]]
+            long = shingle_of[[n for _, n in own[len(own) - n_long:]]]
             for y, hits in groupby(heapq.merge(*short)):
                 times = sum(1 for _ in hits)
                 if times < least - n_long or root(groups[y]) == root(groups[x]):
                     continue
-                for members in long:
-                    at = bisect_left(members, y)
-                    times += at < len(members) and members[at] == y
+                at = np.minimum(np.searchsorted(sets[y], long), len(sets[y]) - 1)
+                times += int(np.count_nonzero(sets[y][at] == long))
                 if 100 * times >= percent * (size + len(sets[y]) - times):
                     links.append((x, y))
                     a, b = root(groups[x]), root(groups[y])
                     parent[b] = a
                     waiting[a] += waiting.pop(b, 0)
-        at = root(groups[x])
+        largest, at = None, root(groups[x])
         waiting[at] -= 1
         if not waiting[at]:
             del waiting[at]
