@@ -3,7 +3,7 @@
 from dailypanel.functions.columns import (
     age_years,
     blank_to_null,
-    decode_char_refs,
+    decode_entities,
     finite_or_zero,
     first_number,
     geo_point,
@@ -17,6 +17,6 @@ from dailypanel.functions.columns import (
 )
 
 __all__ = [
-    "age_years", "blank_to_null", "decode_char_refs", "finite_or_zero", "first_number", "geo_point", "joined_digit_runs", "parse_date",
+    "age_years", "blank_to_null", "decode_entities", "finite_or_zero", "first_number", "geo_point", "joined_digit_runs", "parse_date",
     "ratio", "recode", "replace_substrings", "strip_marks", "to_long",
 ]

@@ -6,6 +6,7 @@ All of them compose built-in Spark expressions. None evaluates Python per row.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,22 +36,27 @@ def replace_substrings(c: ColumnOrName, mapping: Mapping[str, str]) -> Column:
     return c
 
 
-def decode_char_refs(c: ColumnOrName) -> Column:
-    """Numeric character references ('&#60;', '&#x3C;') replaced by their characters.
+def decode_entities(c: ColumnOrName) -> Column:
+    """HTML character references ('&eacute;', '&#60;', '&#x3C;') replaced by their characters, in one pass.
 
-    A reference to no valid code point (zero, a surrogate, above U+10FFFF) becomes U+FFFD.
-    Named entities such as '&amp;' are left alone, so '&amp;#60;' keeps its literal text.
+    So '&amp;lt;' becomes '&lt;' and stays so. A number that is no valid code point (zero, a
+    surrogate, above U+10FFFF) becomes U+FFFD; an unknown name stays as it is.
     """
-    refs = F.array_distinct(F.regexp_extract_all(_col(c), F.lit(r"&#([xX][0-9a-fA-F]{1,8}|[0-9]{1,10});"), 1))
+    pattern = r"&(#[xX][0-9a-fA-F]+|#[0-9]+|[A-Za-z][A-Za-z0-9]*);"
+    names = F.create_map(*[F.lit(x) for name, char in html5.items() if name.endswith(";") for x in (name[:-1], char)])
 
-    def replace_one(text: Column, ref: Column) -> Column:
-        hexa = F.lower(F.substring(ref, 1, 1)) == "x"
-        code = F.when(hexa, F.conv(F.substring(ref, 2, 8), 16, 10)).otherwise(ref).cast("bigint")
+    def decoded(ref: Column) -> Column:
+        number = F.regexp_replace(ref, "^#[xX]?0*", "")
+        code = F.when(ref.rlike("^#[xX]"), F.when(F.length(number) <= 8, F.conv(number, 16, 10))).otherwise(number).try_cast("bigint")
         valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
         char = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(F.lit("\ufffd"))
-        return F.replace(text, F.concat(F.lit("&#"), ref, F.lit(";")), char)
+        return F.when(ref.startswith("#"), char).otherwise(F.coalesce(F.try_element_at(names, ref), F.concat(F.lit("&"), ref, F.lit(";"))))
 
-    return F.aggregate(refs, _col(c), replace_one)
+    text = _col(c)
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), 1), decoded)
+    between = F.split(text, pattern, -1)
+    joined = F.array_join(F.zip_with(between, found, lambda plain, char: F.concat(plain, F.coalesce(char, F.lit("")))), "")
+    return F.when(text.contains("&"), joined).otherwise(text)
 
 
 def recode(c: ColumnOrName, mapping: Mapping[str, str]) -> Column:
@@ -104,14 +110,15 @@ def joined_digit_runs(c: ColumnOrName, runs: int = 2) -> Column:
 def age_years(c: ColumnOrName, unknown: int = -1) -> Column:
     """An integer age as is; a range 'a-b' of integers as its midpoint rounded up; else ``unknown``.
 
-    So '28-35' gives 32. Missing values and other text ('7 Months') give ``unknown``.
+    So '28-35' gives 32. Missing values, other text ('7 Months')
+    and numbers too large for an INT give ``unknown``.
     """
     c = _col(c)
-    low = F.regexp_extract(c, r"^([0-9]+)-([0-9]+)$", 1).try_cast("int")
-    high = F.regexp_extract(c, r"^([0-9]+)-([0-9]+)$", 2).try_cast("int")
+    low = F.regexp_extract(c, r"^([0-9]+)-([0-9]+)$", 1).try_cast("bigint")
+    high = F.regexp_extract(c, r"^([0-9]+)-([0-9]+)$", 2).try_cast("bigint")
     value = (
         F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
-        .when(c.rlike(r"^[0-9]+-[0-9]+$"), F.ceil((low + high) / F.lit(2)).cast("int"))
+        .when(c.rlike(r"^[0-9]+-[0-9]+$"), F.ceil(F.try_add(low, high) / F.lit(2)).try_cast("int"))
     )
     return F.coalesce(value, F.lit(unknown))
 

@@ -15,8 +15,12 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_lines(rows: DataFrame) -> DataFrame:
-    """One row per archived line: a file delivered twice repeats (source_file, line_no) with equal values."""
-    return rows.dropDuplicates(["source_file", "line_no"])
+    """One row per archived line: a file delivered twice repeats (source_file, line_no) with equal values.
+
+    Lines without a number cannot be told from copies, so all of them stay.
+    """
+    numbered = rows.where("line_no is not null").dropDuplicates(["source_file", "line_no"])
+    return numbered.unionByName(rows.where("line_no is null"))
 
 
 def best_report(spark: SparkSession, data_dir: str) -> DataFrame:

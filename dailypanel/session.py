@@ -7,7 +7,6 @@ that the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,15 +38,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
-    the context). Only where neither is set (a local test session) is a fresh
-    temporary folder created and made the context's checkpoint folder, so
-    later calls agree.
+    Read from ``spark.checkpoint.dir``, or the checkpoint folder set on the
+    context. There is no fallback: on a cluster every machine would write to a disk of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dailypanel-"))
-        root = spark.sparkContext.getCheckpointDir()
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 

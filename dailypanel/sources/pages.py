@@ -12,10 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dailypanel.functions import decode_char_refs, replace_substrings, strip_marks, to_long
+from dailypanel.functions import decode_entities, strip_marks, to_long
 
-# Named HTML entities and their characters; '&amp;' last so that '&amp;lt;' stays '&lt;'.
-HTML_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&nbsp;": " ", "&amp;": "&"}
 # The last <table ...> start tag with a closing tag after it, up to that closing tag. Anchored at the
 # start so that a page without a closed table costs one linear scan, not one per start position.
 LAST_TABLE = r"(?is)^.*(<table\b.*?</table>)"
@@ -32,7 +30,7 @@ def cell_text(c: Column) -> Column:
     A no-break space, named or numeric, counts as a plain space.
     """
     text = F.regexp_replace(c, r"<[^>]*>", "")
-    text = F.translate(replace_substrings(decode_char_refs(text), HTML_ENTITIES), "\u00a0", " ")
+    text = F.translate(decode_entities(text), "\u00a0", " ")
     return F.regexp_replace(strip_marks(text), r"^\s+|\s+$", "")
 
 

@@ -1,63 +1,50 @@
 """Archived snapshot CSV files read as one table in the shape of the stored ``area_reports`` rows.
 
-The archive is a folder tree ``<root>/reports/<feed>/<yyyy-MM-dd>.csv`` (daily
-files), ``<root>/reports/<feed>/backfill.csv`` (many days, with a leading
-unnamed integer field) and ``<root>/split/<feed>/<yyyy-MM-dd>.csv`` (old layout
-with confirmed split in two). Each layout is read by its own explicit schema,
-so the backfill file's extra field cannot shift the columns; headers are
-skipped, not trusted. The path of each file and its modification time give
-``source_file`` and ``loaded_at``. CSV lines carry no line number, so
-``line_no`` is null for rows read this way.
+The archive is a folder tree with ``reports/<feed>/<any name>.csv`` (area and
+three counts, or the same after a leading unnamed integer) and
+``split/<feed>/<any name>.csv`` (old layout with confirmed split in two). Either
+folder may be absent. All files are read in one scan as text fields; the folder and the
+number of fields tell the layouts apart, and headers are skipped, not trusted. The path of each file and its
+modification time give ``source_file`` and ``loaded_at``. CSV lines carry no
+line number, so ``line_no`` is null for rows read this way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailypanel.sources.tables import AREA_REPORTS
 
-DAILY_CSV = T.StructType([
-    T.StructField("area", T.StringType()),
-    T.StructField("confirmed", T.LongType()),
-    T.StructField("recovered", T.LongType()),
-    T.StructField("deaths", T.LongType()),
-    T.StructField("report_date", T.DateType()),
-])
-BACKFILL_CSV = T.StructType([T.StructField("serial", T.IntegerType())] + DAILY_CSV.fields)
-SPLIT_CSV = T.StructType([
-    T.StructField("area", T.StringType()),
-    T.StructField("confirmed_domestic", T.LongType()),
-    T.StructField("confirmed_foreign", T.LongType()),
-    T.StructField("recovered", T.LongType()),
-    T.StructField("deaths", T.LongType()),
-    T.StructField("report_date", T.DateType()),
-])
-
-
-def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
-    """A headed CSV read by an explicit schema (BOM, CRLF and blank lines tolerated), with file metadata."""
-    df = (spark.read.schema(schema).option("header", "true").option("dateFormat", "yyyy-MM-dd")
-          .option("encoding", "UTF-8").option("mode", "PERMISSIVE").csv(paths))
-    return df.select("*", F.col("_metadata.file_path").alias("__path"),
-                     F.col("_metadata.file_modification_time").alias("__mtime"))
-
-
-def _layout(spark: SparkSession, root: str, pattern: str, schema: T.StructType) -> DataFrame:
-    df = read_csv(spark, f"{root.rstrip('/')}/{pattern}", schema)
-    rel = F.regexp_extract("__path", r"((reports|split)/[^/]+/[^/]+)$", 1)
-    return df.withColumns({
-        "source_file": rel,
-        "loaded_at": F.col("__mtime").cast("timestamp_ntz"),
-        "line_no": F.lit(None).cast("int"),
-    }).drop("__path", "__mtime")
+FIELDS = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(6)])
 
 
 def read_snapshot_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every archived snapshot file under ``root`` as rows shaped like ``area_reports``."""
-    daily = _layout(spark, root, "reports/*/[0-9]*.csv", DAILY_CSV)
-    backfill = _layout(spark, root, "reports/*/backfill.csv", BACKFILL_CSV)
-    split = _layout(spark, root, "split/*/*.csv", SPLIT_CSV)
-    rows = daily.unionByName(backfill, allowMissingColumns=True).unionByName(split, allowMissingColumns=True)
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in AREA_REPORTS.fields])
+    lines = (spark.read.schema(FIELDS).option("header", "true").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.csv").csv(root)
+             .select("*", F.regexp_extract("_metadata.file_path", r"((reports|split)/[^/]+/[^/]+)$", 1).alias("source_file"),
+                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"))
+             .where("source_file <> ''"))
+    split = F.col("source_file").startswith("split/")
+    indexed = ~split & F.col("f5").isNotNull()
+
+    def field(daily: int) -> Column:
+        return F.when(indexed | split, F.col(f"f{daily + 1}")).otherwise(F.col(f"f{daily}"))
+
+    def count(c: Column) -> Column:
+        return c.try_cast("double").try_cast("bigint")
+
+    values = {
+        "line_no": F.lit(None),
+        "serial": F.when(indexed, F.col("f0").try_cast("int")),
+        "area": F.when(indexed, F.col("f1")).otherwise(F.col("f0")),
+        "confirmed": F.when(~split, count(field(1))),
+        "confirmed_domestic": F.when(split, count(F.col("f1"))),
+        "confirmed_foreign": F.when(split, count(F.col("f2"))),
+        "recovered": count(field(2)),
+        "deaths": count(field(3)),
+        "report_date": F.try_to_date(field(4), "yyyy-MM-dd"),
+    }
+    return lines.withColumns(values).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in AREA_REPORTS.fields])

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pytest
 from pyspark.sql import functions as F
 
 from dailypanel.functions import (
-    age_years, blank_to_null, decode_char_refs, finite_or_zero, first_number, joined_digit_runs, parse_date, ratio, recode,
+    age_years, blank_to_null, decode_entities, finite_or_zero, first_number, joined_digit_runs, parse_date, ratio, recode,
     strip_marks, to_long,
 )
+from dailypanel.session import scratch_root
 
 
 def _one(spark, col, values, typ="string"):
@@ -40,8 +44,21 @@ def test_dates_and_ratios(spark):
     assert _one(spark, finite_or_zero("v"), vals, "double") == [1.5, 0.0, 0.0, 0.0, 0.0]
 
 
-def test_char_refs(spark):
+def test_html_entities(spark):
     values = ["a&#60;b&#x3E;c", "&#X263a;&#9731;&#9731;", "&#0;&#xD800;&#1114112;", "&amp;#60;", "&#;&#x;", None]
-    assert _one(spark, decode_char_refs("v"), values) == [
-        "a<b>c", "\u263a\u2603\u2603", "\ufffd\ufffd\ufffd", "&amp;#60;", "&#;&#x;", None]
-    assert _one(spark, decode_char_refs("v"), ["&#128512;", "&#x1F600; x"]) == ["\U0001F600", "\U0001F600 x"]
+    assert _one(spark, decode_entities("v"), values) == [
+        "a<b>c", "\u263a\u2603\u2603", "\ufffd\ufffd\ufffd", "&#60;", "&#;&#x;", None]
+    assert _one(spark, decode_entities("v"), ["&#128512;", "&#x1F600; x"]) == ["\U0001F600", "\U0001F600 x"]
+    assert _one(spark, decode_entities("v"), ["&eacute;&ndash;", "a&#38;lt;b", "&#00000000065;&#x0000000041;", "&nosuch; & &"]) == [
+        "\u00e9\u2013", "a&lt;b", "AA", "&nosuch; & &"]
+
+
+def test_large_age_range_is_unknown_or_right(spark):
+    assert _one(spark, age_years("v"), ["2000000000-2000000000", "9999999999-9999999999", "28-35"]) == [2000000000, -1, 32]
+
+
+def test_scratch_folder_must_be_named():
+    """A made-up session without a checkpoint folder."""
+    bare = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_root(bare)

@@ -9,7 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from dailypanel.plans import feeds, jobs, line_list, regional, testing
+from dailypanel.plans import archive, feeds, jobs, line_list, regional, testing
 from dailypanel.sources.snapshots import read_snapshot_archive
 from dailypanel.sources.tables import AREA_POSITIONS
 from tests.conftest import assert_rows_equal, rows_of
@@ -105,3 +105,14 @@ def test_snapshot_archive_reads_all_layouts(spark):
     fact = regional.regional_fact(rows, spark.createDataFrame([], AREA_POSITIONS)).orderBy("area", "report_date")
     assert [(r.area, str(r.report_date), r.confirmed, r.recovered, r.new_cases) for r in fact.collect()] == [
         ("A", "2020-03-01", 2, 0, 2), ("A", "2020-03-02", 5, 1, 3), ("B", "2020-03-02", 0, 0, 0)]
+
+
+def test_archive_without_old_layout_keeps_every_file_and_line(spark):
+    """A made-up archive: any file name, no split folder, lines that repeat."""
+    root = tempfile.mkdtemp(prefix="archive-")
+    head = "State/UT,Confirmed,Recovered,Deaths,report_date\n"
+    _write(f"{root}/reports/fd/feb_march.csv", head + "0,A,2,0,0,2020-02-01\n0,A,3.0,0,0,2020-02-01\n0,India,7,0,0,2020-02-01\n")
+    rows = read_snapshot_archive(spark, root)
+    assert sorted((r.area, r.confirmed) for r in rows.collect()) == [("A", 2), ("A", 3), ("India", 7)]
+    total = archive.reconcile_totals(rows).collect()
+    assert [(r.national, r.area_sum, r.difference) for r in total] == [(7, 5, 2)]
