@@ -38,6 +38,8 @@ from dailypanel.llm.common import binary, by_group, connected_components, read,
 PROBE_COST = 0.0085
 #: Documents of one inverted list that a task searches at once.
 BLOCK = 2000
+#: Documents of a family that one task searches whole; larger families are searched list by list, by many tasks.
+FAMILY = 200
 
 
 def shingle_set(text: bytes | None, width: int) -> np.ndarray:
@@ -260,7 +262,7 @@ def similar_documents(documents: DataFrame, percent: int = 80, width: int = 5) -
     lists = rare.select("node", F.explode("lists").alias("list"))
     firsts = lists.groupBy("list").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     families = connected_components(lists.join(firsts, "list").select("node", "first").distinct(), "node", "first")
-    large = stored(families.groupBy("root").count().where(F.col("count") > BLOCK).select("root"), "large")
+    large = stored(families.groupBy("root").count().where(F.col("count") > FAMILY).select("root"), "large")
     links = stored(_searched(families.join(large, "root", "left_anti").select(F.col("root").alias("list"), "node", F.col("node").alias("root")),
                              sets, percent, across=False), "links")
     if not large.isEmpty():

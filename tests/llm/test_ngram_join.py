@@ -57,6 +57,7 @@ def test_equals_brute_force(make_documents):
 
 def test_families_larger_than_a_block(make_documents, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 5)
+    monkeypatch.setattr(ngram_join, "FAMILY", 5)
     rows = made_up_rows(2, 150)
     got = ngram_join.similar_documents(make_documents(rows)).collect()
     assert sorted(map(tuple, got)) == brute_force(rows)
