@@ -13,7 +13,7 @@ The join is exact and never lists the pairs of a group of copies:
    lists are a family, and a task searches each family.
 3. In a family too large for that, every node visits three of its lists, whose
    links become components. Only lists that still join different components are then
-   searched in full, a long one block by block.
+   searched in full: lists with much the same members together, long ones block by block.
 
 Hashes have 64 bits. Rows with equal ``doc_id`` count as documents of their own.
 """
@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -34,8 +33,8 @@ from pyspark.sql import functions as F
 
 from dailypanel.llm.common import binary, by_group, connected_components, read, stored, window_hashes, word_hashes
 
-#: DivideSkip's cost ratio of probing a long list to merging it.
-PROBE_COST = 0.0085
+#: DivideSkip's cost ratio of probing a long list to merging it; high, as merging is the cheaper per document here.
+PROBE_COST = 4.0
 #: Documents of one inverted list that a task searches at once.
 BLOCK = 2000
 #: Documents of a family that one task searches whole; larger families are searched list by list, by many tasks.
@@ -118,67 +117,73 @@ def _sets(width: int):
     return run
 
 
+def _merged(lists: list[np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The members of sorted ``lists`` and how often each occurs, by a heap merge.
+
+    When the lists together are longer than the number of sets, one counter
+    for each set gives the same answer in less time.
+    """
+    if sum(map(len, lists)) < count:
+        runs = [(y, sum(1 for _ in same)) for y, same in groupby(heapq.merge(*(x.tolist() for x in lists)))]
+        members, times = np.array(runs, np.int64).reshape(-1, 2).T
+        return members, times
+    times = np.bincount(np.concatenate(lists), minlength=count)
+    members = np.flatnonzero(times)
+    return members, times[members]
+
+
 def occurrence_links(sets: list[np.ndarray], groups: list[int], percent: int) -> list[tuple[int, int]]:
     """Links that join ``sets`` into components, given those already joined (equal ``groups``).
 
-    For each set, the short inverted lists of its shingles are heap-merged;
-    sets that occur often enough there are probed for the shingles of the long
-    lists by binary search. A set already in the same component is not looked at, and
-    the search ends when the sets not yet queried are all in one component,
-    since every other pair has been seen from one side.
+    For each set, the short inverted lists of its shingles are merged; sets
+    that occur often enough there are looked up in the long lists by binary
+    search. Sets of the same component are not compared. The sets of the
+    largest component come last, and the search ends when all sets not yet
+    queried are in one component, since every other pair has been seen from one side.
     """
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets])
     shingles = np.concatenate(sets)
     order = np.argsort(shingles, kind="stable")
-    ends = np.flatnonzero(np.r_[shingles[order][1:] != shingles[order][:-1], True]) + 1
-    lists = [x.tolist() for x in np.split(owner[order], ends[:-1])]
-    mine: list[list[tuple[int, int]]] = [[] for _ in sets]
-    for n, members in enumerate(lists):
-        if len(members) > 1:
-            for i in members:
-                mine[i].append((len(members), n))
-    shingle_of = shingles[order][ends - 1]
-
-    parent: dict[int, int] = {g: g for g in groups}
-
-    def root(g: int) -> int:
-        while parent[g] != g:
-            parent[g] = parent[parent[g]]
-            g = parent[g]
-        return g
-
-    waiting = Counter(groups)
+    new = np.r_[True, shingles[order][1:] != shingles[order][:-1]]
+    starts = np.flatnonzero(new)
+    lengths = np.diff(np.r_[starts, len(shingles)])
+    members = np.repeat(np.arange(len(sets)), sizes)[order]
+    list_of = np.empty(len(shingles), np.int64)
+    list_of[order] = np.cumsum(new) - 1
+    ends = np.cumsum(sizes)
+
+    component = np.unique(groups, return_inverse=True)[1]
+    waiting = np.bincount(component)
+    queried = np.zeros(len(sets), bool)
     links = []
-    queue = deque(sorted(range(len(sets)), key=lambda i: (waiting[groups[i]], i)))
-    largest = None
-    while len(waiting) > 1:
-        x = queue.popleft()
-        largest = largest or max(waiting.items(), key=lambda w: w[1])
-        if largest[1] > 1 and root(groups[x]) == largest[0]:
-            queue.append(x)  # the largest component comes last: most often it need not be queried at all
-            continue
-        size = len(sets[x])
-        least = -(-size * percent // 100)
-        own = sorted(mine[x])
+    while np.count_nonzero(waiting) > 1:
+        x = int(np.argmin(queried | (component == waiting.argmax())))
+        queried[x] = True
+        own = list_of[ends[x] - sizes[x]:ends[x]]
+        own = own[lengths[own] > 1]
+        least = -(-int(sizes[x]) * percent // 100)
         if len(own) >= least:
-            n_long = min(least - 1, int(least / (PROBE_COST * math.log2(own[-1][0]) + 1)))
-            short = [lists[n] for _, n in own[:len(own) - n_long]]
-            long = shingle_of[[n for _, n in own[len(own) - n_long:]]]
-            for y, hits in groupby(heapq.merge(*short)):
-                times = sum(1 for _ in hits)
-                if times < least - n_long or root(groups[y]) == root(groups[x]):
-                    continue
-                at = np.minimum(np.searchsorted(sets[y], long), len(sets[y]) - 1)
-                times += int(np.count_nonzero(sets[y][at] == long))
-                if 100 * times >= percent * (size + len(sets[y]) - times):
+            own = own[np.argsort(lengths[own], kind="stable")]
+            n_long = min(least - 1, int(least / (PROBE_COST * math.log2(lengths[own[-1]]) + 1)))
+            lists = [members[i:i + n] for i, n in zip(starts[own].tolist(), lengths[own].tolist())]
+            found, times = _merged(lists[:len(own) - n_long], len(sets))
+            other = component[found] != component[x]
+            found, times = found[other], times[other]
+            for left in range(n_long, 0, -1):
+                able = times >= least - left
+                found, times = found[able], times[able]
+                if not len(found):
+                    break
+                long = lists[-left]
+                times = times + (long[np.minimum(np.searchsorted(long, found), len(long) - 1)] == found)
+            for y in found[100 * times >= percent * (sizes[x] + sizes[found] - times)].tolist():
+                a, b = component[x], component[y]
+                if a != b:
                     links.append((x, y))
-                    a, b = root(groups[x]), root(groups[y])
-                    parent[b] = a
-                    waiting[a] += waiting.pop(b, 0)
-        largest, at = None, root(groups[x])
-        waiting[at] -= 1
-        if not waiting[at]:
-            del waiting[at]
+                    component[component == b] = a
+                    waiting[a] += waiting[b]
+                    waiting[b] = 0
+        waiting[component[x]] -= 1
     return links
 
 
@@ -204,7 +209,8 @@ def _searched(visits: DataFrame, sets: DataFrame, percent: int, across: bool) ->
     placed = (visits.join(sizes.where("n > 1"), "list")
               .withColumn("block", F.pmod(F.xxhash64("node", "list"), F.col("blocks"))))
     if across:
-        placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        placed = (placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+                  .where("blocks = 1 or other <> block"))
     else:
         placed = placed.withColumn("other", F.col("block"))
     return (placed.select("node", "root", F.xxhash64("list", F.least("block", "other"), F.greatest("block", "other"))
@@ -214,7 +220,12 @@ def _searched(visits: DataFrame, sets: DataFrame, percent: int, across: bool) ->
 
 
 def _large_family_links(rare: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the nodes of ``rare`` (node, lists), found list by list."""
+    """Links between the nodes of ``rare`` (node, lists), found list by list.
+
+    The many lists of a group of near copies have nearly the same members.
+    Lists are therefore searched together when they have the same leader, the
+    member with the smallest hash, which happens the more often the more they overlap.
+    """
     picks = F.array(*[F.array_min(F.transform("lists", lambda s, k=k: F.struct(F.xxhash64(s, F.lit(k)), s.alias("s"))))
                       .getField("s") for k in range(3)])
     first = rare.select("node", F.col("node").alias("root"), F.explode(F.array_distinct(picks)).alias("list"))
@@ -222,10 +233,11 @@ def _large_family_links(rare: DataFrame, sets: DataFrame, percent: int) -> DataF
     roots = connected_components(links, "a", "b")
     lists = (rare.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"),
                                                      F.explode("lists").alias("list")))
-    mixed = (lists.groupBy("list").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"),
-                                       F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-             .groupBy("n", "members").agg(F.min("list").alias("list")).select("list"))
-    return links.union(_searched(lists.join(mixed, "list"), sets, percent, across=True))
+    leaders = (lists.groupBy("list").agg(F.min_by("node", F.xxhash64("node")).alias("leader"),
+                                         F.min("root").alias("low"), F.max("root").alias("high"))
+               .where("low <> high").select("list", "leader"))
+    visits = lists.join(leaders, "list").select(F.col("leader").alias("list"), "node", "root").distinct()
+    return links.union(_searched(visits, sets, percent, across=True))
 
 
 def similar_documents(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:

@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
+
 from dailypanel.llm import ngram_join
 
 
@@ -63,6 +66,29 @@ def test_families_larger_than_a_block(make_documents, monkeypatch):
     assert sorted(map(tuple, got)) == brute_force(rows)
 
 
+@pytest.mark.parametrize("shared", [0, 60])
+def test_links_within_a_large_group_of_near_copies(shared):
+    """Made-up sets: copies of one set with up to eight changes, and strangers that hold a part of it."""
+    rng = np.random.default_rng(shared)
+    base = np.arange(100)
+    sets = [np.unique(np.r_[rng.choice(base, 100 - k, replace=False), rng.integers(1000, 10**6, k)])
+            for k in rng.integers(0, 25, 150)]
+    sets += [np.unique(np.r_[base[:shared], rng.integers(1000, 10**6, 60)]) for _ in range(50)]
+
+    def classes(links):
+        root = list(range(len(sets)))
+        for a, b in links:
+            root = [root[a] if r == root[b] else r for r in root]
+        return {frozenset(i for i, r in enumerate(root) if r == x) for x in root}
+
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i)
+             if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))]
+    links = ngram_join.occurrence_links(sets, list(range(len(sets))), 80)
+    assert set(links) <= {*pairs, *((j, i) for i, j in pairs)}
+    assert classes(links) == classes(pairs)
+    assert len(links) == len(sets) - len(classes(pairs))
+
+
 def test_empty_table_and_repeated_rows(make_documents):
     assert ngram_join.similar_documents(make_documents([])).collect() == []
     rows = [(7, "a b c d e f"), (7, "a b c d e f"), (None, "x y"), (3, "A b C d e f")]
