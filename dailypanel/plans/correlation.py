@@ -37,11 +37,13 @@ def _clean(c: str):
     return F.when(~F.isnan(x), x)
 
 
-def _pairs(features: Sequence[str]) -> list[tuple[int, int]]:
-    return [(i, i) for i in range(len(features))] + list(combinations(range(len(features)), 2))
+def _pairs(features: Sequence[str], target: str | None = None) -> list[tuple[int, int]]:
+    """Unordered pairs of positions, each feature with itself included; with ``target``, only its own pairs."""
+    pairs = [(i, i) for i in range(len(features))] + list(combinations(range(len(features)), 2))
+    return [(i, j) for i, j in pairs if target is None or target in (features[i], features[j])]
 
 
-def pattern_moments(df: DataFrame, features: Sequence[str]) -> DataFrame:
+def pattern_moments(df: DataFrame, features: Sequence[str], target: str | None = None) -> DataFrame:
     """Per presence pattern: row count, and per feature and pair the means, co-moments, minima and maxima."""
     cleaned = df.select(*[_clean(c).alias(f"v{i}") for i, c in enumerate(features)])
     mask = sum((F.when(F.col(f"v{i}").isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
@@ -50,13 +52,19 @@ def pattern_moments(df: DataFrame, features: Sequence[str]) -> DataFrame:
     for i in range(len(features)):
         v = F.col(f"v{i}")
         aggs += [F.avg(v).alias(f"m{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    aggs += [F.covar_pop(f"v{i}", f"v{j}").alias(f"c{i}_{j}") for i, j in _pairs(features)]
+    variances = [(i, i) for i in range(len(features))]
+    aggs += [F.covar_pop(f"v{i}", f"v{j}").alias(f"c{i}_{j}")
+             for i, j in dict.fromkeys(variances + _pairs(features, target))]
     return cleaned.groupBy(mask.alias("mask")).agg(*aggs)
 
 
-def correlation_pairs(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per ordered pair (feature_a, feature_b) with their Pearson correlation."""
-    moments = pattern_moments(df, features)
+def correlation_pairs(df: DataFrame, features: Sequence[str], target: str | None = None) -> DataFrame:
+    """One row per ordered pair (feature_a, feature_b) with their Pearson correlation.
+
+    With ``target``, only the pairs that hold this feature are computed.
+    """
+    pairs = _pairs(features, target)
+    moments = pattern_moments(df, features, target)
 
     def both(i: int, j: int):
         bits = F.lit((1 << i) | (1 << j))
@@ -68,7 +76,7 @@ def correlation_pairs(df: DataFrame, features: Sequence[str]) -> DataFrame:
             F.col(f"m{j}").alias("mj"), F.col(f"c{i}_{j}").alias("cij"), F.col(f"c{i}_{i}").alias("cii"),
             F.col(f"c{j}_{j}").alias("cjj"), F.col(f"lo{i}").alias("loi"), F.col(f"hi{i}").alias("hii"),
             F.col(f"lo{j}").alias("loj"), F.col(f"hi{j}").alias("hij")))
-        for k, (i, j) in enumerate(_pairs(features))])
+        for k, (i, j) in enumerate(pairs)])
     per_pattern = moments.select(F.explode(cells).alias("c")).filter(F.col("c").isNotNull()).select("c.*")
     w = Window.partitionBy("pair")
     total = F.sum("n").over(w)
@@ -86,7 +94,7 @@ def correlation_pairs(df: DataFrame, features: Sequence[str]) -> DataFrame:
     usable = (F.col("n") >= 2) & (F.col("loi") < F.col("hii")) & (F.col("loj") < F.col("hij")) & (den > 0)
     stats = totals.select("pair", F.when(usable, F.least(F.greatest(F.try_divide(F.col("sxy"), den), F.lit(-1.0)),
                                                          F.lit(1.0))).alias("correlation"))
-    unordered = [(features[i], features[j]) for i, j in _pairs(features)]
+    unordered = [(features[i], features[j]) for i, j in pairs]
     names = F.array(*[F.struct(F.lit(k).alias("pair"), F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"))
                       for k, (a, b) in enumerate(unordered)]
                     + [F.struct(F.lit(k).alias("pair"), F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"))
@@ -121,7 +129,7 @@ def rank_against(pairs: DataFrame, target: str) -> DataFrame:
 
 def rank_correlates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features ranked by absolute correlation with daily new cases."""
-    return rank_against(correlation_pairs(regional_daily(spark, data_dir), FEATURES), TARGET)
+    return rank_against(correlation_pairs(regional_daily(spark, data_dir), FEATURES, TARGET), TARGET)
 
 
 def _pair_sql(a: str, b: str) -> str:

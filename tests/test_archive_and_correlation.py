@@ -63,3 +63,14 @@ def test_approx_quartiles_are_values_within_one_percent_rank(spark, data_dir, du
             exact = max(1, math.ceil(p * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == q]
             assert ranks and min(abs(r - exact) for r in ranks) <= slack, (area, p, q)
+
+
+def test_target_limits_the_pairs(spark):
+    """Large values, a constant column and nulls; the target's pairs equal those of the full computation."""
+    df = spark.createDataFrame([(1e9 + i, float(i * i % 7), 5.0, None if i % 3 else float(i)) for i in range(30)],
+                               "a double, b double, c double, d double")
+    every = {(x, y): r for x, y, r in rows_of(correlation.correlation_pairs(df, ["a", "b", "c", "d"]))}
+    some = {(x, y): r for x, y, r in rows_of(correlation.correlation_pairs(df, ["a", "b", "c", "d"], "b"))}
+    assert len(every) == 16
+    assert some == {pair: r for pair, r in every.items() if "b" in pair}
+    assert some["b", "c"] is None and some["b", "b"] == 1.0
