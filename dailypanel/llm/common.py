@@ -14,6 +14,8 @@ from dailypanel.session import new_work_dir
 
 #: Odd multiplier that combines the hashes of neighbouring words (modulo 2**64).
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+#: Links whose components a task finds at once, in memory.
+LINKS_AT_ONCE = 1_000_000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,27 +90,50 @@ def by_group(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the links (a[i], b[i]) and, for each, the smallest node of its component."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = ends[:len(a)], ends[len(a):]
+    root = np.arange(len(nodes))
+    while (root[x] != root[y]).any():
+        np.minimum.at(root, np.maximum(root[x], root[y]), np.minimum(root[x], root[y]))
+        while (root[root] != root).any():
+            root = root[root]
+    return nodes, nodes[root]
+
+
+def _forests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace links (a, b) by (node, root) within each block of ``LINKS_AT_ONCE`` links."""
+    def forest() -> pa.RecordBatch:
+        a, b = (np.concatenate([batch.column(k).to_numpy() for batch in held]) for k in (0, 1))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in smallest_reachable(a, b)], names=["node", "root"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= LINKS_AT_ONCE:
+            yield forest()
+            held = []
+    if held:
+        yield forest()
+
+
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Components of an undirected graph: (node, root), root being the smallest node reachable.
 
-    ``links`` holds pairs of node ids. Each round every node tells its
-    neighbours the smallest label it knows, and labels jump to the label of
-    their label, so the number of rounds grows with the logarithm of the
-    longest chain. Labels of a node with many neighbours are combined before
-    the shuffle, and the joins may be split, so a hub needs no large task.
+    ``links`` holds pairs of node ids; pairs with a null are ignored. Each round,
+    tasks find the components of the links they hold. A node that several
+    tasks know then has several roots: it keeps the smallest, the others are linked to that
+    one, and every node moves on to the root of its root. The rounds end when every node has one root.
+    A node has at most one row for each block of links, so a hub needs no large group.
     """
-    edges = links.select(F.col(a).alias("x"), F.col(b).alias("y")).where("x is not null and y is not null")
-    edges = stored(edges.union(edges.select("y", "x")).union(edges.select("x", "x")).distinct(), "edges")
-    labels = stored(edges.groupBy(F.col("x").alias("node")).agg(F.min("y").alias("root")), "labels")
+    links = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a is not null and b is not null")
     while True:
-        spread = (edges.join(labels, F.col("y") == F.col("node")).groupBy(F.col("x").alias("node"))
-                  .agg(F.min("root").alias("near")))
-        hooks = (labels.join(spread, "node").groupBy(F.col("root").alias("node")).agg(F.min("near").alias("hook")))
-        target = labels.select(F.col("node").alias("up"), F.col("root").alias("up_root"))
-        new = (labels.join(spread, "node").join(hooks, "node", "left")
-               .select("node", F.col("root").alias("old"), F.least("root", "near", "hook").alias("up"))
-               .join(target, "up").select("node", "old", F.least("up", "up_root").alias("root")))
-        new = stored(new, "labels")
-        if new.where("old <> root").isEmpty():
-            return new.select("node", "root")
-        labels = new.select("node", "root")
+        known = stored(links.mapInArrow(_forests, "node long, root long").groupBy("node")
+                       .agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")), "roots")
+        if known.where("size(roots) > 1").isEmpty():
+            return known.select("node", "root")
+        moved = known.where("node <> root").select(F.col("node").alias("via"), F.col("root").alias("next"))
+        jumps = known.join(moved, F.col("root") == F.col("via"), "left").select("node", F.coalesce("next", "root"))
+        hooks = known.where("size(roots) > 1").select(F.explode("roots").alias("other"), "root").where("other <> root")
+        links = jumps.union(hooks.distinct()).toDF("a", "b")
