@@ -122,14 +122,15 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Components of an undirected graph: (node, root), root being the smallest node reachable.
 
     ``links`` holds pairs of node ids; pairs with a null are ignored. Each round,
-    tasks find the components of the links they hold. A node that several
+    tasks find the components of the links they hold; the links are written first,
+    so that a task reads many small files at once. A node that several
     tasks know then has several roots: it keeps the smallest, the others are linked to that
     one, and every node moves on to the root of its root. The rounds end when every node has one root.
     A node has at most one row for each block of links, so a hub needs no large group.
     """
     links = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a is not null and b is not null")
     while True:
-        known = stored(links.mapInArrow(_forests, "node long, root long").groupBy("node")
+        known = stored(stored(links, "links").mapInArrow(_forests, "node long, root long").groupBy("node")
                        .agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")), "roots")
         if known.where("size(roots) > 1").isEmpty():
             return known.select("node", "root")
