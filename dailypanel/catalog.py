@@ -15,6 +15,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 LOAD_JOBS = {
     "regional": jobs.run_regional_daily,
+    "archive": jobs.run_archive,
     "legacy": jobs.run_legacy_regional_daily,
     "global": jobs.run_global_daily,
     "patients": jobs.run_line_list,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dailypanel.plans import feeds, line_list, regional, testing
 from dailypanel.sinks.tables import export_documents, replace_partitions, replace_table
+from dailypanel.sources.tables import read_table
 
 
 def run_regional_daily(spark: SparkSession, data_dir: str, out_root: str) -> dict[str, int]:
@@ -28,6 +29,16 @@ def run_regional_daily(spark: SparkSession, data_dir: str, out_root: str) -> dic
     return {"regional_fact": written, "regional_documents": documents}
 
 
+def run_archive(spark: SparkSession, data_dir: str, out_root: str) -> dict[str, int]:
+    """Parse the stored snapshot files once, set unusable records aside, and replace the regional fact table."""
+    files, positions = (read_table(spark, data_dir, name) for name in ("archive_files", "area_positions"))
+    parsed = replace_table(feeds.archive_records(files), f"{out_root}/archive_records")
+    records = spark.read.parquet(f"{out_root}/archive_records")
+    aside = replace_table(records.where("not usable").select("path", "record_no", "fields"), f"{out_root}/archive_set_aside")
+    fact = replace_table(feeds.archive_fact(records, positions), f"{out_root}/regional_fact", schema=regional.FACT_SCHEMA)
+    return {"archive_records": parsed, "archive_set_aside": aside, "regional_fact": fact}
+
+
 def run_legacy_regional_daily(spark: SparkSession, data_dir: str, out_root: str) -> dict[str, int]:
     """Replace the legacy fact table built from split-count snapshots."""
     return {"legacy_fact": replace_table(feeds.legacy_regional_daily(spark, data_dir), f"{out_root}/legacy_fact")}

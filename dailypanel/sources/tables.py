@@ -99,6 +99,13 @@ BULLETIN_PAGES = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 
+ARCHIVE_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+    T.StructField("content", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "area_reports": AREA_REPORTS,
     "area_positions": AREA_POSITIONS,
@@ -112,6 +119,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "case_payloads": PAYLOADS,
     "case_sheet": CASE_SHEET,
     "bulletin_pages": BULLETIN_PAGES,
+    "archive_files": ARCHIVE_FILES,
 }
 
 
