@@ -1,67 +1,89 @@
-"""Line deduplication by pairwise alignment.
+"""Line deduplication by runs of neighbouring lines.
 
-Lines that few documents share tell which documents overlap: each such line
-names the earliest document that has it. A document is aligned with each of
-these earlier ones by patience diff, and blocks of lines that both have in the
-same order are deleted from the later document.
+A block of lines is deleted if an earlier document has the same lines in a row.
+Every such block is made up of short runs: for each of its lines, the
+shortest run from there on, or else the shortest run up to the block's end, that has enough
+characters. Such a run depends on its own lines only, so both documents have it, and
+comparing the runs' hashes finds every block, in any order and however often it is repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypanel.llm.common import read, stored
-from dailypanel.llm.patience import aligned
+from dailypanel.llm.common import MULTIPLIER, binary, read, stored
 
+#: Undoes a multiplication by ``MULTIPLIER`` (modulo 2**64).
+INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 2**64))
 
-def common_blocks(earlier: list[int], later: list[int], sizes: list[int], least_chars: int) -> list[int]:
-    """Lines of ``later`` in aligned blocks of at least ``least_chars`` characters."""
-    lines: list[int] = []
-    block: list[int] = []
-    before = None
-    for a, b in [*aligned(earlier, later), (-9, -9)]:
-        if before != (a - 1, b - 1):
-            if sum(sizes[i] for i in block) >= least_chars:
-                lines += block
-            block = []
-        block.append(b)
-        before = a, b
-    return lines
 
+def shortest_runs(text: bytes, least_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, first lines and ends (exclusive) of the shortest runs of lines with ``least_chars`` characters.
 
-def _align(least_chars: int):
+    They are the shortest ones from each line on and up to each line. Hashes come from
+    running sums, so a run's length does not matter.
+    """
+    lines = text.split(b"\n")
+    n = len(lines)
+    chars = np.zeros(n + 1, np.int64)
+    np.cumsum(np.fromiter(map(len, text.decode(errors="replace").split("\n")), np.int64, n), out=chars[1:])
+    at = np.arange(n)
+    end = np.maximum(np.searchsorted(chars, chars[:-1] + least_chars), at + 1)
+    start = np.minimum(np.searchsorted(chars, chars[1:] - least_chars, "right") - 1, at)
+    forward, backward = end <= n, start >= 0
+    backward[backward] = end[start[backward]] != at[backward] + 1
+    first, last = np.concatenate([at[forward], start[backward]]), np.concatenate([end[forward], at[backward] + 1])
+    powers, inverses = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, m)])) for m in (MULTIPLIER, INVERSE))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, n) * powers, out=sums[1:])
+    return ((sums[last] - sums[first]) * inverses[first]).view(np.int64), first, last
+
+
+def _runs(least_chars: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("earlier", "lines", "sizes")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([common_blocks(*row, least_chars) for row in zip(*columns)], pa.list_(pa.int32()))],
-                names=["doc_id", "found"])
+            if batch.num_rows:
+                found = [shortest_runs(text, least_chars) for text in binary(batch, "text")]
+                owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(k).take(owner) for k in ("doc_id", "version")), *(pa.array(np.concatenate(c)) for c in zip(*found))],
+                    names=["doc_id", "version", "run", "start", "end"])
     return run
 
 
+def _marks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each document's runs by one flag for each line up to the last run's end."""
+    for batch in batches:
+        marks = []
+        for runs in batch.column("runs"):
+            start, end = (runs.values.field(k).to_numpy() for k in ("start", "end"))
+            edges = np.zeros(end.max() + 1, np.int64)
+            np.add.at(edges, start, 1)
+            np.add.at(edges, end, -1)
+            marks.append(np.cumsum(edges)[:-1] > 0)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(marks, pa.list_(pa.bool_()))],
+                                         names=["doc_id", "version", "repeated"])
+
+
 def repeated_lines(documents: DataFrame, least_chars: int = 40) -> DataFrame:
-    """(doc_id, repeated): positions of the lines to delete, for documents that have any.
+    """(doc_id, version, repeated): a flag for each line, true where it is to be deleted, for documents that have any.
 
-    Only lines of at least ``least_chars`` characters make two documents
-    candidates; a frequent line leads to one earlier document, not to all that have it,
-    so a group of copies needs one alignment for each copy.
+    ``version`` is the hash of the text, which tells rows with equal doc_id apart. Flags end with the last deleted line.
     """
-    text = F.split(F.col("text").cast("string"), "\n", -1)
-    docs = stored(documents.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long"), F.transform(text, lambda line: F.xxhash64(line)).alias("lines"),
-        F.transform(text, lambda line: F.length(line)).alias("sizes")), "lines")
-    long = (docs.select("doc_id", F.explode(F.array_distinct(F.arrays_zip("lines", "sizes"))).alias("line"))
-            .where(F.col("line.sizes") >= least_chars).select("doc_id", F.col("line.lines").alias("line")))
-    first = long.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = long.join(first, "line").where("first < doc_id").select("doc_id", "first").distinct()
-    earlier = docs.select(F.col("doc_id").alias("first"), F.col("lines").alias("earlier"))
-    return (pairs.join(docs, "doc_id").join(earlier, "first").select("doc_id", "earlier", "lines", "sizes")
-            .mapInArrow(_align(least_chars), "doc_id long, found array<int>").where("size(found) > 0")
-            .groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))).alias("repeated")))
+    text = F.col("text").cast("string")
+    runs = stored(documents.where("doc_id is not null and text is not null")
+                  .select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("version"), text.alias("text"))
+                  .mapInArrow(_runs(least_chars), "doc_id long, version long, run long, start long, end long"), "runs")
+    first = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return (runs.join(first.select("run", "first"), "run").where("first < doc_id")
+            .groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+            .mapInArrow(_marks, "doc_id long, version long, repeated array<boolean>"))
 
 
 def without_repeated_lines(documents: DataFrame, least_chars: int = 40) -> DataFrame:
@@ -71,14 +93,16 @@ def without_repeated_lines(documents: DataFrame, least_chars: int = 40) -> DataF
     ``least_chars`` stay. A text of which nothing is left becomes empty; a null
     text or doc_id stays as it is, and rows with equal doc_id are not compared.
     """
-    found = repeated_lines(documents, least_chars).withColumnsRenamed({"doc_id": "_found", "repeated": "_repeated"})
-    lines = F.split(F.col("text").cast("string"), "\n", -1)
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_repeated", i)), "\n")
-    return (documents.drop("n_lines", "n_removed").join(found, F.col("doc_id") == F.col("_found"), "left")
+    found = repeated_lines(documents, least_chars).toDF("_found", "_version", "_repeated")
+    text = F.col("text").cast("string")
+    lines = F.split(text, "\n", -1)
+    kept = F.array_join(F.filter(lines, lambda _, i: ~F.coalesce(F.get("_repeated", i), F.lit(False))), "\n")
+    return (documents.drop("n_lines", "n_removed")
+            .join(found, (F.col("doc_id") == F.col("_found")) & (F.xxhash64(text) == F.col("_version")), "left")
             .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)).cast("long"))
-            .withColumn("n_removed", F.coalesce(F.size("_repeated"), F.lit(0)).cast("long"))
+            .withColumn("n_removed", F.coalesce(F.size(F.filter("_repeated", lambda gone: gone)), F.lit(0)).cast("long"))
             .withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(kept))
-            .drop("_found", "_repeated"))
+            .drop("_found", "_version", "_repeated"))
 
 
 def line_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Patience alignment, and the license scan and line deduplication built on it."""
+"""Patience alignment, the license scan built on it, and line deduplication."""
 
 from __future__ import annotations
 
@@ -64,3 +64,25 @@ def test_repeated_blocks_leave_the_later_document(make_documents):
     clash = make_documents([(1, "a")]).selectExpr("*", "'x' as n_lines", "1 as lines", "2 as first", "3 as sizes")
     assert line_dedup.without_repeated_lines(clash).count() == 1
     assert line_dedup.without_repeated_lines(make_documents([])).collect() == []
+
+
+def test_blocks_of_short_lines_and_of_several_documents(make_documents):
+    """Made-up lists: no line of them has 40 characters."""
+    verse = [f"made-up verse {i}" for i in range(6)]
+    long = "A made-up line that is long enough to count on its own."
+    documents = make_documents([
+        (1, "\n".join(verse)), (2, "\n".join(verse)), (3, "own\n" + "\n".join(verse[2:5]) + "\nend"), (4, "\n".join(verse[:2])),
+        (5, long), (6, f"before\n{long}\nafter"), (7, f"own\nbefore\n{long}\nafter\nend")])
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents).collect()}
+    assert got == {1: "\n".join(verse), 2: "", 3: "own\nend", 4: "\n".join(verse[:2]), 5: long, 6: "before\nafter", 7: "own\nend"}
+
+
+@given(st.lists(st.sampled_from(["", "a", "b", "ää", "ccc"]), min_size=1, max_size=12), st.lists(st.sampled_from(["", "a", "b", "ää", "ccc"]), min_size=1, max_size=12))
+def test_shortest_runs_cover_every_common_block(earlier, later):
+    def runs(lines):
+        return list(zip(*(c.tolist() for c in line_dedup.shortest_runs("\n".join(lines).encode(), 4))))
+
+    known = {run for run, _, _ in runs(earlier)}
+    got = {i for run, start, end in runs(later) if run in known for i in range(start, end)}
+    blocks = [(i, j) for i in range(len(later)) for j in range(i + 1, len(later) + 1) if sum(map(len, later[i:j])) >= 4]
+    assert got == {k for i, j in blocks if any(earlier[a:a + j - i] == later[i:j] for a in range(len(earlier))) for k in range(i, j)}
