@@ -75,12 +75,13 @@ def repeated_lines(documents: DataFrame, least_chars: int = 40) -> DataFrame:
     """(doc_id, version, repeated): a flag for each line, true where it is to be deleted, for documents that have any.
 
     ``version`` is the hash of the text, which tells rows with equal doc_id apart. Flags end with the last deleted line.
+    Repeated runs are written before the join, which Spark can then broadcast or, for a very frequent run, split.
     """
     text = F.col("text").cast("string")
     runs = stored(documents.where("doc_id is not null and text is not null")
                   .select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("version"), text.alias("text"))
                   .mapInArrow(_runs(least_chars), "doc_id long, version long, run long, start long, end long"), "runs")
-    first = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    first = stored(runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"), "first")
     return (runs.join(first.select("run", "first"), "run").where("first < doc_id")
             .groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
             .mapInArrow(_marks, "doc_id long, version long, repeated array<boolean>"))

@@ -77,6 +77,14 @@ def test_blocks_of_short_lines_and_of_several_documents(make_documents):
     assert got == {1: "\n".join(verse), 2: "", 3: "own\nend", 4: "\n".join(verse[:2]), 5: long, 6: "before\nafter", 7: "own\nend"}
 
 
+def test_blocks_in_another_order_and_repeated_ones(make_documents):
+    """Made-up pages with the blocks of the first one moved and repeated."""
+    a, b, c = (f"This is the made-up line {k}, which is long enough to count." for k in "abc")
+    documents = make_documents([(1, f"{a}\nx\n{b}\ny\n{c}"), (2, f"{c}\nown\n{b}\nwords\n{a}"), (3, f"{a}\n1\n{a}\n2\n{a}")])
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(documents).collect()}
+    assert got == {1: (f"{a}\nx\n{b}\ny\n{c}", 0), 2: ("own\nwords", 3), 3: ("1\n2", 3)}
+
+
 @given(st.lists(st.sampled_from(["", "a", "b", "ää", "ccc"]), min_size=1, max_size=12), st.lists(st.sampled_from(["", "a", "b", "ää", "ccc"]), min_size=1, max_size=12))
 def test_shortest_runs_cover_every_common_block(earlier, later):
     def runs(lines):
