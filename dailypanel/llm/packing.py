@@ -25,15 +25,17 @@ DIMENSIONS, BITS, BUCKETS = 4, 12, 256
 #: How the vocabulary's texts are cut into words before the merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_DOCUMENT = 0
+#: Text that the vocabulary keeps whole, with its id.
+SPECIAL = {"<|endoftext|>": 50256}
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 @lru_cache(maxsize=2)
 def encoder(folder: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary ``byte_bpe_50k`` of a tokenizer folder; special strings are ordinary text."""
+    """The byte-level BPE vocabulary ``byte_bpe_50k`` of a tokenizer folder, with its special token."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -129,7 +131,7 @@ def _pack(room: int, folder: str | None):
         packer = _Packer(room, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), np.uint32(END_OF_DOCUMENT))
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END_OF_DOCUMENT))
                 packer.add(doc_id, 0, ids, len(ids))
                 if len(packer.rows) >= 2000:
                     yield packer.batch()

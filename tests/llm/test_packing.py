@@ -20,6 +20,9 @@ def test_ids_equal_the_tokenizer_file():
     own = packing.encoder(folder)
     for text in ODD:
         assert own.encode_ordinary(text) == exact.encode(text, add_special_tokens=False).ids
+    exact.encode_special_tokens = False
+    for text in [*ODD, "a <|endoftext|> b", "  <|endoftext|>  b<|endoftext|><|endoftext|>\n", "<|endoftext"]:
+        assert own.encode(text, allowed_special="all") == exact.encode(text, add_special_tokens=False).ids
 
 
 def test_hilbert_keys_are_a_path():
@@ -44,10 +47,10 @@ def test_round_trip(make_documents):
         ends = np.cumsum([p.length for p in own]).tolist()
         assert [p.offset for p in own] == [0] + ends[:-1]
         assert ends[-1] <= 1024 and ends[-1] & (ends[-1] - 1) == 0
-    own = packing.encoder(os.environ["TOKENIZER_DIR"])
+    exact = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     assert set(documents) == {doc_id for doc_id, _ in rows}
     for doc_id, text in rows:
-        ids = own.encode_ordinary(text or "") + [0]
+        ids = exact.encode(text or "", add_special_tokens=False).ids + [0]
         if doc_id == 3:
             assert sum(p.length for p in documents[3]) == 2 * len(ids)
             continue
