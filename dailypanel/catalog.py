@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from dailypanel.plans import (
-    archive, correlation, dashboard, feeds, fits, jobs, line_list, profiles, regional, series, summaries, testing,
-    trends,
+    archive, clusters, correlation, dashboard, diversity, feeds, fits, jobs, line_list, profiles, regional, series, sheets,
+    summaries, testing, trends,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -21,6 +21,9 @@ LOAD_JOBS = {
     "patients": jobs.run_line_list,
     "tests": jobs.run_test_counts,
     "pages": jobs.run_page_snapshots,
+    "portal": jobs.run_portal_snapshots,
+    "sheets": sheets.run_sheet_bundle,
+    "all": jobs.run_scheduled_refresh,
 }
 
 
@@ -30,7 +33,7 @@ def _public(module) -> dict[str, Query]:
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
             code = getattr(fn, "__code__", None)
-            if code is not None and code.co_varnames[:2] == ("spark", "data_dir"):
+            if code is not None and code.co_varnames[:2] == ("spark", "data_dir") and not name.startswith("run_"):
                 out[name] = fn
     return out
 
@@ -38,7 +41,7 @@ def _public(module) -> dict[str, Query]:
 def queries() -> dict[str, Query]:
     """Every query taking (spark, tables_dir), by name."""
     out: dict[str, Query] = {}
-    for module in (regional, dashboard, series, summaries, archive, correlation, line_list, testing, profiles,
-                   feeds, trends, fits):
+    for module in (regional, dashboard, series, summaries, archive, correlation, clusters, line_list, testing, profiles,
+                   diversity, feeds, sheets, trends, fits, jobs):
         out.update(_public(module))
     return out

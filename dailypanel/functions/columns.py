@@ -5,6 +5,7 @@ All of them compose built-in Spark expressions. None evaluates Python per row.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from html.entities import html5
 
@@ -43,7 +44,7 @@ def decode_entities(c: ColumnOrName) -> Column:
     surrogate, above U+10FFFF) becomes U+FFFD; an unknown name stays as it is.
     """
     pattern = r"&(#[xX][0-9a-fA-F]+|#[0-9]+|[A-Za-z][A-Za-z0-9]*);"
-    names = F.create_map(*[F.lit(x) for name, char in html5.items() if name.endswith(";") for x in (name[:-1], char)])
+    names = F.from_json(F.lit(json.dumps({name[:-1]: char for name, char in html5.items() if name.endswith(";")})), "map<string,string>")
 
     def decoded(ref: Column) -> Column:
         number = F.regexp_replace(ref, "^#[xX]?0*", "")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailypanel.operators.enrich import attach_single_row
+from dailypanel.operators.ranks import quantile, value_ranks
+from dailypanel.session import stored
 
 
 def sum_by(df: DataFrame, keys: Sequence[str | object], measures: Sequence[str]) -> DataFrame:
@@ -22,38 +24,21 @@ def sum_by(df: DataFrame, keys: Sequence[str | object], measures: Sequence[str])
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per column.
 
-    One aggregation computes every statistic of every column in a single
-    pass; the result is reshaped to one row per column. Quartiles are exact
-    (linear interpolation at p(n-1)); Spark's exact ``percentile`` keeps a
-    count per distinct value, so its memory follows the number of distinct
-    values, not rows.
+    The columns are stacked and equal values counted, so every statistic comes
+    from a value's count and rank. Quartiles are exact (linear interpolation at
+    p(n-1)) and no task holds all values of a column. A column without values has count 0 and nulls.
     """
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(c).alias(f"{c}__count"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.when(F.count(c) >= 2, F.stddev_samp(x)).alias(f"{c}__std"),
-            F.min(x).alias(f"{c}__min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__count").alias("count"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__std").alias("std"),
-            F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("q25"),
-            F.col(f"{c}__q")[1].alias("q50"),
-            F.col(f"{c}__q")[2].alias("q75"),
-            F.col(f"{c}__max").alias("max"),
-        ) for c in columns
-    ])
-    return wide.select(F.inline(rows))
+    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in columns])))
+    ranked = stored(value_ranks(stacked, ["column_name"], "v"), "ranked")
+    v, n = F.col("v").cast("double"), F.col("n")
+    sizes = ranked.groupBy("column_name").agg(F.sum("n").alias("count"), (F.sum(v * n) / F.sum("n")).alias("mean"))
+    spread = F.sum(n * (v - F.col("mean")) * (v - F.col("mean")))
+    stats = ranked.join(sizes, "column_name").groupBy("column_name", "count", "mean").agg(
+        F.when(F.col("count") >= 2, F.sqrt(F.try_divide(spread, F.col("count") - 1))).alias("std"), F.min(v).alias("min"),
+        quantile("v", "count", 0.25).alias("q25"), quantile("v", "count", 0.5).alias("q50"), quantile("v", "count", 0.75).alias("q75"),
+        F.max(v).alias("max"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(stats, "column_name", "left").fillna(0, subset=["count"])
 
 
 def equal_width_histogram(spark: SparkSession, df: DataFrame, column: str, bins: int = 10) -> DataFrame:

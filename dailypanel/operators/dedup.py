@@ -30,3 +30,14 @@ def best_report(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
         for m in measures
     ]
     return df.groupBy(*keys).agg(*picks)
+
+
+def deciding_reports(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The rows from which ``best_report`` takes its values: at most one per key and measure.
+
+    They can stand in for all rows seen so far: with later rows added, ``best_report``
+    gives the same result. A key without any values keeps one row of nulls.
+    """
+    row = F.struct(*[F.col(m) for m in measures])
+    best = F.array(*[F.max(F.when(F.col(m).isNotNull(), row)) for m in measures])
+    return df.groupBy(*keys).agg(F.array_distinct(F.array_compact(best)).alias("rows")).select(*keys, F.inline_outer("rows"))

@@ -2,13 +2,11 @@
 
 Pairwise-complete statistics in one pass, without multiplying rows:
 
-1. Rows are grouped by their presence pattern, a bitmask of which features
-   are present. Within one pattern every feature in the mask is present in
-   every row, so Spark's own numerically stable aggregates give each pair's
-   statistics there: count, means, population co-moments, and minima and
-   maxima (an exact test for zero variance). This is a single aggregation
-   with map-side partial aggregation; its output has one row per pattern
-   (a handful).
+1. Rows are told apart by their presence pattern, a bitmask of which features
+   are present. Within one pattern no feature is missing, so one product of
+   the centred rows with themselves gives the co-moments of all pairs. Each task merges its
+   batches and sends, for each pattern (a handful), the number of rows, means, co-moments, minima and
+   maxima (an exact test for zero variance).
 2. For each pair, the patterns holding both features are merged with the
    parallel-axis identity C = sum(C_g + n_g (mx_g - mx)(my_g - my)), and the
    correlation is C_xy / sqrt(C_xx C_yy). It is null with fewer than two
@@ -17,9 +15,11 @@ Pairwise-complete statistics in one pass, without multiplying rows:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,19 +43,41 @@ def _pairs(features: Sequence[str], target: str | None = None) -> list[tuple[int
     return [(i, j) for i, j in pairs if target is None or target in (features[i], features[j])]
 
 
-def pattern_moments(df: DataFrame, features: Sequence[str], target: str | None = None) -> DataFrame:
-    """Per presence pattern: row count, and per feature and pair the means, co-moments, minima and maxima."""
-    cleaned = df.select(*[_clean(c).alias(f"v{i}") for i, c in enumerate(features)])
-    mask = sum((F.when(F.col(f"v{i}").isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
-                for i in range(len(features))), F.lit(0))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(len(features)):
-        v = F.col(f"v{i}")
-        aggs += [F.avg(v).alias(f"m{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    variances = [(i, i) for i in range(len(features))]
-    aggs += [F.covar_pop(f"v{i}", f"v{j}").alias(f"c{i}_{j}")
-             for i, j in dict.fromkeys(variances + _pairs(features, target))]
-    return cleaned.groupBy(mask.alias("mask")).agg(*aggs)
+#: Moments of the rows in which both features of a pair are present and the same others are missing.
+MOMENTS = ("pair int, n double, mi double, mj double, cij double, cii double, cjj double, "
+           "loi double, hii double, loj double, hij double")
+
+
+def merged_moments(a: tuple, b: tuple) -> tuple:
+    """Moments of two sets of rows taken together."""
+    n, shift = a[0] + b[0], b[1] - a[1]
+    return (n, a[1] + shift * (b[0] / n), a[2] + b[2] + np.outer(shift, shift) * (a[0] * b[0] / n),
+            np.minimum(a[3], b[3]), np.maximum(a[4], b[4]))
+
+
+def _moments(pairs: Sequence[tuple[int, int]]):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, tuple] = {}
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            masks = (~np.isnan(x)).astype(np.int64) @ (1 << np.arange(x.shape[1]))
+            for mask in np.unique(masks).tolist():
+                rows = np.nan_to_num(x[masks == mask], posinf=np.inf, neginf=-np.inf)
+                mean = rows.mean(axis=0)
+                own = (len(rows), mean, (rows - mean).T @ (rows - mean), rows.min(axis=0), rows.max(axis=0))
+                known[mask] = merged_moments(known[mask], own) if mask in known else own
+        out = [(k, n, mean[i], mean[j], c[i, j], c[i, i], c[j, j], low[i], high[i], low[j], high[j])
+               for mask, (n, mean, c, low, high) in known.items() for k, (i, j) in enumerate(pairs) if mask >> i & mask >> j & 1]
+        if out:
+            numbers = np.array(out, float).T
+            yield pa.RecordBatch.from_arrays([pa.array(numbers[0].astype(np.int32)), *map(pa.array, numbers[1:])],
+                                             names=[part.split()[0] for part in MOMENTS.split(", ")])
+    return run
+
+
+def pair_moments(df: DataFrame, features: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Number of rows, means, co-moments, minima and maxima of each pair, per task and presence pattern."""
+    return df.select(*[_clean(c).alias(f"v{i}") for i, c in enumerate(features)]).mapInArrow(_moments(pairs), MOMENTS)
 
 
 def correlation_pairs(df: DataFrame, features: Sequence[str], target: str | None = None) -> DataFrame:
@@ -64,20 +86,7 @@ def correlation_pairs(df: DataFrame, features: Sequence[str], target: str | None
     With ``target``, only the pairs that hold this feature are computed.
     """
     pairs = _pairs(features, target)
-    moments = pattern_moments(df, features, target)
-
-    def both(i: int, j: int):
-        bits = F.lit((1 << i) | (1 << j))
-        return F.col("mask").bitwiseAND(bits) == bits
-
-    cells = F.array(*[
-        F.when(both(i, j), F.struct(
-            F.lit(k).alias("pair"), F.col("n").cast("double").alias("n"), F.col(f"m{i}").alias("mi"),
-            F.col(f"m{j}").alias("mj"), F.col(f"c{i}_{j}").alias("cij"), F.col(f"c{i}_{i}").alias("cii"),
-            F.col(f"c{j}_{j}").alias("cjj"), F.col(f"lo{i}").alias("loi"), F.col(f"hi{i}").alias("hii"),
-            F.col(f"lo{j}").alias("loj"), F.col(f"hi{j}").alias("hij")))
-        for k, (i, j) in enumerate(pairs)])
-    per_pattern = moments.select(F.explode(cells).alias("c")).filter(F.col("c").isNotNull()).select("c.*")
+    per_pattern = pair_moments(df, features, pairs)
     w = Window.partitionBy("pair")
     total = F.sum("n").over(w)
     centred = per_pattern.select(
@@ -86,9 +95,9 @@ def correlation_pairs(df: DataFrame, features: Sequence[str], target: str | None
     dev_i, dev_j = F.col("mi") - F.col("pool_i"), F.col("mj") - F.col("pool_j")
     totals = centred.groupBy("pair").agg(
         F.sum("n").alias("n"),
-        F.sum(F.col("n") * F.col("cij") + F.col("n") * dev_i * dev_j).alias("sxy"),
-        F.sum(F.col("n") * F.col("cii") + F.col("n") * dev_i * dev_i).alias("sxx"),
-        F.sum(F.col("n") * F.col("cjj") + F.col("n") * dev_j * dev_j).alias("syy"),
+        F.sum(F.col("cij") + F.col("n") * dev_i * dev_j).alias("sxy"),
+        F.sum(F.col("cii") + F.col("n") * dev_i * dev_i).alias("sxx"),
+        F.sum(F.col("cjj") + F.col("n") * dev_j * dev_j).alias("syy"),
         F.min("loi").alias("loi"), F.max("hii").alias("hii"), F.min("loj").alias("loj"), F.max("hij").alias("hij"))
     den = F.sqrt(F.col("sxx") * F.col("syy"))
     usable = (F.col("n") >= 2) & (F.col("loi") < F.col("hii")) & (F.col("loj") < F.col("hij")) & (den > 0)

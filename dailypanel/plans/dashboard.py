@@ -7,16 +7,22 @@ partial sums per task before a small shuffle by date.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypanel.plans.regional import over_fact, regional_daily
+from dailypanel.plans.feeds import GLOBAL_DAILY_SQL, global_daily
+from dailypanel.plans.line_list import LINE_LIST_CLEAN_SQL, NOT_AVAILABLE, line_list_clean
+from dailypanel.plans.regional import REGIONAL_DAILY_SQL, over_fact, regional_daily
+from dailypanel.plans.testing import AREA_TEST_POSITIVITY_SQL, area_test_positivity
 
 # Cut-off of the "before now" panels, fixed so reruns agree.
 AS_OF = dt.date(2020, 7, 15)
 # Drill-down parameters: an inclusive date range and a case-insensitive search text.
 DRILL_FROM, DRILL_TO, DRILL_TEXT = dt.date(2020, 4, 1), dt.date(2020, 4, 30), "and"
+# Places shown side by side unless the caller picks others.
+COMPARED_AREAS, COMPARED_COUNTRIES = ("Kestrel Bay", "Vostrava"), ("United States", "South Korea", "Arvenia")
 # How many areas the side-by-side comparison shows.
 COMPARE_TOP = 5
 
@@ -81,7 +87,7 @@ def case_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recovery_change(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """As case_change for recoveries, on dates before ``as_of``."""
-    fact = regional_daily(spark, data_dir).filter(F.col("report_date") < F.lit(as_of))
+    fact = regional_daily(spark, data_dir, last=as_of - dt.timedelta(days=1))
     return change_table(fact, "new_recovered", "recovered", "new_recovered", "old_recovered")
 
 
@@ -105,7 +111,7 @@ def drill(fact: DataFrame, date_from: dt.date, date_to: dt.date, text: str) -> D
 
 def drill_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows of April 2020 whose area name contains 'and', case ignored."""
-    return drill(regional_daily(spark, data_dir), DRILL_FROM, DRILL_TO, DRILL_TEXT)
+    return drill(regional_daily(spark, data_dir, DRILL_FROM, DRILL_TO), DRILL_FROM, DRILL_TO, DRILL_TEXT)
 
 
 def top_areas(fact: DataFrame, k: int) -> list[str]:
@@ -130,6 +136,47 @@ def compare_entities(spark: SparkSession, data_dir: str, k: int = COMPARE_TOP) -
     return side_by_side(fact, top_areas(fact, k))
 
 
+def column_name(place: str) -> str:
+    return place.lower().replace(" ", "_")
+
+
+def compare_places(spark: SparkSession, data_dir: str, areas: Sequence[str] = COMPARED_AREAS,
+                   countries: Sequence[str] = COMPARED_COUNTRIES) -> DataFrame:
+    """Confirmed counts of the picked areas and countries, one row per date and one column per place.
+
+    A date has a row if any picked place reported on it. Names match exactly; a place
+    without rows keeps its column. The names are the caller's, so nothing is read before the query runs.
+    """
+    picked = [("area", p) for p in areas] + [("country", p) for p in countries]
+    names = [column_name(place) for _, place in picked]
+    if len(set(names)) < len(names):
+        raise ValueError(f"places that need the same column name: {sorted({n for n in names if names.count(n) > 1})}")
+    regional = regional_daily(spark, data_dir).where(F.col("area").isin(list(areas))).select(
+        F.lit("area").alias("kind"), F.col("area").alias("place"), F.col("report_date").alias("date"), "confirmed")
+    world = global_daily(spark, data_dir).where(F.col("country").isin(list(countries))).select(
+        F.lit("country").alias("kind"), F.col("country").alias("place"), "date", "confirmed")
+    return regional.union(world).groupBy("date").agg(*[
+        F.max(F.when((F.col("kind") == kind) & (F.col("place") == place), F.col("confirmed"))).alias(name)
+        for (kind, place), name in zip(picked, names)])
+
+
+def area_day_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Official counts, listed patients and tests of every area and day that any of these sources has.
+
+    Each source has its own columns, null where it lacks the area and day. The sources are stacked and grouped
+    once, so no join is needed.
+    """
+    official = regional_daily(spark, data_dir).select("area", "report_date", "confirmed", "new_cases")
+    listed = (line_list_clean(spark, data_dir)
+              .where((F.col("patientnumber") != NOT_AVAILABLE) & (F.col("detectedstate") != NOT_AVAILABLE) & F.col("dateannounced").isNotNull())
+              .groupBy(F.col("detectedstate").alias("area"), F.col("dateannounced").alias("report_date"))
+              .agg(F.count_distinct("patientnumber").alias("patients")))
+    tests = area_test_positivity(spark, data_dir).select(
+        F.col("area_label").alias("area"), F.col("test_date").alias("report_date"), F.col("total_samples").alias("samples"), "positives")
+    stacked = official.unionByName(listed, allowMissingColumns=True).unionByName(tests, allowMissingColumns=True)
+    return stacked.groupBy("area", "report_date").agg(*[F.max(c).alias(c) for c in ("confirmed", "new_cases", "patients", "samples", "positives")])
+
+
 AFFECTED_ENTITIES_SQL = over_fact("SELECT count(DISTINCT area) AS areas FROM fact")
 
 CONFIRMED_BY_DATE_SQL = over_fact(
@@ -170,3 +217,25 @@ DRILL_FILTER_SQL = over_fact(f"""
 SELECT area, report_date, confirmed, new_cases FROM fact
 WHERE report_date BETWEEN DATE '{DRILL_FROM.isoformat()}' AND DATE '{DRILL_TO.isoformat()}'
   AND contains(lower(area), '{DRILL_TEXT}')""")
+
+
+COMPARE_PLACES_SQL = f"""
+WITH a AS ({REGIONAL_DAILY_SQL}), c AS ({GLOBAL_DAILY_SQL}),
+rows AS (SELECT area AS place, report_date AS date, confirmed FROM a WHERE area IN ('Kestrel Bay', 'Vostrava')
+         UNION ALL SELECT country, date, confirmed FROM c WHERE country IN ('United States', 'South Korea', 'Arvenia'))
+SELECT date, any_value(confirmed) FILTER (place = 'Kestrel Bay') AS kestrel_bay,
+       any_value(confirmed) FILTER (place = 'Vostrava') AS vostrava,
+       any_value(confirmed) FILTER (place = 'United States') AS united_states,
+       any_value(confirmed) FILTER (place = 'South Korea') AS south_korea, any_value(confirmed) FILTER (place = 'Arvenia') AS arvenia
+FROM rows GROUP BY date"""
+
+AREA_DAY_OVERVIEW_SQL = f"""
+WITH f AS ({REGIONAL_DAILY_SQL}),
+p AS (SELECT detectedstate AS area, dateannounced AS report_date, count(DISTINCT patientnumber) AS patients FROM ({LINE_LIST_CLEAN_SQL})
+      WHERE patientnumber <> 'Not Available' AND detectedstate <> 'Not Available' AND dateannounced IS NOT NULL GROUP BY ALL),
+t AS ({AREA_TEST_POSITIVITY_SQL}),
+keys AS (SELECT area, report_date FROM f UNION SELECT area, report_date FROM p UNION SELECT area_label, test_date FROM t)
+SELECT k.area, k.report_date, f.confirmed, f.new_cases, p.patients, t.total_samples AS samples, t.positives
+FROM keys k LEFT JOIN f ON f.area = k.area AND f.report_date = k.report_date
+LEFT JOIN p ON p.area = k.area AND p.report_date = k.report_date
+LEFT JOIN t ON t.area_label = k.area AND t.test_date = k.report_date"""

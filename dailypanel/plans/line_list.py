@@ -7,7 +7,9 @@ narrow stage that scales with the number of payloads or sheet files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,10 @@ SHEET_DROPPED = ["estimated_onset_date", "source_1", "source_2", "source_3", "ba
 SHEET_COLUMNS = ["id", "government_id", "diagnosed_date", "age", "gender", "detected_city", "detected_district",
                  "detected_state", "current_status", "notes", "contracted", "nationality", "status_change_date"]
 
+# Conditions of the patient drill-down.
+DRILL_DATES = (dt.date(2020, 4, 1), dt.date(2020, 6, 30))
+DRILL_CHOSEN, DRILL_TEXT = {"currentstatus": ["Hospitalized", "Recovered"], "gender": ["Female"]}, "kestrel"
+
 
 def filled_count(columns: Sequence[str]) -> Column:
     """How many of the columns are not null in a row."""
@@ -67,6 +73,27 @@ def line_list_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_feed_records(case_records(read_table(spark, data_dir, "case_payloads")))
 
 
+def narrowed(records: DataFrame, dates: tuple[dt.date, dt.date] | None = None, chosen: Mapping[str, Sequence[str]] | None = None,
+             text: str = "") -> DataFrame:
+    """Records that meet every given condition, unchanged.
+
+    ``dates`` is an inclusive range of ``dateannounced``, which a null date is never in. ``chosen`` maps fields to the values wanted,
+    of which any will do. ``text`` must be in any text column, case ignored.
+    """
+    if dates:
+        records = records.where(F.col("dateannounced").between(*map(F.lit, dates)))
+    for name, values in (chosen or {}).items():
+        records = records.where(F.col(name).isin(list(values)))
+    if text:
+        records = records.where(reduce(Column.__or__, [F.lower(c).contains(text.lower()) for c in columns_of_type(records, "string")]))
+    return records
+
+
+def patient_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Women announced from April to June 2020 as hospitalized or recovered, in records that mention 'kestrel'."""
+    return narrowed(line_list_clean(spark, data_dir), DRILL_DATES, DRILL_CHOSEN, DRILL_TEXT)
+
+
 def clean_sheet(sheet: DataFrame) -> DataFrame:
     """The sheet's first rule set: sources dropped, dense rows kept, defaults filled, dates parsed."""
     out = keep_dense(sheet.drop(*SHEET_DROPPED), SHEET_COLUMNS, 5)
@@ -241,3 +268,11 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
     for c in ["id", "government_id", "diagnosed_date", "age", "gender", "detected_city", "detected_district",
               "detected_state", "current_status", "notes", "contracted", "nationality", "status_change_date",
               "estimated_onset_date", "source_1", "source_2", "source_3", "backup_notes"])
+
+
+PATIENT_DRILL_SQL = f"""
+SELECT * FROM ({LINE_LIST_CLEAN_SQL})
+WHERE dateannounced BETWEEN DATE '2020-04-01' AND DATE '2020-06-30' AND currentstatus IN ('Hospitalized', 'Recovered')
+  AND gender = 'Female' AND contains(lower(concat_ws(chr(10), patientnumber, statepatientnumber, estimatedonsetdate, gender, detectedcity,
+      detecteddistrict, detectedstate, currentstatus, notes, contractedfromwhichpatientsuspected, nationality, typeoftransmission,
+      source1, backupnotes)), 'kestrel')"""

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailypanel.functions import first_number, parse_date
 from dailypanel.operators import panel
 from dailypanel.operators.aggregates import drop_last_rows
 from dailypanel.operators.enrich import attach_single_row, enrich
-from dailypanel.plans.regional import over_fact, regional_daily
+from dailypanel.plans.regional import REGIONAL_DAILY_SQL, over_fact, regional_daily
 from dailypanel.sources.tables import read_table
 
 FACILITY_COLUMNS = ["primary_centers", "public_facilities", "public_beds"]
@@ -112,6 +112,29 @@ def phase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("area", "report_date", "phase")
 
 
+def comparable_growth(labelled: DataFrame) -> DataFrame:
+    """Area-days with ``case_growth``: confirmed over the area's previous report; null without one above 0."""
+    previous = F.lag("confirmed").over(Window.partitionBy("area").orderBy("report_date"))
+    return labelled.withColumn("case_growth", F.when(previous > 0, F.col("confirmed").cast("double") / previous))
+
+
+def phase_growth(labelled: DataFrame) -> DataFrame:
+    """Per area and phase: its days, its first and last one, new cases and mean growth."""
+    return comparable_growth(labelled).groupBy("area", "phase").agg(
+        F.count("*").alias("days"), F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"),
+        F.sum("new_cases").alias("new_cases"), F.avg("case_growth").alias("mean_growth"))
+
+
+def labelled_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional fact table with each row's restriction phase."""
+    return label_phases(regional_daily(spark, data_dir), read_table(spark, data_dir, "restriction_calendar"))
+
+
+def lockdown_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast cases grew in each area while it was open, under local restrictions and under national ones."""
+    return phase_growth(labelled_days(spark, data_dir))
+
+
 def one_hot(df: DataFrame, column: str, prefix: str, values: list[str]) -> DataFrame:
     """A 0/1 column ``prefix_value`` for each listed category value, none dropped."""
     return df.withColumns({f"{prefix}_{v}": F.when(F.col(column) == F.lit(v), 1).otherwise(0) for v in values})
@@ -191,3 +214,11 @@ FROM fact f LEFT JOIN (
   SELECT area_label, try_strptime(event_date, '%d/%m/%y')::DATE AS d, min(trim(restriction)) AS restriction
   FROM restriction_calendar WHERE try_strptime(event_date, '%d/%m/%y') IS NOT NULL GROUP BY 1, 2
 ) e ON e.area_label = f.area AND e.d = f.report_date""")
+
+
+LOCKDOWN_IMPACT_SQL = f"""
+WITH p AS ({PHASE_LABELS_SQL}), f AS ({REGIONAL_DAILY_SQL}),
+g AS (SELECT area, report_date, new_cases, confirmed, lag(confirmed) OVER (PARTITION BY area ORDER BY report_date) AS previous FROM f)
+SELECT area, phase, count(*) AS days, min(report_date) AS first_date, max(report_date) AS last_date, sum(new_cases)::BIGINT AS new_cases,
+       avg(CASE WHEN previous > 0 THEN confirmed / previous END) AS mean_growth
+FROM g JOIN p USING (area, report_date) GROUP BY area, phase"""

@@ -10,6 +10,7 @@ changes and outcome rates -> attach positions by area.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,10 +104,21 @@ def regional_fact(reports: DataFrame, positions: DataFrame,
     return fact_from_snapshots(snapshot_rows(reports, DAILY_PREFIX), positions, renames, total_label)
 
 
-def regional_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regional fact table over the stored snapshot archive in ``data_dir``."""
-    return regional_fact(read_table(spark, data_dir, "area_reports"),
+def reports_between(reports: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+    """Raw rows that the facts of the given days need: those of the days, and of the one before for its counts.
+
+    The dates are constants, so the filter reaches the Parquet scan.
+    """
+    if first is not None:
+        reports = reports.where(F.col("report_date") >= F.lit(first - dt.timedelta(days=1)))
+    return reports if last is None else reports.where(F.col("report_date") <= F.lit(last))
+
+
+def regional_daily(spark: SparkSession, data_dir: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """The regional fact table over the stored snapshot archive in ``data_dir``, from ``first`` to ``last`` if given."""
+    fact = regional_fact(reports_between(read_table(spark, data_dir, "area_reports"), first, last),
                          read_table(spark, data_dir, "area_positions"))
+    return fact if first is None else fact.where(F.col("report_date") >= F.lit(first))
 
 
 def best_value_sql(source: str, measure: str, rank: tuple[str, ...], keys: str) -> str:

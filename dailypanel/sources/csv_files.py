@@ -1,42 +1,74 @@
-"""Stored CSV files (one row per file, ``content`` being its text) as one table of records."""
+"""Stored CSV files (one row per file, ``content`` being its text) as one table of records.
 
-from __future__ import annotations
+A text cut at its quote characters is outside quotes in every other part.
+Line ends and commas there separate records and fields; they are marked with a character that no text holds, and
+the text is cut at the marks. Records then leave in blocks, so several tasks share the fields of a long file.
+"""
 
-import csv
-import io
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RECORDS = "path string, record_no long, header array<string>, fields array<string>"
-#: Records sent on at once, so that a long file needs little memory besides its text.
-AT_ONCE = 10_000
+#: Marks a separator. U+FFFF is reserved for such use and never part of a text.
+MARK = "\uffff"
+#: Records of one file that a task takes at once.
+BLOCK = 2000
+
+
+def marked_separators(parts: str) -> Column:
+    """A text, given as the column of its parts between quotes, with ``MARK`` before every comma and line end (LF or CRLF) outside quotes.
+
+    A quote that never closes spoils the rest of its line only; its commas separate nothing, so fields are missing there.
+    """
+    open_line = "^[^\n]*"
+
+    def plain(part: Column) -> Column:
+        lines = F.replace(F.replace(part, F.lit("\r\n"), F.lit("\n")), F.lit("\n"), F.lit(MARK + "\n"))
+        return F.replace(lines, F.lit(","), F.lit(MARK + ","))
+
+    def marked(part: Column, number: Column) -> Column:
+        after_open = F.concat(F.regexp_substr(part, F.lit(open_line)), plain(F.regexp_replace(part, open_line, "")))
+        return F.when(number % 2 == 0, plain(part)).when(number == F.size(parts) - 1, after_open).otherwise(part)
+
+    return F.array_join(F.transform(parts, marked), '"')
+
+
+def unquoted(field: Column) -> Column:
+    """A field without the quotes around it, doubled ones inside it written once."""
+    inner = F.replace(F.regexp_extract(field, '(?s)^"(.*)"$', 1), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike('(?s)^".*"$'), inner).otherwise(field)
+
+
+def split_fields(record: Column) -> Column:
+    return F.transform(F.split(record, MARK + ",", -1), unquoted)
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """(path, lines) with the header and the records of each file that has a header, fields still marked."""
+    parts = files.select("path", F.split(F.regexp_replace("content", "^\ufeff", ""), '"', -1).alias("parts"))
+    lines = F.filter(F.split(marked_separators("parts"), MARK + "\n", -1), lambda line: line != "")
+    return parts.select("path", lines.alias("lines")).where(F.size("lines") > 0)
 
 
-def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    text = pa.list_(pa.string())
-    for batch in batches:
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            rows = (row for row in csv.reader(io.StringIO((content or "").removeprefix("﻿"), newline="")) if any(map(str.strip, row)))
-            header, number = next(rows, []), 0
-            while block := list(islice(rows, AT_ONCE)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([path] * len(block)), pa.array(range(number + 1, number + len(block) + 1), pa.int64()),
-                     pa.array([header] * len(block), text), pa.array(block, text)],
-                    names=["path", "record_no", "header", "fields"])
-                number += len(block)
+def csv_headers(files: DataFrame) -> DataFrame:
+    """(path, header) for every file with a header."""
+    return file_lines(files).select("path", split_fields(F.get("lines", F.lit(0))).alias("header"))
 
 
 def csv_records(files: DataFrame) -> DataFrame:
     """(path, record_no, header, fields) for every record below the header of each file.
 
-    Quoted fields may hold commas, line ends and doubled quotes. A byte-order
-    mark and records without any text are no data; a null or empty file has no records.
+    Quoted fields may hold commas, line ends and doubled quotes. A byte-order mark and
+    blank lines are no data; a null or empty file has no records. A quote that never closes leaves its line with too few fields.
     """
-    return files.select("path", "content").mapInArrow(_records, RECORDS)
+    read = file_lines(files).where(F.size("lines") > 1)
+    starts = F.sequence(F.lit(2), F.size("lines"), F.lit(BLOCK))
+    blocks = read.select("path", F.get("lines", F.lit(0)).alias("first"), F.explode(
+        F.transform(starts, lambda at: F.struct(at.alias("at"), F.slice("lines", at, F.lit(BLOCK)).alias("lines")))).alias("block"))
+    spread = blocks.select("path", "first", "block.*").repartition("path", "at")
+    return spread.select("path", split_fields(F.col("first")).alias("header"), "at", F.posexplode("lines")).select(
+        "path", (F.col("at") + F.col("pos") - 1).cast("long").alias("record_no"), "header", split_fields(F.col("col")).alias("fields"))
 
 
 def field(name: str) -> Column:

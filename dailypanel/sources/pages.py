@@ -41,13 +41,17 @@ def spanned_cell(cell: Column) -> Column:
     return F.array_repeat(cell_text(F.regexp_extract(cell, CELL_PARTS, 2)), span)
 
 
-def last_table_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per data row of each page's last table: after the header, before the final footnote row.
+def last_table(html: str) -> Column:
+    """The page's last table; empty text if it has none."""
+    return F.regexp_extract(html, LAST_TABLE, 1)
+
+
+def table_rows(tables: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per data row of each ``table``: after the header, before the final footnote row.
 
     ``row_no`` counts the data rows from 1; ``cells`` holds the cleaned cell texts.
     """
-    last = F.regexp_extract(F.col("html"), LAST_TABLE, 1)
-    rows = pages.select(*keep, F.regexp_extract_all(last, F.lit(ROW), 0).alias("__rows"))
+    rows = tables.select(*keep, F.regexp_extract_all("table", F.lit(ROW), 0).alias("__rows"))
     rows = rows.select(*keep, F.size("__rows").alias("__n"), F.posexplode("__rows").alias("__pos", "__tr"))
     rows = rows.filter((F.col("__pos") >= 1) & (F.col("__pos") <= F.col("__n") - 2))
     cells = F.flatten(F.transform(F.regexp_extract_all(F.col("__tr"), F.lit(CELL), 0), spanned_cell))

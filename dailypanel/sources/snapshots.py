@@ -4,7 +4,7 @@ The archive is a folder tree with ``reports/<feed>/<any name>.csv`` (area and
 three counts, or the same after a leading unnamed integer) and
 ``split/<feed>/<any name>.csv`` (old layout with confirmed split in two). Either
 folder may be absent. All files are read in one scan as text fields; the folder and the
-number of fields tell the layouts apart, and headers are skipped, not trusted. The path of each file and its
+number of fields (empty ones count) tell the layouts apart, and headers are skipped, not trusted. The path of each file and its
 modification time give ``source_file`` and ``loaded_at``. CSV lines carry no
 line number, so ``line_no`` is null for rows read this way.
 """
@@ -23,6 +23,7 @@ FIELDS = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(6)]
 def read_snapshot_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every archived snapshot file under ``root`` as rows shaped like ``area_reports``."""
     lines = (spark.read.schema(FIELDS).option("header", "true").option("recursiveFileLookup", "true")
+             .option("nullValue", "\uffff")
              .option("pathGlobFilter", "*.csv").csv(root)
              .select("*", F.regexp_extract("_metadata.file_path", r"((reports|split)/[^/]+/[^/]+)$", 1).alias("source_file"),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"))
@@ -39,7 +40,7 @@ def read_snapshot_archive(spark: SparkSession, root: str) -> DataFrame:
     values = {
         "line_no": F.lit(None),
         "serial": F.when(indexed, F.col("f0").try_cast("int")),
-        "area": F.when(indexed, F.col("f1")).otherwise(F.col("f0")),
+        "area": F.nullif(F.when(indexed, F.col("f1")).otherwise(F.col("f0")), F.lit("")),
         "confirmed": F.when(~split, count(field(1))),
         "confirmed_domestic": F.when(split, count(F.col("f1"))),
         "confirmed_foreign": F.when(split, count(F.col("f2"))),

@@ -120,6 +120,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "case_sheet": CASE_SHEET,
     "bulletin_pages": BULLETIN_PAGES,
     "archive_files": ARCHIVE_FILES,
+    "portal_pages": BULLETIN_PAGES,
 }
 
 
@@ -130,8 +131,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table from ``data_dir`` by its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_bundle(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> dict[str, DataFrame]:
-    """Several stored tables of one folder at once, each lazily by its declared schema."""
-    return {name: read_table(spark, data_dir, name) for name in (names or sorted(SCHEMAS))}

@@ -10,9 +10,9 @@ neither loses nor repeats a file. The stateful work happens in
   from days d-1..d+1 of the store and replaced in the output (dynamic
   partition overwrite). A late file for day d therefore changes days d and
   d+1 only.
-* global: records, with country names recoded, are appended to a store
-  partitioned by country; the countries in the batch are recomputed from
-  the store and replaced.
+* global: of all records of a country and day, the store keeps only those that decide
+  its values. Countries are dealt into a fixed number of buckets; a batch is merged into the
+  buckets it touches, and their output is replaced.
 * line list: records are cleaned one by one and appended; nothing earlier
   changes.
 
@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from dailypanel.plans.feeds import GLOBAL_COLUMNS, country_days, recode_countries
+from dailypanel.operators.dedup import deciding_reports
+from dailypanel.plans.feeds import GLOBAL_COLUMNS, GLOBAL_MEASURES, country_days, recode_countries
 from dailypanel.plans.line_list import clean_feed_records
 from dailypanel.plans.regional import DAILY_PREFIX, FACT_COLUMNS, fact_from_snapshots, snapshot_rows
 from dailypanel.sinks.tables import append_rows, replace_partitions
@@ -39,7 +40,10 @@ from dailypanel.sources.tables import AREA_REPORTS, PAYLOADS
 
 RAW_COLUMNS = ["area", "report_date", "confirmed", "recovered", "deaths"]
 RAW_STORE = T.StructType([f for f in AREA_REPORTS.fields if f.name in RAW_COLUMNS])
+#: Parts of the country table that are replaced as a whole.
+COUNTRY_BUCKETS = 64
 COUNTRY_STORE = T.StructType([
+    T.StructField("bucket", T.IntegerType()),
     T.StructField("country", T.StringType()),
     T.StructField("date", T.DateType()),
     *[f for f in COUNTRY_RECORD.fields if f.name != "date"],
@@ -102,21 +106,23 @@ def read_regional_output(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def refresh_global_batch(batch: DataFrame, store_dir: str, output_dir: str) -> None:
-    """Store a batch of country records and rewrite the countries it touches.
+    """Merge a batch of country records into the store and rewrite the buckets it touches.
 
-    The batch's distinct country keys (a small domain) go to the driver so the
-    store is read with a static partition filter.
+    Bucket numbers are all that comes to the driver. A repeated payload leaves the store as it is.
     """
     spark = batch.sparkSession
-    records = recode_countries(country_records(batch)).persist()
+    bucket = F.pmod(F.xxhash64("country"), F.lit(COUNTRY_BUCKETS)).cast("int").alias("bucket")
+    records = recode_countries(country_records(batch)).select(bucket, "*").persist()
     try:
-        countries = sorted({r.country for r in records.select("country").distinct().collect()} - {None})
-        if not countries:
+        touched = sorted(r.bucket for r in records.select("bucket").distinct().collect())
+        if not touched:
             return
-        append_rows(records, store_dir, ["country"])
+        append_rows(records.limit(0), store_dir, ["bucket"])
         store = spark.read.schema(COUNTRY_STORE).parquet(store_dir)
-        out = country_days(store.filter(F.col("country").isin(countries)))
-        replace_partitions(out.withColumn("__country", F.col("country")), output_dir, ["__country"])
+        known = store.where(F.col("bucket").isin(touched)).select(records.columns).union(records)
+        replace_partitions(deciding_reports(known, ["bucket", "country", "date"], GLOBAL_MEASURES), store_dir, ["bucket"])
+        merged = spark.read.schema(COUNTRY_STORE).parquet(store_dir).where(F.col("bucket").isin(touched))
+        replace_partitions(country_days(merged).select(bucket, "*"), output_dir, ["bucket"])
     finally:
         records.unpersist()
 
