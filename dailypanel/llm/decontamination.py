@@ -20,6 +20,8 @@ from dailypanel.llm.common import read
 
 #: Characters of benchmark text that one pass over the documents looks for; a larger benchmark takes several passes.
 PASS_CHARS = 4_000_000
+#: Characters below which an item is searched without edits.
+EXACT_BELOW = 40
 
 
 def normal(text: str) -> str:
@@ -52,11 +54,16 @@ def fewest_edits(item: str, text: str) -> int:
     return best
 
 
+def whole_words(text: str, begin: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across either end of the part."""
+    return not (text[max(0, begin - 1):begin + 1].isalnum() and begin) and not (text[end - 1:end + 1].isalnum() and end < len(text))
+
+
 class _Finder:
     """Items and the automaton of their pieces."""
 
     def __init__(self, items: Sequence[tuple[int, str]], edit_share: float):
-        self.items = [(item_id, text, int(len(text) * edit_share)) for item_id, text in items]
+        self.items = [(item_id, text, int(len(text) * edit_share) if len(text) >= EXACT_BELOW else 0) for item_id, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, edits) in enumerate(self.items):
             for start, piece in pieces(text, edits):
@@ -75,7 +82,7 @@ class _Finder:
                 begin = max(0, last + 1 - length - start - edits)
                 end = last + 1 - length - start + len(item) + edits
                 known = windows.setdefault(n, [])
-                if known and begin <= known[-1][1]:
+                if edits and known and begin <= known[-1][1]:
                     known[-1][1] = max(known[-1][1], end)
                     known[-1][0] = min(known[-1][0], begin)
                 else:
@@ -83,6 +90,10 @@ class _Finder:
         found = []
         for n, spans in windows.items():
             item_id, item, edits = self.items[n]
+            if not edits:
+                if any(whole_words(text, begin, end) for begin, end in spans):
+                    found.append((item_id, 0))
+                continue
             distance = min(fewest_edits(item, text[begin:end]) for begin, end in spans)
             if distance <= edits:
                 found.append((item_id, distance))
@@ -105,13 +116,13 @@ def _scan(items: tuple[tuple[int, str], ...], edit_share: float):
     return run
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, least_chars: int = 40) -> DataFrame:
+def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
     """Documents that contain a benchmark item with edits for at most ``edit_share`` of its characters.
 
     Returns (doc_id, item_id, edits) for each document and item; case and white
-    space do not count. Items shorter than ``least_chars``, which ordinary text
-    contains by chance, and null texts are ignored; repeated rows are reported as often as they
-    occur. The benchmark is sent to all tasks in passes of ``PASS_CHARS`` characters.
+    space do not count. Items shorter than ``EXACT_BELOW``, which ordinary text comes close to
+    by chance, must occur unchanged and as whole words. Null and empty texts are ignored; repeated rows are reported as often as they
+    occur, and an empty table on either side gives no rows. The benchmark is sent to all tasks in passes of ``PASS_CHARS`` characters.
     """
     items = (benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null").distinct()
              .orderBy("item_id", "text"))
@@ -119,7 +130,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, edit_share: float = 0
     found, block, size = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, edits long"), [], 0
     for row in items.toLocalIterator():
         text = normal(row.text)
-        if len(text) >= least_chars:
+        if text:
             block.append((row.item_id, text))
             size += len(text)
         if size >= PASS_CHARS:

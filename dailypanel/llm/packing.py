@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -18,6 +19,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from dailypanel.llm.common import binary, read
 
@@ -27,6 +29,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 END_OF_DOCUMENT = 0
 #: Text that the vocabulary keeps whole, with its id.
 SPECIAL = {"<|endoftext|>": 50256}
+LONG_SPACE = 50_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -38,6 +41,19 @@ def encoder(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=2)
+def patient_encoder(folder: str) -> Tokenizer:
+    """The same vocabulary in a slower library, whose memory does not follow the length of white space."""
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """The text's ids. White space of ``LONG_SPACE`` characters in a row would exhaust the fast encoder's stack."""
+    if len(text) >= LONG_SPACE and re.search(r"\s{%d}" % LONG_SPACE, text):
+        return np.array(patient_encoder(folder).encode(text, add_special_tokens=False).ids, np.uint32)
+    return encoder(folder).encode_to_numpy(text, allowed_special="all")
+
+
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Position on the Hilbert curve of each row of integer coordinates (Skilling's transform)."""
     axes = [points[:, i].astype(np.int64) for i in range(points.shape[1])]
@@ -127,11 +143,11 @@ class _Packer:
 
 def _pack(room: int, folder: str | None):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoder(folder or os.environ["TOKENIZER_DIR"])
+        vocabulary = folder or os.environ["TOKENIZER_DIR"]
         packer = _Packer(room, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END_OF_DOCUMENT))
+                ids = np.append(token_ids(text or "", vocabulary), np.uint32(END_OF_DOCUMENT))
                 packer.add(doc_id, 0, ids, len(ids))
                 if len(packer.rows) >= 2000:
                     yield packer.batch()

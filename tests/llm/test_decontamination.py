@@ -44,6 +44,16 @@ def test_no_match_within_the_budget_is_missed(seed):
     assert found == ([(1, distance)] if distance <= 6 else [])
 
 
+def test_replaced_word_and_short_items(spark, make_documents):
+    """Made-up items of 9 to 84 characters under the default budget."""
+    river = "Which of these rivers flows through the capital city of the northern province today?"
+    benchmark = spark.createDataFrame([(1, river), (2, "Name the red planet."), (3, "two twins")], "item_id long, text string")
+    documents = make_documents([(1, "So: " + river.replace("flows", "crosses")), (2, "Now name THE\nred planet. Good."), (3, "Name the rod planet."),
+                                (4, "two twins"), (5, "two twinset"), (6, "atwo twins two twinsb"), (7, "no two twins!")])
+    got = {(r.doc_id, r.item_id) for r in d.find_leaks(documents, benchmark).collect()}
+    assert got == {(1, 1), (2, 2), (4, 3), (7, 3)}
+
+
 def test_leaks_and_odd_rows(spark, make_documents, monkeypatch):
     """Made-up benchmark questions, quoted with other case, line breaks and typing errors."""
     one = "Which of these rivers flows through the capital city of the northern province?"
@@ -52,7 +62,7 @@ def test_leaks_and_odd_rows(spark, make_documents, monkeypatch):
                                       "item_id long, text string")
     documents = make_documents([(1, "Intro. " + one.upper().replace(" ", "\n ")), (2, "x" * 5000 + two.replace("noon", "nooon").replace("coast", "cost") + "y" * 90),
                                 (3, "too short"), (4, None), (5, ""), (6, "Which of these rivers is long?"), (None, two), (None, two)])
-    want = [(1, 1, 0), (2, 2, 2), (None, 2, 0), (None, 2, 0)]
+    want = [(1, 1, 0), (2, 2, 2), (3, 3, 0), (None, 2, 0), (None, 2, 0)]
     for chars in (d.PASS_CHARS, 10):
         monkeypatch.setattr(d, "PASS_CHARS", chars)
         got = d.find_leaks(documents, benchmark).collect()

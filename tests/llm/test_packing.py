@@ -25,6 +25,13 @@ def test_ids_equal_the_tokenizer_file():
         assert own.encode(text, allowed_special="all") == exact.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_white_space():
+    folder = os.environ["TOKENIZER_DIR"]
+    exact = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    for text in (" " * 3_000_000 + "a", "a" + "\n" * 3_000_000, "<|endoftext|>" + "\t" * 60_000 + "b " * 9, "x " * 40_000 + " " * 49_999):
+        assert packing.token_ids(text, folder).tolist() == exact.encode(text, add_special_tokens=False).ids
+
+
 def test_hilbert_keys_are_a_path():
     points = np.array(list(itertools.product(range(8), repeat=3)))
     keys = packing.hilbert_keys(points, bits=3)
