@@ -35,6 +35,10 @@ from dailypanel.llm.common import binary, by_group, connected_components, read,
 
 #: DivideSkip's cost ratio of probing a long list to merging it; high, as merging is the cheaper per document here.
 PROBE_COST = 4.0
+#: Members of inverted lists that are always merged with a heap.
+HEAPED = 2000
+#: Inverted lists of this length and more count as equally long when a document's rarest ones are chosen.
+LONG_LIST = 100_000
 #: Documents of one inverted list that a task searches at once.
 BLOCK = 2000
 #: Documents of a family that one task searches whole; larger families are searched list by list, by many tasks.
@@ -117,13 +121,42 @@ def _sets(width: int):
     return run
 
 
+def _shared(most: int):
+    """Postings sorted by shingle, each with the length of its shingle's inverted list; lists of one node are left out.
+
+    Lists of ``most`` nodes or more count as that long, so no more of a list is held at once.
+    """
+    def sent(node: np.ndarray, times: np.ndarray, shingle: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(node), pa.array(times), pa.array(shingle)], names=["node", "times", "shingle"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingle = node = np.empty(0, np.int64)
+        long = None
+        for batch in batches:
+            shingle = np.concatenate([shingle, batch.column("shingle").to_numpy()])
+            node = np.concatenate([node, batch.column("node").to_numpy()])
+            more = np.searchsorted(shingle, long, "right") if long is not None else 0
+            starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]]) if len(shingle) else np.zeros(1, np.int64)
+            times = np.minimum(np.diff(np.r_[starts, len(shingle)]), most).repeat(np.diff(np.r_[starts, len(shingle)]))
+            times[:more] = most
+            done = len(shingle) if len(shingle) - starts[-1] >= most or more == len(shingle) else starts[-1]
+            if done == len(shingle) and done:
+                long = shingle[-1]
+            told = np.flatnonzero(times[:done] > 1)
+            yield sent(node[told], times[told], shingle[told])
+            shingle, node = shingle[done:], node[done:]
+        if len(node) > 1:
+            yield sent(node, np.full(len(node), len(node)), shingle)
+    return run
+
+
 def _merged(lists: list[np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray]:
     """The members of sorted ``lists`` and how often each occurs, by a heap merge.
 
-    When the lists together are longer than the number of sets, one counter
-    for each set gives the same answer in less time.
+    In a large family, lists together longer than the number of sets are
+    counted with one counter for each set, which gives the same answer in less time.
     """
-    if sum(map(len, lists)) < count:
+    if sum(map(len, lists)) < max(count, HEAPED):
         runs = [(y, sum(1 for _ in same)) for y, same in groupby(heapq.merge(*(x.tolist() for x in lists)))]
         members, times = np.array(runs, np.int64).reshape(-1, 2).T
         return members, times
@@ -261,10 +294,10 @@ def similar_documents(documents: DataFrame, percent: int = 80, width: int = 5) -
     sets = stored(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi").select("text")
                   .mapInArrow(_sets(width), "node long, shingles array<long>"), "sets")
 
-    postings = sets.select("node", F.explode("shingles").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    postings = (sets.select("node", F.explode("shingles").alias("shingle")).repartition("shingle").sortWithinPartitions("shingle")
+                .mapInArrow(_shared(LONG_LIST), "node long, times long, shingle long"))
     size = sets.select("node", F.size("shingles").alias("n"))
-    rare = (postings.join(shared, "shingle").groupBy("node")
+    rare = (postings.groupBy("node")
             .agg(F.sort_array(F.collect_set(F.struct("times", "shingle"))).alias("lists"))
             .join(size, "node")
             .withColumn("take", F.expr(f"cast(size(lists) - ceil(n * {percent} / 100) + 1 as int)")).where("take > 0")

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dailypanel.llm import ngram_join
@@ -89,6 +90,32 @@ def test_links_within_a_large_group_of_near_copies(shared):
     assert len(links) == len(sets) - len(classes(pairs))
 
 
+@pytest.mark.parametrize("most", [2, 3, 7, 100])
+@pytest.mark.parametrize("rows", [1, 4, 1000])
+def test_lengths_of_lists_cut_between_batches(most, rows):
+    shingle = np.sort(np.random.default_rng(rows).choice([1, 2, 3, 5, 8, 9, 10, 40], 60, p=[.5, .2, .1, .1, .04, .03, .02, .01]))
+    table = pa.table({"node": np.arange(60), "shingle": shingle})
+    got = [r for b in ngram_join._shared(most)(table.to_batches(rows)) for r in zip(*(c.to_pylist() for c in b.columns))]
+    times = {s: int((shingle == s).sum()) for s in shingle}
+    assert sorted(got) == [(i, min(times[s], most), s) for i, s in enumerate(shingle) if times[s] > 1]
+
+
+def test_heap_merges_the_lists_of_ordinary_families(spark, monkeypatch):
+    """Documents of a stored table that share their smallest shingle."""
+    import os
+    from collections import defaultdict
+    texts = [r.text for r in spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet").select("text").collect()]
+    sets = list({ngram_join.set_key(s): s for s in (ngram_join.shingle_set((t or "").encode(), 5) for t in texts) if len(s)}.values())
+    first = defaultdict(list)
+    for i, s in enumerate(sets):
+        first[int(s[0])].append(i)
+    merged = []
+    monkeypatch.setattr(ngram_join.heapq, "merge", lambda *lists, real=ngram_join.heapq.merge: merged.append(len(lists)) or real(*lists))
+    families = [f for f in first.values() if len(f) > 1]
+    links = [ngram_join.occurrence_links([sets[i] for i in f], list(range(len(f))), 80) for f in families]
+    assert merged and sum(map(len, links)) > 0
+
+
 def test_empty_table_and_repeated_rows(make_documents):
     assert ngram_join.similar_documents(make_documents([])).collect() == []
     rows = [(7, "a b c d e f"), (7, "a b c d e f"), (None, "x y"), (3, "A b C d e f")]
