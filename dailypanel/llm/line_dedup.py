@@ -1,10 +1,13 @@
-"""Line deduplication by runs of neighbouring lines.
+"""Line deduplication by aligning pairs of overlapping documents.
 
 A block of lines is deleted if an earlier document has the same lines in a row.
 Every such block is made up of short runs: for each of its lines, the
 shortest run from there on, or else the shortest run up to the block's end, that has enough
-characters. Such a run depends on its own lines only, so both documents have it, and
-comparing the runs' hashes finds every block, in any order and however often it is repeated.
+characters. Such a run depends on its own lines only, so both documents have it.
+
+1. Runs are compared by hash. A document is paired with the earliest document of each run that it shares.
+2. The shared lines of a pair are aligned by patience diff, and common blocks leave the later document.
+   What is left (blocks in another order) is aligned again, until no common block remains.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailypanel.llm.common import MULTIPLIER, binary, read, stored
+from dailypanel.llm.patience import aligned
 
 #: Undoes a multiplication by ``MULTIPLIER`` (modulo 2**64).
 INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 2**64))
@@ -57,16 +61,57 @@ def _runs(least_chars: int):
     return run
 
 
+def common_lines(runs: Iterable[tuple[int, int, int]]) -> set[int]:
+    """Lines of a document in blocks that an earlier one has too, by aligning the two.
+
+    A run (start, end, at) says that lines ``start`` to ``end`` (exclusive) equal the earlier document's lines from ``at`` on. Other lines
+    have no counterpart, so the runs are all that the alignment needs to know of both texts. A repeated run is aligned
+    once and leaves all its places.
+    """
+    places: dict[tuple[int, int], list[int]] = {}
+    for start, end, at in runs:
+        places.setdefault((at, end - start), []).append(start)
+    same: dict[int, int] = {}
+
+    def line(x: int) -> int:
+        """One name for all lines known to be equal; the earlier document's are negative."""
+        while same.setdefault(x, x) != x:
+            same[x] = x = same[same[x]]
+        return x
+
+    for (at, size), starts in places.items():
+        for start in starts:
+            for k in range(size):
+                same[line(start + k)] = line(-1 - at - k)
+    gone: set[int] = set()
+    left, alone = [(starts[0], at, size) for (at, size), starts in places.items()], False
+    while left:
+        done = set()
+        for group in ([run] for run in left) if alone else [left]:
+            own = sorted({start + k for start, _, size in group for k in range(size)})
+            other = sorted({at + k for _, at, size in group for k in range(size)})
+            match = {own[i]: other[j] for i, j in aligned([line(x) for x in own], [line(-1 - x) for x in other])}
+            done.update(run for run in group if all(match.get(run[0] + k) == match.get(run[0], -size) + k for k in range(run[2])))
+        for _, at, size in done:
+            gone.update(start + k for start in places[at, size] for k in range(size))
+        alone = 2 * len(done) < len(left)
+        left = [run for run in left if run not in done]
+    return gone
+
+
 def _marks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each document's runs by one flag for each line up to the last run's end."""
+    """Replace the runs that each document shares by one flag for each line up to the last one to be deleted."""
     for batch in batches:
         marks = []
         for runs in batch.column("runs"):
-            start, end = (runs.values.field(k).to_numpy() for k in ("start", "end"))
-            edges = np.zeros(end.max() + 1, np.int64)
-            np.add.at(edges, start, 1)
-            np.add.at(edges, end, -1)
-            marks.append(np.cumsum(edges)[:-1] > 0)
+            columns = {k: runs.values.field(k).to_numpy() for k in ("first", "other", "start", "end", "at")}
+            order = np.lexsort((columns["other"], columns["first"]))
+            first, other, start, end, at = (c[order] for c in columns.values())
+            cuts = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (other[1:] != other[:-1]), True]).tolist()
+            mark = np.zeros(end.max(), bool)
+            for a, b in zip(cuts, cuts[1:]):
+                mark[list(common_lines(zip(start[a:b].tolist(), end[a:b].tolist(), at[a:b].tolist())))] = True
+            marks.append(mark)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(marks, pa.list_(pa.bool_()))],
                                          names=["doc_id", "version", "repeated"])
 
@@ -81,9 +126,11 @@ def repeated_lines(documents: DataFrame, least_chars: int = 40) -> DataFrame:
     runs = stored(documents.where("doc_id is not null and text is not null")
                   .select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("version"), text.alias("text"))
                   .mapInArrow(_runs(least_chars), "doc_id long, version long, run long, start long, end long"), "runs")
-    first = stored(runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"), "first")
-    return (runs.join(first.select("run", "first"), "run").where("first < doc_id")
-            .groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    first = stored(runs.groupBy("run").agg(F.min(F.struct("doc_id", "version", "start")).alias("home"), F.max("doc_id").alias("last"))
+                   .where("home.doc_id < last"), "first")
+    homes = first.select("run", F.col("home.doc_id").alias("first"), F.col("home.version").alias("other"), F.col("home.start").alias("at"))
+    return (runs.join(homes, "run").where("first < doc_id")
+            .groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", "other", "start", "end", "at")).alias("runs"))
             .mapInArrow(_marks, "doc_id long, version long, repeated array<boolean>"))
 
 
@@ -94,16 +141,18 @@ def without_repeated_lines(documents: DataFrame, least_chars: int = 40) -> DataF
     ``least_chars`` stay. A text of which nothing is left becomes empty; a null
     text or doc_id stays as it is, and rows with equal doc_id are not compared.
     """
-    found = repeated_lines(documents, least_chars).toDF("_found", "_version", "_repeated")
-    text = F.col("text").cast("string")
+    documents = documents.drop("n_lines", "n_removed")
+    row = F.struct(*documents.columns)
+    found = repeated_lines(documents, least_chars)
+    text = F.col("row.text").cast("string")
     lines = F.split(text, "\n", -1)
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.coalesce(F.get("_repeated", i), F.lit(False))), "\n")
-    return (documents.drop("n_lines", "n_removed")
-            .join(found, (F.col("doc_id") == F.col("_found")) & (F.xxhash64(text) == F.col("_version")), "left")
-            .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)).cast("long"))
-            .withColumn("n_removed", F.coalesce(F.size(F.filter("_repeated", lambda gone: gone)), F.lit(0)).cast("long"))
-            .withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(kept))
-            .drop("_found", "_version", "_repeated"))
+    kept = F.array_join(F.filter(lines, lambda _, i: ~F.coalesce(F.get("repeated", i), F.lit(False))), "\n")
+    return (documents.select(row.alias("row"))
+            .join(found, (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64(text) == F.col("version")), "left")
+            .select(*[F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(kept).alias(c) if c == "text" else F.col("row")[c].alias(c)
+                      for c in documents.columns],
+                    F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
+                    F.coalesce(F.size(F.filter("repeated", lambda gone: gone)), F.lit(0)).cast("long").alias("n_removed")))
 
 
 def line_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:

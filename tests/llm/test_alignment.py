@@ -61,7 +61,7 @@ def test_repeated_blocks_leave_the_later_document(make_documents):
     got = {(r.doc_id, r.text): r.n_removed for r in line_dedup.without_repeated_lines(documents).collect()}
     assert got == {(1, whole): 0, (2, ""): 6, (3, "own start\nown end"): 2, (4, "short\nshort"): 0, (5, "short\nshort"): 0,
                    (6, line(9)): 1, (7, ""): 1, (None, whole): 0, (8, None): 0, (9, ""): 0} | {(9, ""): got[9, ""]}
-    clash = make_documents([(1, "a")]).selectExpr("*", "'x' as n_lines", "1 as lines", "2 as first", "3 as sizes")
+    clash = make_documents([(1, "a")]).selectExpr("*", "'x' as n_lines", "1 as lines", "2 as first", "3 as sizes", "4 as _found", "5 as version", "6 as repeated", "7 as row")
     assert line_dedup.without_repeated_lines(clash).count() == 1
     assert line_dedup.without_repeated_lines(make_documents([])).collect() == []
 
@@ -94,3 +94,37 @@ def test_shortest_runs_cover_every_common_block(earlier, later):
     got = {i for run, start, end in runs(later) if run in known for i in range(start, end)}
     blocks = [(i, j) for i in range(len(later)) for j in range(i + 1, len(later) + 1) if sum(map(len, later[i:j])) >= 4]
     assert got == {k for i, j in blocks if any(earlier[a:a + j - i] == later[i:j] for a in range(len(earlier))) for k in range(i, j)}
+
+
+@given(st.lists(st.sampled_from(["", "a", "b", "ää", "ccc"]), min_size=1, max_size=12), st.lists(st.sampled_from(["", "a", "b", "ää", "ccc"]), min_size=1, max_size=12))
+def test_alignment_finds_every_common_block(earlier, later):
+    def runs(lines):
+        return list(zip(*(c.tolist() for c in line_dedup.shortest_runs("\n".join(lines).encode(), 4))))
+
+    places = {}
+    for run, start, _ in sorted(runs(earlier), key=lambda r: r[1]):
+        places.setdefault(run, start)
+    shared = [(start, end, places[run]) for run, start, end in runs(later) if run in places]
+    assert line_dedup.common_lines(shared) == {i for start, end, _ in shared for i in range(start, end)}
+
+
+def test_whole_table_equals_a_plain_search(spark):
+    """Every line of every block of 40 characters that an earlier document has in a row goes, and no other line."""
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    texts = {r.doc_id: (r.text or "").split("\n") for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    seen, want = set(), {}
+    for doc_id in sorted(texts):
+        lines, gone, own = texts[doc_id], set(), set()
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                block = tuple(lines[i:j])
+                if sum(map(len, block)) >= 40:
+                    own.add(block)
+                    if block in seen:
+                        gone.update(range(i, j))
+                    elif sum(map(len, block[1:])) >= 40:
+                        break
+        want[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+        seen |= own
+    got = {r.doc_id: r.text or "" for r in line_dedup.line_deduplicated(spark, folder).collect()}
+    assert got == want and sum(want[i] != "\n".join(texts[i]) for i in texts) > 50
