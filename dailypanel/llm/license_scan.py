@@ -24,8 +24,25 @@ LICENSES = {
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    "BSD": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+        "list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."),
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "Apache-2.0 header": (
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
+        "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL header": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    "LGPL header": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    "MPL-2.0 header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
@@ -94,7 +111,7 @@ def find_licenses(documents: DataFrame, templates: Mapping[str, str] = LICENSES,
 
     Returns (doc_id, license, coverage, start, end), the positions in words, for the
     best place of each license in each row of ``documents``. Case and punctuation do not
-    count. A null or empty text has no license; repeated rows are reported as often as they occur.
+    count. A null or empty text has no license, and an empty table gives no rows; repeated rows are reported as often as they occur.
     """
     return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(_scan(templates, least), "doc_id long, license string, coverage double, start long, end long"))

@@ -26,32 +26,48 @@ BASE = ("assign", "access", "hex")
 MIXED = "^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"
 
 
-def _spans(text: Column, kind: str) -> Column:
-    """Matches of one kind, leftmost and non-overlapping: (start, order, kind, end, value).
+#: Matches placed together, so that a text with very many of them takes little more than linear time.
+TOGETHER = 300
+SPAN = "struct<start: long, order: int, kind: string, end: long, value: string>"
 
-    Positions count code points, from the lengths of the pieces between the matches.
-    """
-    pattern = KINDS[kind]
-    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    order = list(KINDS).index(kind)
-    value = (lambda match: F.regexp_extract(match, pattern, 1)) if kind == "assign" else (lambda match: match)
-    kind_of_span = "struct<start: long, order: int, kind: string, end: long, value: string>"
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{kind_of_span}>").alias("spans"))
-
-    def add(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["between"])
-        end = begin + F.length(pair["found"])
-        span = F.struct(begin.alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
-                        end.alias("end"), value(pair["found"]).alias("value")).cast(kind_of_span)
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
+def _matches(text: Column, kind: str) -> Column:
+    """Matches of one kind, leftmost and non-overlapping, each with the text between it and the one before."""
+    between, found = F.split(text, KINDS[kind], -1), F.regexp_extract_all(text, F.lit(KINDS[kind]), F.lit(0))
     pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("between"), found.alias("found"))
-    spans = F.aggregate(pairs, start, add, lambda done: done["spans"])
+    return F.when(text.rlike(KINDS[kind]), pairs).otherwise(F.slice(pairs, 1, 0))
+
+
+def _placed(sizes: Column) -> Column:
+    """Where each of the consecutive ``sizes`` begins, and where the last one ends."""
+    zero = F.array(F.lit(0).cast("long"))
+    return F.aggregate(sizes, zero, lambda ends, size: F.concat(ends, F.array(F.element_at(ends, -1) + size)))
+
+
+def _spans(matches: str, kind: str) -> Column:
+    """The column ``matches`` of one kind as (start, order, kind, end, value).
+
+    Positions count code points. They are added up within groups of ``TOGETHER`` matches, and over the groups.
+    """
+    order, pairs = list(KINDS).index(kind), F.col(matches)
+    value = (lambda match: F.regexp_extract(match, KINDS[kind], 1)) if kind == "assign" else (lambda match: match)
+    size = lambda pair: (F.length(pair["between"]) + F.length(pair["found"])).cast("long")
+    groups = F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(TOGETHER)), lambda at: F.slice(pairs, at, F.lit(TOGETHER)))
+    total = lambda group: F.aggregate(group, F.lit(0).cast("long"), lambda done, pair: done + size(pair))
+
+    def placed(group: Column, begin: Column) -> Column:
+        ends = F.slice(_placed(F.transform(group, size)), F.lit(2), F.size(group))
+        return F.zip_with(group, ends, lambda pair, end: F.struct(
+            (begin + end - F.length(pair["found"])).alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
+            (begin + end).alias("end"), value(pair["found"]).alias("value")).cast(SPAN))
+
+    begins = F.slice(_placed(F.transform(groups, total)), F.lit(1), F.size(groups))
+    spans = F.flatten(F.zip_with(groups, begins, placed))
     if kind == "assign":
         spans = F.filter(spans, lambda s: F.length(s["value"]) >= 6)
     if kind == "opaque":
         spans = F.filter(spans, lambda s: s["value"].rlike(MIXED))
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{kind_of_span}>"))
+    return F.when(F.size(pairs) > 0, spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _listed(spans: Column) -> Column:
@@ -73,8 +89,9 @@ def find_secrets(documents: DataFrame, owner: str = "source", repository: str =
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
-        F.concat(*[_spans(text, kind) for kind in BASE]).alias("base"), _spans(text, "opaque").alias("opaque"))
-    rows = stored(rows, "secrets")
+        *[_matches(text, kind).alias(kind) for kind in KINDS])
+    rows = stored(rows.select("doc_id", "text_hash", "owner", "repository", F.concat(*[_spans(kind, kind) for kind in BASE]).alias("base"),
+                              _spans("opaque", "opaque").alias("opaque")), "secrets")
     values = (rows.where("size(base) + size(opaque) > 0")
               .select("doc_id", "text_hash", "owner", "repository", F.explode(F.concat("base", "opaque")).alias("span"))
               .withColumn("value_hash", F.sha2("span.value", 256)))

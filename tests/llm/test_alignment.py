@@ -43,6 +43,35 @@ def test_licenses(make_documents):
     assert got[1, "MIT"].coverage == 1.0 and got[5, "MIT notice"].end - got[5, "MIT notice"].start == 5
 
 
+def test_headers_of_common_licenses(make_documents):
+    """Made-up files that start with the usual notices, in comments and with the program's name in them."""
+    code = "\n".join(f"value_{i} = compute(value_{i - 1}, {i})" for i in range(60))
+    comment = lambda text: "\n".join(" * " + " ".join(text.split()[i:i + 11]) for i in range(0, len(text.split()), 11))
+    names = ["BSD", "Apache-2.0 header", "GPL header", "LGPL header", "MPL-2.0 header", "ISC", "MIT"]
+    rows = [(i, f"/*\n * Copyright 2020 The Authors\n{comment(license_scan.LICENSES[n])}\n */\n{code}") for i, n in enumerate(names)]
+    gpl2 = license_scan.LICENSES["GPL header"].replace("This program", "Sample").replace("software:", "software;").replace("version 3", "version 2")
+    got = {(r.doc_id, r.license) for r in license_scan.find_licenses(make_documents(rows + [(90, comment(gpl2) + code), (91, code)])).collect()}
+    assert got == {*enumerate(names), (90, "GPL header")}
+    assert license_scan.find_licenses(make_documents([])).collect() == []
+
+
+@given(st.lists(st.sampled_from("abcdefgh"), max_size=60), st.permutations("abcdefgh"))
+def test_coverage_of_distinct_words_equals_a_plain_search(words, template):
+    """The share is never above the longest common order within any stretch of the allowed length, and 1 for a whole copy."""
+    def common(part):
+        row = [0] * 9
+        for w in part:
+            new = [0]
+            for j, t in enumerate(template):
+                new.append(row[j] + 1 if w == t else max(row[j + 1], new[j]))
+            row = new
+        return row[-1]
+
+    share, start, end = license_scan.coverage(words, template)
+    assert share * 8 <= max((common(words[i:i + 12]) for i in range(max(1, len(words)))), default=0) and end - start <= 12
+    assert license_scan.coverage([*words, *template], template)[0] >= 0.5 and license_scan.coverage(list(template), template) == (1.0, 0, 8)
+
+
 def test_licenses_of_whole_table(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
