@@ -4,6 +4,10 @@ An item that occurs in a text with at most k edits, cut into k + 1 pieces,
 leaves at least one piece untouched. All pieces are searched for at once; where
 one is found, the bit-parallel algorithm of Myers computes how many edits the
 best match of the whole item around that place needs.
+
+Short pieces are often found by chance. Of two halves of an item's pieces, one must match with fewer
+edits than it has pieces, or the whole has too many; the same holds for the halves of that half. So ever larger
+groups of pieces around a hit are checked, and most chance hits fail at the first one.
 """
 
 from __future__ import annotations
@@ -54,6 +58,38 @@ def fewest_edits(item: str, text: str) -> int:
     return best
 
 
+def groups_around(bounds: Sequence[int], piece: int) -> list[tuple[int, int, int]]:
+    """The halves, quarters and so on of the pieces that hold ``piece``: (start, end, edits allowed), smallest first, with the piece itself."""
+    low, high, found = 0, len(bounds) - 1, []
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (low, middle) if piece < middle else (middle, high)
+        found.append((bounds[low], bounds[high], high - low - 1))
+    return found[::-1]
+
+
+class _Surroundings:
+    """What must stand around a piece of an item for the hit to count."""
+
+    def __init__(self, item: str, bounds: Sequence[int], piece: int):
+        (start, end, _), *groups = groups_around(bounds, piece) or [(0, len(item), 0)]
+        self.groups = [(a, b, edits, item[a:b]) for a, b, edits in groups]
+        self.beside = None
+        if groups:
+            a, b, edits = groups[0]
+            a, b = (end, b) if a == start else (a, start)
+            self.beside = a - edits, b + edits, [part for _, part in pieces(item[a:b], edits)]
+
+    def near(self, text: str, at: int) -> bool:
+        """Whether the groups match in ``text``, where the item would begin at ``at``."""
+        if self.beside:
+            begin, end, parts = self.beside
+            window = text[max(0, at + begin):max(0, at + end)]
+            if not any(part in window for part in parts):
+                return False
+        return all(fewest_edits(group, text[max(0, at + a - edits):max(0, at + b + edits)]) <= edits for a, b, edits, group in self.groups)
+
+
 def whole_words(text: str, begin: int, end: int) -> bool:
     """Whether no word of ``text`` goes on across either end of the part."""
     return not (text[max(0, begin - 1):begin + 1].isalnum() and begin) and not (text[end - 1:end + 1].isalnum() and end < len(text))
@@ -64,10 +100,12 @@ class _Finder:
 
     def __init__(self, items: Sequence[tuple[int, str]], edit_share: float):
         self.items = [(item_id, text, int(len(text) * edit_share) if len(text) >= EXACT_BELOW else 0) for item_id, text in items]
-        places: dict[str, list[tuple[int, int]]] = {}
+        places: dict[str, list[tuple[int, int, _Surroundings]]] = {}
         for n, (_, text, edits) in enumerate(self.items):
-            for start, piece in pieces(text, edits):
-                places.setdefault(piece, []).append((n, start))
+            cut = pieces(text, edits)
+            bounds = [start for start, _ in cut] + [len(text)]
+            for i, (start, piece) in enumerate(cut):
+                places.setdefault(piece, []).append((n, start, _Surroundings(text, bounds, i)))
         self.automaton = ahocorasick.Automaton()
         for piece, where in places.items():
             self.automaton.add_word(piece, (len(piece), where))
@@ -77,7 +115,9 @@ class _Finder:
         """(item id, fewest edits) for every item found within its error budget."""
         windows: dict[int, list[list[int]]] = {}
         for last, (length, where) in self.automaton.iter(text):
-            for n, start in where:
+            for n, start, around in where:
+                if not around.near(text, last + 1 - length - start):
+                    continue
                 _, item, edits = self.items[n]
                 begin = max(0, last + 1 - length - start - edits)
                 end = last + 1 - length - start + len(item) + edits
