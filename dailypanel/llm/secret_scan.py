@@ -35,7 +35,7 @@ def _matches(text: Column, kind: str) -> Column:
     """Matches of one kind, leftmost and non-overlapping, each with the text between it and the one before."""
     between, found = F.split(text, KINDS[kind], -1), F.regexp_extract_all(text, F.lit(KINDS[kind]), F.lit(0))
     pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("between"), found.alias("found"))
-    return F.when(text.rlike(KINDS[kind]), pairs).otherwise(F.slice(pairs, 1, 0))
+    return F.when(text.rlike(KINDS[kind]), pairs).otherwise(F.array().cast("array<struct<between: string, found: string>>"))
 
 
 def _placed(sizes: Column) -> Column:
