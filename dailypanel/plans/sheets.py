@@ -41,15 +41,15 @@ def sheet_profile(headers: DataFrame, records: DataFrame) -> DataFrame:
             .fillna(0, subset=["rows", "filled", "different"]).select("sheet", "column_name", "rows", "filled", "different"))
 
 
-def stored_sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(sheet, header) of every stored sheet file, and (sheet, header, fields) of its records."""
-    files = read_table(spark, data_dir, "archive_files").where(F.col("path").startswith(SHEETS_PREFIX))
+def stored_sheets(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(sheet, header) of every sheet among the stored files, and (sheet, header, fields) of its records."""
+    files = files.where(F.col("path").startswith(SHEETS_PREFIX))
     return csv_headers(files).select(sheet_name(), "header"), csv_records(files).select(sheet_name(), "header", "fields")
 
 
 def sheet_bundle_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full each column of every stored sheet is, over all its issues."""
-    return sheet_profile(*stored_sheets(spark, data_dir))
+    return sheet_profile(*stored_sheets(read_table(spark, data_dir, "archive_files")))
 
 
 def run_sheet_bundle(spark: SparkSession, data_dir: str, out_root: str) -> dict[str, int]:
@@ -58,7 +58,7 @@ def run_sheet_bundle(spark: SparkSession, data_dir: str, out_root: str) -> dict[
     Only the names of sheets and columns come to the driver. Table names are
     written as in a URL. A column whose name differs from an earlier one's only in case gets a number, as Spark reads both as one.
     """
-    headers, records = stored_sheets(spark, data_dir)
+    headers, records = stored_sheets(read_table(spark, data_dir, "archive_files"))
     replace_table(records, f"{out_root}/sheet_records")
     parsed = spark.read.parquet(f"{out_root}/sheet_records")
     written = {"sheet_profile": replace_table(sheet_profile(headers, parsed), f"{out_root}/sheet_profile")}
