@@ -1,11 +1,14 @@
-"""Smoothed per-area trends of daily new cases."""
+"""Per-area trends: smoothed daily new cases, and the growth curve that describes an outbreak best."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from dailypanel.operators import panel
-from dailypanel.operators.smoothing import lowess_by_group
+from dailypanel.operators.growth import fit_curves
+from dailypanel.operators.smoothing import lowess_by_group, spread
 from dailypanel.plans.regional import regional_daily
 
 
@@ -14,3 +17,26 @@ def lowess_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = panel.days_since_first(regional_daily(spark, data_dir), "area", "report_date")
     points = fact.select("area", "report_date", "days_since_first", "new_cases")
     return lowess_by_group(points, "area", "days_since_first", "new_cases")
+
+
+def _fit_area(points: pd.DataFrame) -> pd.DataFrame:
+    fits = fit_curves(points["x"].to_numpy(float), points["y"].to_numpy(float))
+    return pd.DataFrame(fits, columns=["curve", "a", "b", "c", "rmse"]).assign(area=points["area"].iloc[0])
+
+
+def growth_fits(points: DataFrame) -> DataFrame:
+    """Linear, exponential and logistic growth fitted to each area's points (area, x, y), best curve first.
+
+    ``linear`` is 10 + a*x, ``exponential`` 10 + a^x and ``logistic`` a / (1 + e^(-b(x - c))). One row per
+    area and curve, ranked by the root mean squared error; ties go by name. Points without x or y are left out.
+    """
+    fits = spread(points.where("x is not null and y is not null"), "area").groupBy("area").applyInPandas(
+        _fit_area, "area string, curve string, a double, b double, c double, rmse double")
+    best_first = Window.partitionBy("area").orderBy("rmse", "curve")
+    return fits.withColumn("rank", F.row_number().over(best_first))
+
+
+def outbreak_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which growth curve describes each area's confirmed counts best, and at what rate."""
+    fact = panel.days_since_first(regional_daily(spark, data_dir), "area", "report_date")
+    return growth_fits(fact.select("area", F.col("days_since_first").alias("x"), F.col("confirmed").alias("y")))
