@@ -1,329 +1,161 @@
-"""Maximum-likelihood fits and CDFs of eleven continuous distribution families, with NumPy only.
-
-Families use the usual (shapes..., loc, scale) parametrisation of SciPy's
-``stats`` module, so parameters read the same way: weibull_min, norm,
-weibull_max, beta, invgauss, uniform, gamma, expon, lognorm, pearson3, triang.
-``norm``, ``expon`` and ``uniform`` have closed-form estimates; the others are
-fitted by Nelder-Mead on the negative log-likelihood, in an unconstrained
-parametrisation (logs of positive parameters), started from moment
-estimates. These are numeric fits of one small sample (one area's days), run
-inside Spark tasks; they are close to, not identical with, SciPy's.
+"""Maximum-likelihood fits and densities of eleven distribution families, as Spark expressions.
+
+Parameters are (shape1, shape2, loc, scale), as is usual for these families. With a free
+end of its support, the likelihood of most of them has no maximum; the support therefore ends
+a fixed margin beyond the observed extremes (their distance divided by the number of values). The
+other parameters then follow from means, or from one equation in one unknown, solved by bisection.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-import numpy as np
+from dailypanel.operators.smoothing import spread
 
 FAMILIES = ["weibull_min", "norm", "weibull_max", "beta", "invgauss", "uniform", "gamma", "expon", "lognorm",
             "pearson3", "triang"]
-CLOSED_FORM = ["norm", "expon", "uniform"]
-SHAPES = {"weibull_min": 1, "weibull_max": 1, "beta": 2, "invgauss": 1, "gamma": 1, "lognorm": 1,
-          "pearson3": 1, "triang": 1, "norm": 0, "expon": 0, "uniform": 0}
-_LOG_SQRT_2PI = 0.5 * math.log(2 * math.pi)
-_erf = np.vectorize(math.erf, otypes=[float])
-_lgamma = np.vectorize(math.lgamma, otypes=[float])
-
-
-def norm_cdf(z):
-    return 0.5 * (1.0 + _erf(np.asarray(z, dtype=float) / math.sqrt(2.0)))
-
-
-def _gamma_p(a: float, x: np.ndarray) -> np.ndarray:
-    """Regularised lower incomplete gamma P(a, x): series below a + 1, continued fraction above."""
-    x = np.asarray(x, dtype=float)
-    out = np.zeros_like(x)
-    gln = math.lgamma(a)
-    for i, xi in np.ndenumerate(x):
-        if xi <= 0:
-            out[i] = 0.0
-        elif xi < a + 1:
-            ap, s, d = a, 1.0 / a, 1.0 / a
-            for _ in range(1000):
-                ap += 1
-                d *= xi / ap
-                s += d
-                if abs(d) < abs(s) * 1e-15:
-                    break
-            out[i] = s * math.exp(-xi + a * math.log(xi) - gln)
-        else:
-            b, c, d = xi + 1 - a, 1.0 / 1e-300, 1.0 / (xi + 1 - a)
-            h = d
-            for n in range(1, 1000):
-                an = -n * (n - a)
-                b += 2
-                d = an * d + b
-                d = 1e-300 if abs(d) < 1e-300 else d
-                c = b + an / c
-                c = 1e-300 if abs(c) < 1e-300 else c
-                d = 1.0 / d
-                delta = d * c
-                h *= delta
-                if abs(delta - 1) < 1e-15:
-                    break
-            out[i] = 1.0 - math.exp(-xi + a * math.log(xi) - gln) * h
-    return out
-
-
-def _beta_cf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1, a - 1
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (1e-300 if abs(d) < 1e-300 else d)
-    h = d
-    for m in range(1, 1000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (1e-300 if abs(d) < 1e-300 else d)
-        c = 1.0 + aa / c
-        c = 1e-300 if abs(c) < 1e-300 else c
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (1e-300 if abs(d) < 1e-300 else d)
-        c = 1.0 + aa / c
-        c = 1e-300 if abs(c) < 1e-300 else c
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < 1e-15:
-            break
-    return h
-
-
-def _beta_i(a: float, b: float, x: np.ndarray) -> np.ndarray:
-    """Regularised incomplete beta I_x(a, b) by its continued fraction."""
-    x = np.asarray(x, dtype=float)
-    out = np.zeros_like(x)
-    lbeta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    for i, xi in np.ndenumerate(x):
-        if xi <= 0:
-            out[i] = 0.0
-        elif xi >= 1:
-            out[i] = 1.0
-        else:
-            front = math.exp(a * math.log(xi) + b * math.log1p(-xi) - lbeta)
-            if xi < (a + 1) / (a + b + 2):
-                out[i] = front * _beta_cf(a, b, xi) / a
-            else:
-                out[i] = 1.0 - front * _beta_cf(b, a, 1 - xi) / b
-    return out
-
-
-def logpdf(family: str, x: np.ndarray, params: np.ndarray) -> np.ndarray:
-    """Log density at x; -inf outside the support or for invalid parameters."""
-    x = np.asarray(x, dtype=float)
-    *shapes, loc, scale = params
-    if not scale > 0:
-        return np.full_like(x, -np.inf)
-    z = (x - loc) / scale
-    ninf = np.full_like(x, -np.inf)
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        if family == "norm":
-            out = -0.5 * z * z - _LOG_SQRT_2PI
-        elif family == "expon":
-            out = np.where(z >= 0, -z, ninf)
-        elif family == "uniform":
-            out = np.where((z >= 0) & (z <= 1), 0.0, ninf)
-        elif family == "weibull_min":
-            c = shapes[0]
-            out = np.where(z > 0, math.log(c) + (c - 1) * np.log(z) - z ** c, ninf) if c > 0 else ninf
-        elif family == "weibull_max":
-            c = shapes[0]
-            out = np.where(z < 0, math.log(c) + (c - 1) * np.log(-z) - (-z) ** c, ninf) if c > 0 else ninf
-        elif family == "gamma":
-            a = shapes[0]
-            out = np.where(z > 0, (a - 1) * np.log(z) - z - math.lgamma(a), ninf) if a > 0 else ninf
-        elif family == "lognorm":
-            s = shapes[0]
-            out = (np.where(z > 0, -np.log(s * z) - _LOG_SQRT_2PI - np.log(z) ** 2 / (2 * s * s), ninf)
-                   if s > 0 else ninf)
-        elif family == "beta":
-            a, b = shapes
-            lb = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b) if a > 0 and b > 0 else None
-            out = (np.where((z > 0) & (z < 1), (a - 1) * np.log(z) + (b - 1) * np.log1p(-z) - lb, ninf)
-                   if lb is not None else ninf)
-        elif family == "invgauss":
-            mu = shapes[0]
-            out = (np.where(z > 0, -0.5 * np.log(2 * math.pi * z ** 3) - (z - mu) ** 2 / (2 * mu * mu * z), ninf)
-                   if mu > 0 else ninf)
-        elif family == "pearson3":
-            skew = shapes[0]
-            if abs(skew) < 1e-5:
-                out = -0.5 * z * z - _LOG_SQRT_2PI
-            else:
-                alpha = 4.0 / (skew * skew)
-                beta = 2.0 / skew
-                t = beta * (z + 2.0 / skew)
-                out = np.where(t > 0, math.log(abs(beta)) + (alpha - 1) * np.log(t) - t - math.lgamma(alpha), ninf)
-        elif family == "triang":
-            c = shapes[0]
-            if not 0 <= c <= 1:
-                return ninf
-            up = np.where(z < c, np.log(2 * z / c) if c > 0 else -np.inf, np.log(2 * (1 - z) / (1 - c))
-                          if c < 1 else -np.inf)
-            out = np.where((z >= 0) & (z <= 1), up, ninf)
-        else:
-            raise ValueError(family)
-    return np.where(np.isnan(out), -np.inf, out) - math.log(scale)
-
-
-def cdf(family: str, x: np.ndarray, params) -> np.ndarray:
-    """Cumulative distribution function at x."""
-    x = np.asarray(x, dtype=float)
-    *shapes, loc, scale = params
-    z = (x - loc) / scale
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        if family == "norm":
-            return norm_cdf(z)
-        if family == "expon":
-            return np.where(z > 0, -np.expm1(-np.maximum(z, 0)), 0.0)
-        if family == "uniform":
-            return np.clip(z, 0.0, 1.0)
-        if family == "weibull_min":
-            return np.where(z > 0, -np.expm1(-np.maximum(z, 0) ** shapes[0]), 0.0)
-        if family == "weibull_max":
-            return np.where(z < 0, np.exp(-np.maximum(-z, 0) ** shapes[0]), 1.0)
-        if family == "gamma":
-            return _gamma_p(shapes[0], np.maximum(z, 0))
-        if family == "lognorm":
-            return np.where(z > 0, norm_cdf(np.log(np.maximum(z, 1e-300)) / shapes[0]), 0.0)
-        if family == "beta":
-            return _beta_i(shapes[0], shapes[1], np.clip(z, 0, 1))
-        if family == "invgauss":
-            mu = shapes[0]
-            zp = np.maximum(z, 1e-300)
-            r = np.sqrt(1.0 / zp)
-            second = np.exp(np.minimum(2.0 / mu, 700)) * norm_cdf(-r * (zp / mu + 1))
-            return np.where(z > 0, norm_cdf(r * (zp / mu - 1)) + second, 0.0)
-        if family == "pearson3":
-            skew = shapes[0]
-            if abs(skew) < 1e-5:
-                return norm_cdf(z)
-            alpha, beta = 4.0 / (skew * skew), 2.0 / skew
-            t = beta * (z + 2.0 / skew)
-            p = _gamma_p(alpha, np.maximum(t, 0))
-            return p if skew > 0 else 1.0 - p
-        if family == "triang":
-            c = shapes[0]
-            zc = np.clip(z, 0, 1)
-            low = np.where(c > 0, zc * zc / max(c, 1e-300), 0.0)
-            high = 1 - (1 - zc) ** 2 / max(1 - c, 1e-300)
-            return np.where(zc < c, low, high)
-    raise ValueError(family)
-
-
-def nelder_mead(f, x0: np.ndarray, max_iter: int = 400, tol: float = 1e-9):
-    """Minimise f from x0 by the Nelder-Mead simplex (reflection 1, expansion 2, contraction and shrink 1/2)."""
-    dim = len(x0)
-    simplex = [np.asarray(x0, dtype=float)]
-    for i in range(dim):
-        step = np.zeros(dim)
-        step[i] = 0.05 * abs(x0[i]) if x0[i] != 0 else 0.00025
-        simplex.append(simplex[0] + step)
-    values = [f(p) for p in simplex]
-    it = 0
-    for it in range(max_iter):
-        order = np.argsort(values)
-        simplex = [simplex[i] for i in order]
-        values = [values[i] for i in order]
-        if np.isfinite(values[0]) and abs(values[-1] - values[0]) <= tol * (abs(values[0]) + tol):
-            break
-        centroid = np.mean(simplex[:-1], axis=0)
-        worst = simplex[-1]
-        reflected = centroid + (centroid - worst)
-        fr = f(reflected)
-        if fr < values[0]:
-            expanded = centroid + 2 * (centroid - worst)
-            fe = f(expanded)
-            simplex[-1], values[-1] = (expanded, fe) if fe < fr else (reflected, fr)
-        elif fr < values[-2]:
-            simplex[-1], values[-1] = reflected, fr
-        else:
-            contracted = centroid + 0.5 * ((reflected if fr < values[-1] else worst) - centroid)
-            fc = f(contracted)
-            if fc < min(fr, values[-1]):
-                simplex[-1], values[-1] = contracted, fc
-            else:
-                best = simplex[0]
-                simplex = [best] + [best + 0.5 * (p - best) for p in simplex[1:]]
-                values = [values[0]] + [f(p) for p in simplex[1:]]
-    i = int(np.argmin(values))
-    return simplex[i], values[i], it + 1
-
-
-def _to_params(family: str, u: np.ndarray) -> np.ndarray:
-    if family == "beta":
-        return np.array([math.exp(u[0]), math.exp(u[1]), u[2], math.exp(u[3])])
-    if family == "pearson3":
-        return np.array([u[0], u[1], math.exp(u[2])])
-    if family == "triang":
-        return np.array([1.0 / (1.0 + math.exp(-u[0])), u[1], math.exp(u[2])])
-    return np.array([math.exp(u[0]), u[1], math.exp(u[2])])
-
-
-def _start(family: str, x: np.ndarray) -> np.ndarray:
-    lo, hi, mean, std = x.min(), x.max(), x.mean(), x.std()
-    span = hi - lo
-    pad = 0.05 * span + 0.5
-    std = std if std > 0 else 1.0
-    if family == "weibull_min":
-        return np.array([math.log(1.5), lo - pad, math.log(max(mean - lo + pad, 1e-3))])
-    if family == "weibull_max":
-        return np.array([math.log(1.5), hi + pad, math.log(max(hi + pad - mean, 1e-3))])
-    if family == "gamma":
-        m = mean - (lo - pad)
-        return np.array([math.log(max(m * m / (std * std), 1e-3)), lo - pad, math.log(max(std * std / m, 1e-3))])
-    if family == "lognorm":
-        zlog = np.log(x - (lo - pad))
-        return np.array([math.log(max(zlog.std(), 1e-3)), lo - pad, zlog.mean()])
-    if family == "invgauss":
-        m = mean - (lo - pad)
-        var = std * std
-        return np.array([math.log(max(var / (m * m), 1e-6)), lo - pad, math.log(max(m ** 3 / var, 1e-6))])
-    if family == "beta":
-        scale = span + 2 * pad
-        z = (x - (lo - pad)) / scale
-        zm, zv = z.mean(), max(z.var(), 1e-6)
-        common = max(zm * (1 - zm) / zv - 1, 1e-3)
-        return np.array([math.log(max(zm * common, 1e-3)), math.log(max((1 - zm) * common, 1e-3)), lo - pad,
-                         math.log(scale)])
-    if family == "pearson3":
-        skew = float(np.mean(((x - mean) / std) ** 3)) if len(x) > 2 else 0.0
-        return np.array([float(np.clip(skew, -10, 10)) or 0.1, mean, math.log(std)])
-    if family == "triang":
-        return np.array([0.0, lo - pad, math.log(span + 2 * pad)])
-    raise ValueError(family)
-
-
-def fit(family: str, x: np.ndarray) -> tuple[np.ndarray, float, int]:
-    """(params in (shapes..., loc, scale) order, log-likelihood, iterations); NaNs when it cannot be fitted."""
-    x = np.asarray(x, dtype=float)
-    n_params = SHAPES[family] + 2
-    if len(x) == 0 or (family not in CLOSED_FORM and len(x) < 2):
-        return np.full(n_params, np.nan), float("nan"), 0
-    if family == "norm":
-        params = np.array([x.mean(), x.std()])
-    elif family == "expon":
-        params = np.array([x.min(), x.mean() - x.min()])
-    elif family == "uniform":
-        params = np.array([x.min(), x.max() - x.min()])
-    else:
-        if x.max() == x.min():
-            return np.full(n_params, np.nan), float("nan"), 0
-
-        values, counts = np.unique(x, return_counts=True)
-
-        def objective(u):
-            ll = float(np.dot(logpdf(family, values, _to_params(family, u)), counts))
-            return -ll if np.isfinite(ll) else np.inf
-
-        u, value, iters = nelder_mead(objective, _start(family, x))
-        params = _to_params(family, u)
-        return params, (-value if np.isfinite(value) else float("nan")), iters
-    ll = logpdf(family, x, params).sum() if params[-1] > 0 else float("nan")
-    return params, float(ll) if np.isfinite(ll) else float("nan"), 0
-
-
-def log_gamma(a):
-    return _lgamma(a)
+HALF_LOG_2PI = 0.5 * math.log(2 * math.pi)
+
+
+def log_gamma(x: Column) -> Column:
+    """Stirling's series at x + 8, taken back to x by the recurrence."""
+    y, product = x + 8, x
+    for k in range(1, 8):
+        product = product * (x + k)
+    return ((y - 0.5) * F.log(y) - y + HALF_LOG_2PI + 1 / (12 * y) - 1 / (360 * F.pow(y, F.lit(3))) + 1 / (1260 * F.pow(y, F.lit(5)))
+            - F.log(product))
+
+
+def digamma(x: Column) -> Column:
+    """The derivative of ``log_gamma``, from its own series at x + 8."""
+    y = x + 8
+    series = F.log(y) - 1 / (2 * y) - 1 / (12 * y * y) + 1 / (120 * F.pow(y, F.lit(4))) - 1 / (252 * F.pow(y, F.lit(6)))
+    for k in range(8):
+        series = series - 1 / (x + k)
+    return series
+
+
+def root(rising: Callable[[Column], Column]) -> Column:
+    """The positive number, between e^-7 and e^7, at which a rising function crosses zero."""
+    steps = F.array(*[F.lit(7 * 0.5 ** k) for k in range(1, 42)])
+    return F.exp(F.aggregate(steps, F.lit(0.0), lambda at, step: at + F.when(rising(F.exp(at)) < 0, step).otherwise(-step)))
+
+
+def mean_of(values: Column, f: Callable[[Column], Column] = lambda x: x) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + f(x)) / F.size(values)
+
+
+def _gamma_shape(mean: Column, mean_log: Column) -> Column:
+    return root(lambda k: F.log(mean) - mean_log - F.log(k) + digamma(k))
+
+
+def _gamma_likelihood(shape: Column, mean: Column, mean_log: Column) -> Column:
+    """Mean log-likelihood of a gamma distribution with the observed mean."""
+    return (shape - 1) * mean_log - shape - shape * F.log(mean / shape) - log_gamma(shape)
+
+
+def _weibull_shape(logs: Column) -> Column:
+    """From the logarithms of the values, each divided by the largest value."""
+    return root(lambda k: F.aggregate(logs, F.lit(0.0), lambda total, v: total + v * F.exp(k * v))
+                / F.aggregate(logs, F.lit(0.0), lambda total, v: total + F.exp(k * v)) - 1 / k - mean_of(logs))
+
+
+def _beta_shapes(log_low: Column, log_high: Column) -> tuple[Column, Callable[[Column], Column]]:
+    """The first shape, and the second one as a function of the first."""
+    def second(a):
+        return root(lambda b: digamma(b) - digamma(a + b) - log_high)
+    return root(lambda a: F.aggregate(F.array(second(a)), F.lit(0.0), lambda _, b: digamma(a) - digamma(a + b) - log_low)), second
+
+
+def log_density(x: Column, shape1: str = "shape1", shape2: str = "shape2", loc: str = "loc", scale: str = "scale") -> Column:
+    """Log density at x of the row's ``family``; null outside its support."""
+    a, b, size = F.col(shape1), F.col(shape2), F.col(scale)
+    z = (x - F.col(loc)) / size
+    t = 4 / (a * a) + 2 * z / a
+    family = F.col("family")
+
+    def weibull(v):
+        return F.log(a) + (a - 1) * F.log(v) - F.pow(v, a)
+    return (F.when(family == "norm", -z * z / 2 - HALF_LOG_2PI)
+            .when(family == "expon", F.when(z >= 0, -z))
+            .when(family == "uniform", F.when((z >= 0) & (z <= 1), F.lit(0.0)))
+            .when(family == "weibull_min", F.when(z > 0, weibull(z)))
+            .when(family == "weibull_max", F.when(z < 0, weibull(-z)))
+            .when(family == "gamma", F.when(z > 0, (a - 1) * F.log(z) - z - log_gamma(a)))
+            .when(family == "lognorm", F.when(z > 0, -F.log(a * z) - HALF_LOG_2PI - F.pow(F.log(z) / a, F.lit(2)) / 2))
+            .when(family == "beta", F.when((z > 0) & (z < 1), (a - 1) * F.log(z) + (b - 1) * F.log(1 - z)
+                                           + log_gamma(a + b) - log_gamma(a) - log_gamma(b)))
+            .when(family == "invgauss", F.when(z > 0, -HALF_LOG_2PI - 1.5 * F.log(z) - F.pow((z - a) / a, F.lit(2)) / (2 * z)))
+            .when(family == "pearson3", F.when(t > 0, F.log(2 / F.abs(a)) + (4 / (a * a) - 1) * F.log(t) - t - log_gamma(4 / (a * a))))
+            .when(family == "triang", F.when((z > 0) & (z < a), F.log(2 * z / a)).when((z >= a) & (z < 1), F.log(2 * (1 - z) / (1 - a))))
+            - F.log(size))
+
+
+def mass_between(low: Column, high: Column, points: int = 200) -> Column:
+    """Probability of the row's distribution between two values, by the midpoint rule with points denser at both ends."""
+    places = [(k + 0.5) / points for k in range(points)]
+    nodes = F.array(*[F.struct(F.lit(p * p * (3 - 2 * p)).alias("at"), F.lit(6 * p * (1 - p) / points).alias("weight")) for p in places])
+    return F.when(high > low, (high - low) * F.aggregate(
+        nodes, F.lit(0.0), lambda total, n: total + n["weight"] * F.coalesce(F.exp(log_density(low + (high - low) * n["at"])), F.lit(0.0)))
+    ).otherwise(0.0)
+
+
+def fit_families(values: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key, the eleven families fitted to its values: family, n, shape1, shape2, loc, scale, log_likelihood.
+
+    One key's values are held together, so they must be few (an area's days). Nulls don't count; where
+    all values are equal, the parameters are null.
+    """
+    x = F.col(value).cast("double")
+    groups = (spread(values.select(key, value), key).groupBy(key).agg(F.collect_list(x).alias("v"), F.count(x).alias("n"), F.avg(x).alias("mean"),
+                                                                          F.stddev_pop(x).alias("sd"), F.min(x).alias("lo"), F.max(x).alias("hi"))
+              .withColumn("margin", F.when(F.col("hi") > F.col("lo"), (F.col("hi") - F.col("lo")) / F.col("n")))
+              .withColumns({"low": F.col("lo") - F.col("margin"), "high": F.col("hi") + F.col("margin")})
+              .withColumns({"up": F.transform("v", lambda v: v - F.col("low")), "down": F.transform("v", lambda v: F.col("high") - v)})
+              .withColumns({"log_up": mean_of(F.col("up"), F.log), "log_down": mean_of(F.col("down"), F.log),
+                            "mean_up": F.col("mean") - F.col("low"), "mean_down": F.col("high") - F.col("mean"),
+                            "width": F.col("high") - F.col("low"), "top": F.col("hi") - F.col("low")}))
+    c = {name: F.col(name) for name in groups.columns}
+    first, second = _beta_shapes(c["log_up"] - F.log("width"), c["log_down"] - F.log("width"))
+    shapes = groups.where("margin is not null").withColumns({
+        "gamma_up": _gamma_shape(c["mean_up"], c["log_up"]), "gamma_down": _gamma_shape(c["mean_down"], c["log_down"]),
+        "weibull_up": _weibull_shape(F.transform("up", lambda v: F.log(v / F.col("top")))),
+        "weibull_down": _weibull_shape(F.transform("down", lambda v: F.log(v / F.col("top")))),
+        "beta_a": first, "spread_log": F.sqrt(mean_of(F.col("up"), lambda v: F.pow(F.log(v) - F.col("log_up"), F.lit(2)))),
+        "lambda": 1 / (mean_of(F.col("up"), lambda v: 1 / v) - 1 / c["mean_up"]),
+        "mode": F.array_max(F.transform(F.array_distinct("up"), lambda m: F.struct(
+            mean_of(F.col("up"), lambda v: F.when(v < m, F.log(v / m)).otherwise(F.log((F.col("width") - v) / (F.col("width") - m)))),
+            m.alias("at"))))["at"],
+    }).withColumn("beta_b", second(F.col("beta_a")))
+    rising = (_gamma_likelihood(F.col("gamma_up"), c["mean_up"], c["log_up"])
+              >= _gamma_likelihood(F.col("gamma_down"), c["mean_down"], c["log_down"]))
+    tail = F.when(rising, F.col("gamma_up")).otherwise(F.col("gamma_down"))
+
+    def weibull_scale(side, shape):
+        return F.col("top") * F.pow(mean_of(F.col(side), lambda v: F.pow(v / F.col("top"), F.col(shape))), 1 / F.col(shape))
+
+    none = F.lit(None).cast("double")
+    found = {
+        "norm": (none, none, c["mean"], c["sd"]),
+        "expon": (none, none, c["lo"], c["mean"] - c["lo"]),
+        "uniform": (none, none, c["lo"], c["hi"] - c["lo"]),
+        "lognorm": (F.col("spread_log"), none, c["low"], F.exp("log_up")),
+        "invgauss": (c["mean_up"] / F.col("lambda"), none, c["low"], F.col("lambda")),
+        "gamma": (F.col("gamma_up"), none, c["low"], c["mean_up"] / F.col("gamma_up")),
+        "pearson3": (F.when(rising, 2 / F.sqrt(tail)).otherwise(-2 / F.sqrt(tail)), none, c["mean"],
+                     F.when(rising, c["mean_up"]).otherwise(c["mean_down"]) / F.sqrt(tail)),
+        "weibull_min": (F.col("weibull_up"), none, c["low"], weibull_scale("up", "weibull_up")),
+        "weibull_max": (F.col("weibull_down"), none, c["high"], weibull_scale("down", "weibull_down")),
+        "beta": (F.col("beta_a"), F.col("beta_b"), c["low"], c["width"]),
+        "triang": (F.col("mode") / c["width"], none, c["low"], c["width"]),
+    }
+    names = ("shape1", "shape2", "loc", "scale")
+    fits = shapes.select(key, "n", "v", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("family"), *[p.alias(name) for p, name in zip(found[f], names)]) for f in FAMILIES])))
+    fits = fits.select(key, "family", "n", *names, F.aggregate("v", F.lit(0.0), lambda total, v: total + log_density(v)).alias("log_likelihood"))
+    flat = groups.where("margin is null").select(key, F.explode(F.array(*map(F.lit, FAMILIES))).alias("family"), "n")
+    return fits.unionByName(flat, allowMissingColumns=True)

@@ -1,172 +1,59 @@
-"""Distribution fits of each area's daily new cases, their ranking, and the fitted Pearson III density.
-
-* ``norm``, ``expon`` and ``uniform`` are fitted by Spark aggregates (closed form).
-* The eight iterative families are fitted with ``applyInPandas`` grouped by
-  (area, family): each area's values are repeated once per family, so the
-  fits of one area also run in parallel. A group is one area's days, bounded
-  by the calendar.
-* Ranking compares cumulative observed and expected counts in the area's
-  decile bins; the CDFs run in an Arrow-batched pandas UDF over one row per
-  (area, family).
-* The Pearson III density is plain column arithmetic after joining each
-  area's parameters; only log-gamma of the shape is computed in Python, once
-  per area.
-"""
+"""Distribution fits of each area's daily new cases, their ranking, and the fitted Pearson III density."""
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from dailypanel.operators import distributions as dist
+from dailypanel.operators.distributions import fit_families, log_density, mass_between
 from dailypanel.operators.enrich import enrich
 from dailypanel.operators.smoothing import spread
 from dailypanel.plans.regional import regional_daily
 from dailypanel.plans.summaries import decile_bins
 
-FIT_SCHEMA = T.StructType([
-    T.StructField("area", T.StringType()),
-    T.StructField("family", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("shape1", T.DoubleType()),
-    T.StructField("shape2", T.DoubleType()),
-    T.StructField("loc", T.DoubleType()),
-    T.StructField("scale", T.DoubleType()),
-    T.StructField("log_likelihood", T.DoubleType()),
-    T.StructField("iterations", T.IntegerType()),
-])
-ITERATIVE = [f for f in dist.FAMILIES if f not in dist.CLOSED_FORM]
-
-
-def _closed_form_fits(values: DataFrame, key: str, value: str) -> DataFrame:
-    x = F.col(value).cast("double")
-    stats = values.groupBy(key).agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_pop(x).alias("sd"),
-                                    F.min(x).alias("lo"), F.max(x).alias("hi"))
-    n = F.col("n").cast("double")
-    half_log_2pi = 0.5 * math.log(2 * math.pi)
-
-    def row(family, loc, scale, ll):
-        return F.struct(F.lit(family).alias("family"), loc.alias("loc"), scale.alias("scale"),
-                        F.when(scale > 0, ll).alias("log_likelihood"))
-
-    fits = F.array(
-        row("norm", F.col("mean"), F.col("sd"), -n * (F.log(F.col("sd")) + F.lit(half_log_2pi)) - n / 2),
-        row("expon", F.col("lo"), F.col("mean") - F.col("lo"), -n * F.log(F.col("mean") - F.col("lo")) - n),
-        row("uniform", F.col("lo"), F.col("hi") - F.col("lo"), -n * F.log(F.col("hi") - F.col("lo"))),
-    )
-    out = stats.select(key, "n", F.inline(fits))
-    return out.select(F.col(key).alias("area"), "family", "n", F.lit(None).cast("double").alias("shape1"),
-                      F.lit(None).cast("double").alias("shape2"), "loc", "scale", "log_likelihood",
-                      F.lit(0).alias("iterations"))
-
-
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    family = pdf["family"].iloc[0]
-    x = pdf["value"].dropna().to_numpy(dtype=float)
-    params, ll, iters = dist.fit(family, x)
-    shapes = list(params[:-2]) + [None, None]
-    return pd.DataFrame([{
-        "area": pdf["area"].iloc[0], "family": family, "n": len(x),
-        "shape1": None if shapes[0] is None else float(shapes[0]),
-        "shape2": None if shapes[1] is None else float(shapes[1]),
-        "loc": float(params[-2]), "scale": float(params[-1]),
-        "log_likelihood": None if not np.isfinite(ll) else float(ll), "iterations": int(iters),
-    }])
-
-
-def fit_all(values: DataFrame, key: str, value: str) -> DataFrame:
-    """Maximum-likelihood fits of the eleven families per key."""
-    per_family = values.select(F.col(key).alias("area"), F.col(value).cast("double").alias("value"),
-                               F.explode(F.array(*[F.lit(f) for f in ITERATIVE])).alias("family"))
-    iterative = spread(per_family, "area", "family").groupBy("area", "family").applyInPandas(
-        _fit_group, schema=FIT_SCHEMA)
-    return _closed_form_fits(values, key, value).unionByName(iterative)
-
-
-def _area_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regional_daily(spark, data_dir).select("area", "new_cases")
-
 
 def fit_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area, maximum-likelihood fits of eleven families to daily new cases."""
-    return fit_all(_area_values(spark, data_dir), "area", "new_cases")
-
-
-@F.pandas_udf(T.DoubleType())
-def _bin_score(family: pd.Series, shape1: pd.Series, shape2: pd.Series, loc: pd.Series, scale: pd.Series,
-               n: pd.Series, edges: pd.Series, observed: pd.Series) -> pd.Series:
-    out = []
-    for fam, s1, s2, lo, sc, size, e, obs in zip(family, shape1, shape2, loc, scale, n, edges, observed):
-        shapes = [s for s in (s1, s2) if s is not None and not (isinstance(s, float) and math.isnan(s))]
-        if sc is None or not np.isfinite(sc) or sc <= 0 or len(shapes) != dist.SHAPES[fam]:
-            out.append(None)
-            continue
-        c = dist.cdf(fam, np.asarray(e, dtype=float), [*shapes, lo, sc])
-        cum_expected = size * (c[1:] - c[0])
-        cum_observed = np.cumsum(np.asarray(obs, dtype=float))
-        keep = cum_observed > 0
-        score = float(np.sum((cum_expected[keep] - cum_observed[keep]) ** 2 / cum_observed[keep]))
-        out.append(score if np.isfinite(score) else None)
-    return pd.Series(out, dtype="float64")
+    return fit_families(regional_daily(spark, data_dir), "area", "new_cases")
 
 
 def score_fits(fits: DataFrame, values: DataFrame, key: str, value: str) -> DataFrame:
-    """Score each fit by the cumulative observed-versus-expected statistic over the key's decile bins."""
-    bins = decile_bins(values, key, value)
-    per_key = bins.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("bin", "lower", "upper", "count")))
-                                    .alias("__b"))
-    per_key = per_key.select(
-        F.col(key).alias("area"),
-        F.concat(F.array(F.col("__b")[0]["lower"]), F.transform("__b", lambda b: b["upper"])).alias("edges"),
-        F.transform("__b", lambda b: b["count"]).alias("observed"))
-    scored = enrich(fits, per_key, "area")
-    score = _bin_score("family", "shape1", "shape2", "loc", "scale", "n", "edges", "observed")
-    scored = scored.withColumn("score", score)
-    w = Window.partitionBy("area").orderBy(F.col("score").asc_nulls_last(), F.col("family").asc())
-    return scored.select("area", "family", "score", F.row_number().over(w).cast("int").alias("rank"))
+    """Rank each key's fits by how far the expected counts run from the observed ones over its decile bins.
+
+    The score sums (expected - observed)^2 / observed over the bins, both counts cumulative. Fits without
+    parameters have no score and come last; ties go by family.
+    """
+    bins = decile_bins(values, key, value).groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("bin", "lower", "upper", "count"))).alias("bins"))
+    start = F.struct(F.lit(0.0).alias("expected"), F.lit(0.0).alias("observed"), F.lit(0.0).alias("score"))
+
+    def add(total, b):
+        expected = total["expected"] + b["mass"] * F.col("n")
+        observed = total["observed"] + b["count"]
+        off = F.when(observed > 0, F.pow(expected - observed, F.lit(2)) / observed).otherwise(0.0)
+        return F.struct(expected.alias("expected"), observed.alias("observed"), (total["score"] + off).alias("score"))
+
+    masses = F.transform("bins", lambda b: F.struct(mass_between(b["lower"], b["upper"]).alias("mass"), b["count"].alias("count")))
+    scored = (spread(enrich(fits, bins, key), key, "family").withColumn("masses", masses)
+              .withColumn("score", F.when(F.col("scale") > 0, F.aggregate("masses", start, add, lambda total: total["score"]))))
+    best_first = Window.partitionBy(key).orderBy(F.col("score").asc_nulls_last(), "family")
+    return scored.select(key, "family", "score", F.row_number().over(best_first).alias("rank"))
 
 
 def rank_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area, the eleven fitted families ranked by the bin statistic, best first."""
-    values = _area_values(spark, data_dir)
-    return score_fits(fit_all(values, "area", "new_cases"), values, "area", "new_cases")
-
-
-@F.pandas_udf(T.DoubleType())
-def _log_gamma(a: pd.Series) -> pd.Series:
-    return pd.Series([math.lgamma(v) if v is not None and np.isfinite(v) and v > 0 else None for v in a],
-                     dtype="float64")
-
-
-def pearson3_pdf(points: DataFrame, params: DataFrame, key: str, value: str) -> DataFrame:
-    """Pearson III density at each point, from its key's (skew, loc, scale)."""
-    p = params.select(F.col("area").alias(key), F.col("shape1").alias("__skew"), F.col("loc").alias("__loc"),
-                      F.col("scale").alias("__scale"))
-    p = p.withColumn("__alpha", F.lit(4.0) / (F.col("__skew") * F.col("__skew")))
-    p = p.withColumn("__lga", _log_gamma("__alpha"))
-    out = enrich(points, p, key)
-    z = (F.col(value).cast("double") - F.col("__loc")) / F.col("__scale")
-    beta = F.lit(2.0) / F.col("__skew")
-    t = beta * (z + F.lit(2.0) / F.col("__skew"))
-    gamma_form = F.exp(F.log(F.abs(beta)) + (F.col("__alpha") - 1) * F.log(t) - t - F.col("__lga"))
-    normal = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    density = (F.when(F.col("__scale").isNull() | (F.col("__scale") <= 0), F.lit(None).cast("double"))
-               .when(F.abs(F.col("__skew")) < 1e-5, normal)
-               .when(t > 0, gamma_form).otherwise(F.lit(0.0))) / F.col("__scale")
-    return out.withColumn("density", density).drop("__skew", "__loc", "__scale", "__alpha", "__lga")
+    values = regional_daily(spark, data_dir).select("area", "new_cases")
+    return score_fits(fit_families(values, "area", "new_cases"), values, "area", "new_cases")
+
+
+def densities(points: DataFrame, fits: DataFrame, key: str, value: str) -> DataFrame:
+    """Each point with the density of its key's fitted distribution there; null where nothing could be fitted."""
+    fits = fits.select(key, "family", "shape1", "shape2", "loc", "scale")
+    density = F.when(F.col("scale") > 0, F.coalesce(F.exp(log_density(F.col(value).cast("double"))), F.lit(0.0)))
+    return enrich(points, fits, key).select(*points.columns, density.alias("density"))
 
 
 def pearson3_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted Pearson III density of each area's daily new cases, evaluated at every observed value."""
-    fact = regional_daily(spark, data_dir)
-    values = fact.select("area", "new_cases")
-    per_family = values.select("area", F.col("new_cases").cast("double").alias("value"),
-                               F.lit("pearson3").alias("family"))
-    params = spread(per_family, "area", "family").groupBy("area", "family").applyInPandas(
-        _fit_group, schema=FIT_SCHEMA)
-    return pearson3_pdf(fact.select("area", "report_date", "new_cases"), params, "area", "new_cases")
+    points = regional_daily(spark, data_dir).select("area", "report_date", "new_cases")
+    return densities(points, fit_families(points, "area", "new_cases").where("family = 'pearson3'"), "area", "new_cases")

@@ -1,4 +1,4 @@
-"""Distribution fits recover known parameters; scores and densities agree with direct NumPy evaluation."""
+"""Distribution fits: known parameters come back, no nearby parameters are likelier, densities are whole."""
 
 from __future__ import annotations
 
@@ -17,54 +17,68 @@ def _values(spark, groups):
     return spark.createDataFrame(rows, "area string, new_cases double")
 
 
-def test_fits_recover_parameters(spark):
+def _samples():
     rng = np.random.default_rng(3)
-    groups = {"g": 1 + rng.gamma(3.0, 2.0, 500), "n": rng.normal(10, 3, 400), "one": [5.0], "flat": [2.0] * 20}
-    out = {(r.area, r.family): r for r in fits.fit_all(_values(spark, groups), "area", "new_cases").collect()}
-    assert len(out) == 4 * 11
-    g = out[("g", "gamma")]
-    assert abs(g.shape1 - 3.0) < 0.6 and abs(g.loc - 1.0) < 0.4 and abs(g.scale - 2.0) < 0.4
-    n = out[("n", "norm")]
-    assert abs(n.loc - np.mean(groups["n"])) < 1e-9 and abs(n.scale - np.std(groups["n"])) < 1e-9
-    assert out[("n", "pearson3")].log_likelihood >= n.log_likelihood - 2
-    assert out[("flat", "gamma")].log_likelihood is None
-    assert out[("one", "norm")].n == 1
+    return {"gamma": 1 + rng.gamma(3.0, 2.0, 300), "norm": rng.normal(10, 3, 300), "left": 50 - rng.gamma(2.0, 4.0, 300),
+            "counts": np.floor(rng.exponential(20, 150)), "one": [5.0], "flat": [2.0] * 20}
+
+
+def test_special_functions(spark):
+    xs = [1e-3, 0.3, 1.0, 2.5, 40.0, 900.0]
+    rows = spark.createDataFrame([(x,) for x in xs], "x double").select("x", dist.log_gamma(F.col("x")), dist.digamma(F.col("x"))).collect()
+    for x, lg, dg in rows:
+        h = 1e-4 * x
+        assert math.isclose(lg, math.lgamma(x), rel_tol=1e-8, abs_tol=1e-8)
+        assert math.isclose(dg, (math.lgamma(x + h) - math.lgamma(x - h)) / (2 * h), rel_tol=1e-5, abs_tol=1e-5)
+
+
+def test_fits_are_the_likeliest(spark):
+    samples = _samples()
+    found = dist.fit_families(_values(spark, samples), "area", "new_cases").cache()
+    out = {(r.area, r.family): r for r in found.collect()}
+    assert len(out) == 6 * 11
+    assert abs(out["gamma", "gamma"].shape1 - 3.0) < 0.6 and abs(out["gamma", "gamma"].scale - 2.0) < 0.5
+    assert abs(out["norm", "norm"].loc - np.mean(samples["norm"])) < 1e-9
+    assert out["left", "pearson3"].shape1 < 0 < out["gamma", "pearson3"].shape1
+    assert out["flat", "gamma"].log_likelihood is None and out["one", "norm"].n == 1
+    # the free parameters of each family, moved a little up and down, with the support left where it is
+    moved = found.where("scale is not null").join(
+        _values(spark, samples).groupBy("area").agg(F.collect_list("new_cases").alias("v")), "area")
+    for column in ("shape1", "shape2", "scale"):
+        for factor in (0.97, 1.03):
+            fixed = ["uniform", "pearson3"] + (["beta", "triang"] if column == "scale" else [])
+            rows = (moved.where(~F.col("family").isin(fixed)).withColumn(column, F.col(column) * factor)
+                    .select("area", "family", "log_likelihood",
+                            F.aggregate("v", F.lit(0.0), lambda t, v: t + dist.log_density(v)).alias("other")).collect())
+            assert rows and all(r.other is None or r.other <= r.log_likelihood + 1e-6 for r in rows), (column, factor)
+
+
+def test_densities_sum_to_one(spark):
+    found = dist.fit_families(_values(spark, _samples()), "area", "new_cases").where("scale is not null")
+    low, high = F.col("loc") - 60 * F.col("scale"), F.col("loc") + 60 * F.col("scale")
+    for r in found.where("area in ('gamma', 'norm', 'left')").select(
+            "area", "family", (dist.mass_between(low, F.col("loc"), 2000) + dist.mass_between(F.col("loc"), high, 2000)).alias("mass")).collect():
+        assert abs(r.mass - 1) < 0.01, r
 
 
 def test_rank_fits_orders_by_score(spark):
     rng = np.random.default_rng(4)
-    values = _values(spark, {"a": rng.normal(0, 1, 300), "b": rng.exponential(2.0, 300)})
-    ranked = fits.score_fits(fits.fit_all(values, "area", "new_cases"), values, "area", "new_cases")
-    rows = rows_of(ranked.orderBy("area", "rank"))
+    values = _values(spark, {"a": rng.normal(0, 1, 300), "b": rng.exponential(2.0, 300), "flat": [1.0, 1.0]})
+    rows = rows_of(fits.score_fits(dist.fit_families(values, "area", "new_cases"), values, "area", "new_cases").orderBy("area", "rank"))
     for area in ("a", "b"):
         mine = [r for r in rows if r[0] == area]
         assert [r[3] for r in mine] == list(range(1, 12))
-        scores = [r[2] for r in mine if r[2] is not None]
-        assert scores == sorted(scores) and all(s >= 0 for s in scores)
-    best_b = [r[1] for r in rows if r[0] == "b"][:4]
-    assert "expon" in best_b or "gamma" in best_b or "weibull_min" in best_b
-
-
-def test_pearson3_density_matches_numpy(spark):
-    rng = np.random.default_rng(5)
-    xs = 2 + rng.gamma(4.0, 1.5, 300)
-    values = _values(spark, {"p": xs})
-    params = fits.fit_all(values, "area", "new_cases").filter(F.col("family") == "pearson3")
-    p = params.first()
-    dens = rows_of(fits.pearson3_pdf(values, params, "area", "new_cases"))
-    for _, x, d in dens[:50]:
-        want = math.exp(dist.logpdf("pearson3", np.array([x]), [p.shape1, p.loc, p.scale])[0])
-        assert math.isclose(d, want, rel_tol=1e-9, abs_tol=1e-12)
-    grid = np.linspace(-20, 60, 40001)
-    area = np.trapezoid(np.exp(dist.logpdf("pearson3", grid, [p.shape1, p.loc, p.scale])), grid)
-    assert abs(area - 1) < 1e-3
+        scores = [r[2] for r in mine]
+        assert scores == sorted(scores) and scores[0] >= 0
+    assert {"norm", "beta"} & {r[1] for r in rows if r[0] == "a" and r[3] <= 4}
+    assert {"expon", "gamma", "weibull_min"} & {r[1] for r in rows if r[0] == "b" and r[3] <= 4}
+    assert all(r[2] is None for r in rows if r[0] == "flat")
 
 
 def test_queries_cover_every_area(spark, data_dir):
     from dailypanel.plans.regional import regional_daily
-    areas = regional_daily(spark, data_dir).select("area").distinct().count()
+    fact = regional_daily(spark, data_dir).select("area", "report_date").collect()
     ranked = rows_of(fits.rank_fits(spark, data_dir))
-    assert len(ranked) == 11 * areas
-    assert len({r[0] for r in ranked}) == areas
-    dens = fits.pearson3_density(spark, data_dir)
-    assert dens.count() == regional_daily(spark, data_dir).count()
+    assert len(ranked) == 11 * len({r.area for r in fact})
+    density = fits.pearson3_density(spark, data_dir).collect()
+    assert len(density) == len(fact) and all(r.density is None or r.density >= 0 for r in density)
