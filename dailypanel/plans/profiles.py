@@ -222,3 +222,18 @@ g AS (SELECT area, report_date, new_cases, confirmed, lag(confirmed) OVER (PARTI
 SELECT area, phase, count(*) AS days, min(report_date) AS first_date, max(report_date) AS last_date, sum(new_cases)::BIGINT AS new_cases,
        avg(CASE WHEN previous > 0 THEN confirmed / previous END) AS mean_growth
 FROM g JOIN p USING (area, report_date) GROUP BY area, phase"""
+
+
+# The feature table without its phase indicators, whose columns are named by the calendar.
+FEATURES_SQL = f"""
+WITH fact AS MATERIALIZED ({REGIONAL_DAILY_SQL}), phases AS ({PHASE_LABELS_SQL}), filled AS ({FILL_FROM_DONOR_SQL}),
+profile AS (SELECT p.* REPLACE (d.primary_centers AS primary_centers, d.public_facilities AS public_facilities, d.public_beds AS public_beds)
+            FROM ({ENTITY_PROFILE_SQL}) p JOIN filled d ON d.row_index = p.row_index
+            QUALIFY row_number() OVER (PARTITION BY p.area ORDER BY p.row_index) = 1),
+growth AS (SELECT area, report_date, confirmed, deaths, report_date - min(report_date) OVER (PARTITION BY area) AS day_of_case,
+                  lag(confirmed) OVER days AS c, lag(deaths) OVER days AS d FROM fact WINDOW days AS (PARTITION BY area ORDER BY report_date))
+SELECT g.area, g.report_date, g.confirmed, g.deaths, s.phase, p.domestic_visits, p.foreign_visits, p.population, p.rural_population,
+       p.urban_population, p.gender_ratio, p.land_km2, p.density, p.primary_centers, p.public_facilities, p.public_beds, g.day_of_case,
+       CASE WHEN c <> 0 THEN g.confirmed / c ELSE 0.0 END AS rate_change_case,
+       CASE WHEN d <> 0 THEN g.deaths / d ELSE 0.0 END AS rate_change_fatal, abs(g.confirmed - coalesce(c, 0)) AS daily_case
+FROM growth g JOIN phases s ON s.area = g.area AND s.report_date = g.report_date LEFT JOIN profile p ON p.area = g.area"""

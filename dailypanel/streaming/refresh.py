@@ -10,15 +10,16 @@ neither loses nor repeats a file. The stateful work happens in
   from days d-1..d+1 of the store and replaced in the output (dynamic
   partition overwrite). A late file for day d therefore changes days d and
   d+1 only.
-* global: of all records of a country and day, the store keeps only those that decide
-  its values. Countries are dealt into a fixed number of buckets; a batch is merged into the
-  buckets it touches, and their output is replaced.
+* global: of a batch's records, the store gets only those that change a value of
+  their country and day, and nothing in it is ever replaced. Countries are dealt into a fixed
+  number of buckets; the output of the buckets that a batch touches is rebuilt from the store.
 * line list: records are cleaned one by one and appended; nothing earlier
   changes.
 
-The batch function is idempotent: replaying a batch after a failure appends
+The batch functions are idempotent: replaying a batch after a failure appends at most
 copies of raw rows, which the max-based reduction ignores, and rewrites the
-same partitions with the same values.
+same partitions with the same values. The stores only grow, so a job that dies while
+it moves files loses nothing.
 """
 
 from __future__ import annotations
@@ -106,9 +107,9 @@ def read_regional_output(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def refresh_global_batch(batch: DataFrame, store_dir: str, output_dir: str) -> None:
-    """Merge a batch of country records into the store and rewrite the buckets it touches.
+    """Add the records of a batch that change a value to the store, and rebuild the output of the buckets it touches.
 
-    Bucket numbers are all that comes to the driver. A repeated payload leaves the store as it is.
+    Bucket numbers are all that comes to the driver. A repeated payload adds nothing to the store.
     """
     spark = batch.sparkSession
     bucket = F.pmod(F.xxhash64("country"), F.lit(COUNTRY_BUCKETS)).cast("int").alias("bucket")
@@ -118,11 +119,15 @@ def refresh_global_batch(batch: DataFrame, store_dir: str, output_dir: str) -> N
         if not touched:
             return
         append_rows(records.limit(0), store_dir, ["bucket"])
-        store = spark.read.schema(COUNTRY_STORE).parquet(store_dir)
-        known = store.where(F.col("bucket").isin(touched)).select(records.columns).union(records)
-        replace_partitions(deciding_reports(known, ["bucket", "country", "date"], GLOBAL_MEASURES), store_dir, ["bucket"])
-        merged = spark.read.schema(COUNTRY_STORE).parquet(store_dir).where(F.col("bucket").isin(touched))
-        replace_partitions(country_days(merged).select(bucket, "*"), output_dir, ["bucket"])
+        keys = ["bucket", "country", "date"]
+
+        def known() -> DataFrame:
+            store = spark.read.schema(COUNTRY_STORE).parquet(store_dir)
+            return store.where(F.col("bucket").isin(touched)).select(*keys, *GLOBAL_MEASURES)
+
+        deciding = deciding_reports(known().union(records.select(*keys, *GLOBAL_MEASURES)), keys, GLOBAL_MEASURES)
+        append_rows(deciding.subtract(known()), store_dir, ["bucket"])
+        replace_partitions(country_days(known()).select(bucket, "*"), output_dir, ["bucket"])
     finally:
         records.unpersist()
 

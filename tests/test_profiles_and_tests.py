@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from dailypanel.plans import profiles, testing
-from tests.conftest import assert_matches_sql, rows_of
+from tests.conftest import assert_matches_sql
 
 CASES = [
     (testing.test_counts_load, testing.TEST_COUNTS_LOAD_SQL),
@@ -31,12 +31,10 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), con, sql)
 
 
-def test_feature_table_has_one_row_per_fact_row(spark, data_dir):
-    from dailypanel.plans.regional import regional_daily
-    feats = profiles.feature_table(spark, data_dir)
-    n_fact = regional_daily(spark, data_dir).count()
-    assert feats.count() == n_fact
-    assert feats.select("area", "report_date").distinct().count() == n_fact
-    phase_cols = [c for c in feats.columns if c.startswith("phase_")]
-    assert {"phase_Open", "phase_Local", "phase_National"} <= set(phase_cols)
-    assert all(sum(r) == 1 for r in rows_of(feats.select(*phase_cols).limit(50)))
+def test_features_match_sql(spark, data_dir, duck):
+    features = profiles.feature_table(spark, data_dir)
+    indicators = [c for c in features.columns if c.startswith("phase_")]
+    assert {"phase_Open", "phase_Local", "phase_National"} <= set(indicators)
+    assert_matches_sql(features.drop(*indicators), duck, profiles.FEATURES_SQL)
+    for row in features.select("phase", *indicators).distinct().collect():
+        assert {c for c in indicators if row[c]} == {f"phase_{row.phase}"}

@@ -75,6 +75,19 @@ def test_global_refresh_equals_batch(spark):
     assert_rows_equal(rows_of(got), rows_of(want))
 
 
+def test_country_store_grows_by_changes_only(spark):
+    """Made-up payloads: a repeat, an older and lower count, a revision, and a country with an empty name."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    store, out = f"{work}/store", f"{work}/out"
+    day = lambda n: [{"date": "2020-3-1", "confirmed": n, "deaths": 0, "recovered": 0}]
+    sizes = []
+    for body in ({"A": day(5), "": day(2)}, {"A": day(5), "": day(2)}, {"A": day(4)}, {"A": day(6)}):
+        refresh.refresh_global_batch(_payload_rows(spark, [(1, body)]), store, out)
+        sizes.append(spark.read.parquet(store).count())
+    assert sizes == [2, 2, 2, 3]
+    assert {(r.country, r.confirmed) for r in refresh.read_global_output(spark, out).collect()} == {("A", 6), ("", 2)}
+
+
 def test_line_list_stream_appends_every_record(spark, data_dir):
     work = tempfile.mkdtemp(prefix="stream-")
     landing, out, ckpt = (f"{work}/{n}" for n in ("landing", "out", "ckpt"))
