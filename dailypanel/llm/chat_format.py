@@ -4,6 +4,10 @@ A chat template is a black box: turns in, text out. To learn which part of the
 text belongs to which turn, the conversation is rendered up to each turn; what
 a prefix adds to the one before is that turn's span. A template that changes
 what it wrote earlier has no such spans, and is reported as rewriting history.
+
+In a long conversation the first and the latest turns stand in for the whole prefix, so
+time grows with the number of turns and not with its square. What the turns add must then
+make up the rendering of the whole conversation; if it does not, every prefix is rendered in full.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ Template = Callable[[Sequence[Turn]], str]
 CONTROL = ("<s>", "</s>", "[INST]", "[/INST]", "<|turn|>", "<|end|>", "\\")
 #: A private-use character that marks a place while probing a template.
 PROBE = "\ue000"
+#: Turns that are rendered before a turn to see what it adds, or one more.
+CONTEXT = 16
 _ESCAPE = re.compile("|".join(map(re.escape, CONTROL)))
 _TURN = re.compile(r"<\|turn\|>((?:\\.|[^\\\n])*)\n((?:\\.|[^\\<]|<(?!\|end\|>))*)<\|end\|>\n", re.S)
 
@@ -47,30 +53,57 @@ def read_turns(formatted: str) -> list[tuple[str, str, int, int]]:
     return [(unescape(m[1]), unescape(m[2]), m.start(2), m.end(2)) for m in _TURN.finditer(formatted)]
 
 
-def turn_spans(turns: Sequence[Turn], template: Template) -> tuple[str, list[tuple[int, int]] | None]:
-    """The rendered conversation and each turn's span in it; None if the template rewrites history."""
+def before_turn(turns: Sequence[Turn], k: int) -> Sequence[Turn]:
+    """The turns before turn ``k``; of many, the first two and the latest.
+
+    An even number is left out, so speakers still take turns.
+    """
+    return [*turns[:2], *turns[2 + max(0, k - CONTEXT) // 2 * 2:k]] if k > CONTEXT else turns[:k]
+
+
+def prefix_spans(turns: Sequence[Turn], template: Template) -> list[tuple[int, int]] | None:
+    """Each turn's span, found by rendering every prefix in full; None if the template rewrites history."""
     spans: list[tuple[int, int]] = []
     text = template([])
     for k in range(1, len(turns) + 1):
         longer = template(turns[:k])
         if not longer.startswith(text):
-            return template(turns), None
+            return None
         spans.append((len(text), len(longer)))
         text = longer
-    return text, spans
+    return spans
 
 
-def loss_spans(turns: Sequence[Turn], formatted: str, template: Template, written: Callable[[str], str]) -> list[tuple[int, int]]:
+def turn_spans(turns: Sequence[Turn], template: Template) -> tuple[str, list[tuple[int, int]] | None]:
+    """The rendered conversation and each turn's span in it; None if the template rewrites history."""
+    formatted = template(turns)
+    if len(turns) <= CONTEXT:
+        return formatted, prefix_spans(turns, template)
+    spans: list[tuple[int, int]] = []
+    at = len(template([]))
+    for k, turn in enumerate(turns):
+        context = before_turn(turns, k)
+        shorter, longer = template(context), template([*context, turn])
+        if not longer.startswith(shorter) or not formatted.startswith(longer[len(shorter):], at):
+            return formatted, prefix_spans(turns, template)
+        spans.append((at, at + len(longer) - len(shorter)))
+        at = spans[-1][1]
+    return formatted, spans if at == len(formatted) else prefix_spans(turns, template)
+
+
+def loss_spans(turns: Sequence[Turn], formatted: str, spans: Sequence[tuple[int, int]], template: Template,
+               written: Callable[[str], str]) -> list[tuple[int, int]]:
     """Where the assistant's words lie in the rendered conversation.
 
-    A turn's text begins where a probe of one character lands when it takes the text's place.
+    A probe of one character takes the text's place; what follows it there also follows the text in the turn's span.
     """
     found = []
     for k, (role, text) in enumerate(turns):
         if role == "assistant":
-            start = template([*turns[:k], (role, PROBE)]).rfind(PROBE)
-            end = start + len(written(text))
-            if start < 0 or formatted[start:end] != written(text):
+            probed = template([*before_turn(turns, k), (role, PROBE)])
+            end = spans[k][1] - (len(probed) - 1 - probed.rfind(PROBE))
+            start = end - len(written(text))
+            if PROBE not in probed or start < spans[k][0] or formatted[start:end] != written(text):
                 raise ValueError("the template does not write texts the way that was stated")
             found.append((start, end))
     return found
@@ -85,7 +118,7 @@ def _format(template: Template, written: Callable[[str], str]):
             for turns in batch.column("turns").to_pylist():
                 turns = [(t["role"], t["text"]) for t in turns]
                 formatted, spans = turn_spans(turns, template)
-                rows.append((formatted, spans, None if spans is None else loss_spans(turns, formatted, template, written), spans is None))
+                rows.append((formatted, spans, None if spans is None else loss_spans(turns, formatted, spans, template, written), spans is None))
             yield pa.RecordBatch.from_arrays([batch.column("conv_id")] + [pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                              names=["conv_id", "formatted", "spans", "loss", "rewrites"])
     return run

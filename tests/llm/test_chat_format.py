@@ -22,13 +22,39 @@ def test_turns_are_read_back(turns):
 
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant"]), PIECES), max_size=5))
 def test_loss_covers_the_assistant_only(turns):
-    text, _ = chat.turn_spans(turns, chat.marked_turns)
-    under = [chat.unescape(text[a:b]) for a, b in chat.loss_spans(turns, text, chat.marked_turns, chat.escape)]
+    text, spans = chat.turn_spans(turns, chat.marked_turns)
+    under = [chat.unescape(text[a:b]) for a, b in chat.loss_spans(turns, text, spans, chat.marked_turns, chat.escape)]
     assert under == [said for role, said in turns if role == "assistant"]
     for mark in ("</s>", "[INST]"):
         assert mark not in text
 
 
+def test_long_conversations_take_time_in_proportion():
+    """Made-up turns, equal ones among them. The spans are those of rendering every prefix."""
+    turns = [(("user", "assistant")[i % 2], "</s> again" if i % 3 else f"<{i}>") for i in range(300)]
+    rendered = []
+
+    def template(part):
+        rendered.append(len(part))
+        return "<s>" + chat.marked_turns(part)
+
+    text, spans = chat.turn_spans(turns, template)
+    loss = chat.loss_spans(turns, text, spans, template, chat.escape)
+    assert sum(rendered) < 60 * len(turns)
+    assert spans == chat.prefix_spans(turns, template)
+    assert [chat.unescape(text[a:b]) for a, b in loss] == [said for role, said in turns if role == "assistant"]
+
+
+def test_templates_that_look_far_back():
+    """Made-up templates: one numbers the turns, one drops the second turn once there are forty."""
+    turns = [("user", f"t{i}") for i in range(60)]
+    numbered = lambda part: "".join(f"{i}:{text};" for i, (_, text) in enumerate(part))
+    text, spans = chat.turn_spans(turns, numbered)
+    assert text == numbered(turns) and [text[a:b] for a, b in spans] == [f"{i}:t{i};" for i in range(60)]
+    forgetful = lambda part: "".join(text for _, text in (part if len(part) < 40 else [part[0], *part[2:]]))
+    assert chat.turn_spans(turns, forgetful) == (forgetful(turns), None)
+
+
 def test_rewriting_templates_are_found(spark):
     """A made-up template that drops old turns, as some do with earlier reasoning."""
     rows = [(1, 0, "user", "hello"), (1, 1, "assistant", "hi"), (2, 0, "user", "alone")]
