@@ -5,7 +5,7 @@
 2. In the others, the runs around shared phrases are compared by hash. Those found
    in two or more documents are confirmed; their home is the earliest one.
    Neighbouring runs with one home make a passage.
-3. Each task compiles the passages that concern its documents into an automaton of
+3. Each task compiles the passages that its documents share into an automaton of
    25-word phrases, reads the documents through it, and widens each hit to the whole match.
 """
 
@@ -62,16 +62,19 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words (hashed) of each passage of a home document, from its confirmed runs."""
+    """The passages of each home document, numbered: the runs and the words (hashed) of each."""
     for batch in batches:
-        passages = []
-        for text, runs in zip(binary(batch, "text"), batch.column("runs")):
+        for home, text, confirmed in zip(batch.column("doc_id").to_pylist(), binary(batch, "text"), batch.column("runs")):
             words = word_hashes(text)
-            starts = np.flatnonzero(np.isin(window_hashes(words, PASSAGE).view(np.int64), runs.values.to_numpy()))
-            breaks = np.flatnonzero(np.diff(starts) > 1) + 1
-            passages.append([words[part[0]:part[-1] + PASSAGE].view(np.int64) for part in np.split(starts, breaks) if len(part)])
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(passages, pa.list_(pa.list_(pa.int64())))],
-                                         names=["home", "passages"])
+            runs = window_hashes(words, PASSAGE).view(np.int64)
+            starts = np.flatnonzero(np.isin(runs, confirmed.values.to_numpy()))
+            parts = [p for p in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(p)]
+            kinds = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([home] * len(parts), pa.int64()), pa.array(range(len(parts)), pa.int64()),
+                 pa.array([np.unique(runs[p]) for p in parts], kinds),
+                 pa.array([words[p[0]:p[-1] + PASSAGE].view(np.int64) for p in parts], kinds)],
+                names=["home", "number", "runs", "words"])
 
 
 def repeated_words(documents: list[np.ndarray], passages: list[list[np.ndarray]]) -> list[np.ndarray]:
@@ -151,12 +154,14 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
 
     runs = stored(suspects.mapInArrow(_runs, "run long, doc_id long"), "runs")
     homes = runs.groupBy("run").agg(F.min("doc_id").alias("home"), F.max("doc_id").alias("last")).where("home < last")
-    pairs = stored(runs.join(homes, "run").groupBy("doc_id", "home")
-                   .agg(F.collect_set(F.when(F.col("doc_id") == F.col("home"), F.col("run"))).alias("runs")), "pairs")
-    passages = (suspects.join(pairs.where("doc_id = home").select("doc_id", "runs"), "doc_id")
-                .select("doc_id", "text", "runs").mapInArrow(_passages, "home long, passages array<array<long>>"))
-    wanted = (pairs.where("doc_id > home").join(passages, "home").groupBy(F.col("doc_id").alias("id"))
-              .agg(F.flatten(F.collect_list("passages")).alias("passages")))
+    own = homes.groupBy(F.col("home").alias("doc_id")).agg(F.collect_list("run").alias("runs"))
+    passages = stored(suspects.join(own, "doc_id").select("doc_id", "text", "runs")
+                      .mapInArrow(_passages, "home long, number long, runs array<long>, words array<long>"), "passages")
+    holders = (passages.select(F.explode("runs").alias("run"), F.struct("home", "number").alias("passage"))
+               .groupBy("run").agg(F.min("passage").alias("passage")))
+    shares = runs.join(holders, "run").where(F.col("doc_id") > F.col("passage.home")).select("doc_id", "passage.*").distinct()
+    wanted = (shares.join(passages.select("home", "number", "words"), ["home", "number"]).groupBy(F.col("doc_id").alias("id"))
+              .agg(F.collect_list("words").alias("passages")))
     repeated = suspects.join(wanted, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "passages")
     clean = (docs.join(suspects.select(F.col("doc_id").alias("id")).distinct(), F.col("doc_id") == F.col("id"), "left_anti")
              .withColumn("passages", F.lit(None).cast("array<array<long>>")))
