@@ -3,7 +3,7 @@
 A host with few labelled pages says little about itself. Its reputation is
 therefore shrunk to that of its registered domain, which is shrunk to that of
 its suffix, each through a beta-binomial prior whose strength is estimated
-from how much the level's members really differ.
+from how much members of one parent really differ.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypanel.llm.common import read
+from dailypanel.llm.common import read, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -35,8 +35,18 @@ RULES = (
     UrlRule("block", "net", "/es/"),
     UrlRule("block", "net", "/fr/"),
 )
-#: Suffixes of two labels under which domains are registered.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.in", "co.nz", "com.cn")
+#: Second-level labels under which domains are registered, by country.
+REGISTRIES = {
+    "ar": "com edu gob net org", "au": "asn com edu gov id net org", "br": "com edu gov net org", "cn": "ac com edu gov net org",
+    "hk": "com edu gov idv net org", "id": "ac co go or sch web", "il": "ac co gov net org", "in": "ac co edu firm gen gov ind net org",
+    "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go ne or", "kr": "ac co go ne or pe re", "mx": "com edu gob net org",
+    "my": "com edu gov net org", "ng": "com edu gov net org", "nz": "ac co geek govt net org school", "ph": "com edu gov net org",
+    "pk": "com edu gov net org", "pl": "com edu gov net org", "sg": "com edu gov net org", "th": "ac co go in net or",
+    "tr": "com edu gov net org", "tw": "com edu gov idv net org", "ua": "com edu gov net org", "uk": "ac co gov ltd me net org plc sch",
+    "vn": "com edu gov net org", "za": "ac co gov net org web",
+}
+#: Suffixes of several labels; any other suffix is the last label. A full list of public suffixes can take its place.
+PUBLIC_SUFFIXES = tuple(f"{label}.{country}" for country, labels in REGISTRIES.items() for label in labels.split())
 
 
 def host_of(url: Column) -> Column:
@@ -57,64 +67,76 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return F.coalesce(*tests, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _levels(hosts: DataFrame) -> DataFrame:
-    """Add the suffix and the registered domain of each host; a port does not count."""
-    labels = F.split(F.regexp_replace("host", ":[0-9]*$", ""), r"\.")
+def with_levels(hosts: DataFrame, suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> DataFrame:
+    """Add the suffix (the longest listed one, else the last label) and the registered domain of each host.
+
+    A port does not count. An IPv4 address is its own domain, and its suffix is empty.
+    """
+    name = F.regexp_replace("host", ":[0-9]*$", "")
+    labels = F.split(name, r"\.")
     last = lambda n: F.array_join(F.slice(labels, F.greatest(F.lit(1), F.size(labels) - n + 1), F.lit(n)), ".")
-    two = last(2).isin(*TWO_LABEL_SUFFIXES)
-    return hosts.withColumn("suffix", F.when(two, last(2)).otherwise(last(1))).withColumn(
-        "domain", F.when(two, last(3)).otherwise(last(2)))
+    by_length: dict[int, list[str]] = {}
+    for suffix in suffixes:
+        by_length.setdefault(suffix.count(".") + 1, []).append(suffix)
+    tests = [(name.rlike(r"^[0-9]+(\.[0-9]+){3}$"), F.lit(""), name)]
+    tests += [(last(n).isin(by_length[n]), last(n), last(n + 1)) for n in sorted(by_length, reverse=True)]
+    return hosts.withColumns({
+        "suffix": F.coalesce(*[F.when(test, suffix) for test, suffix, _ in tests], last(1)),
+        "domain": F.coalesce(*[F.when(test, domain) for test, _, domain in tests], last(2))})
 
 
-def _strength(tallies: DataFrame) -> float:
-    """Prior strength for the members of a level, by the method of moments, between 1 and 1000 pages.
+def prior_strength(members: DataFrame, parent: str) -> float:
+    """Strength of the priors that parents give their members, in pages, by the method of moments; from 1 to 1000.
 
-    Compares how far the members' rates spread with the spread that chance alone gives;
-    10 pages where there is nothing to compare.
+    Compares how far the rates of one parent's members spread with the spread that chance alone
+    gives there; 10 pages where there is nothing to compare.
     """
-    t = tallies.where("n > 0").agg(
-        F.sum("n").alias("n"), F.sum("good").alias("good"), F.count("*").alias("members"),
-        F.sum(F.col("n").cast("double") ** 2).alias("squares"),
-        F.sum(F.col("good").cast("double") ** 2 / F.col("n")).alias("within")).first()
-    if not t.members or t.members < 2 or t.good in (0, t.n):
+    n, good = F.col("n").cast("double"), F.col("good").cast("double")
+    parents = members.where("n > 0").groupBy(parent).agg(
+        F.sum(n).alias("n"), F.sum(good).alias("good"), (F.count("*") - 1).alias("others"),
+        F.sum(n * n).alias("squares"), F.sum(good * good / n).alias("within")).where("n > 1")
+    chance = good * (n - good) / (n * (n - 1))
+    excess = F.col("within") - good * good / n - F.col("others") * chance
+    total = parents.agg(F.sum(excess).alias("excess"),
+                        F.sum(chance * (n - F.col("squares") / n - F.col("others"))).alias("possible")).first()
+    if not total.possible or total.possible < 1e-9:
         return 10.0
-    mean = t.good / t.n
-    chance = mean * (1 - mean)
-    between = (t.within - t.n * mean * mean - (t.members - 1) * chance) / (t.n - t.squares / t.n)
-    return min(1000.0, max(1.0, chance / between - 1)) if between > 0 else 1000.0
+    alike = total.excess / total.possible
+    return min(1000.0, max(1.0, 1 / alike - 1)) if alike > 0 else 1000.0
 
 
-def host_reputation(pages: DataFrame) -> DataFrame:
+def host_reputation(pages: DataFrame, suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """Posterior share of good pages for every host of ``pages`` (host, good: true, false or null if not labelled).
 
     Returns ``host``, ``n`` and ``good`` (its labelled pages), ``mean`` and
     ``deviation`` of the posterior. A member's own pages are left out of the
-    prior that its parent gives it, so no page counts twice.
+    prior that its parent gives it, so no page counts twice. The counts of each host are written once.
     """
     count = [F.sum("n").alias("n"), F.sum("good").alias("good")]
-    hosts = _levels(pages.groupBy("host").agg(
-        F.count("good").alias("n"), F.coalesce(F.count_if("good"), F.lit(0)).alias("good")))
+    hosts = stored(with_levels(pages.groupBy("host").agg(
+        F.count("good").alias("n"), F.coalesce(F.count_if("good"), F.lit(0)).alias("good")), suffixes), "hosts")
     domains = hosts.groupBy("domain", "suffix").agg(*count)
-    suffixes = domains.groupBy("suffix").agg(*count)
-    total = suffixes.agg(*count).first()
+    tops = domains.groupBy("suffix").agg(*count).withColumn("web", F.lit(0))
+    total = tops.agg(*count).first()
     overall = (total.good + 1) / (total.n + 2) if total.n else 0.5
 
-    def shrunk(members: DataFrame, parents: DataFrame, key: str, strength: float) -> DataFrame:
+    def shrunk(members: DataFrame, parents: DataFrame, key: str) -> DataFrame:
         parent = parents.select(key, *[F.col(c).alias(f"up_{c}") for c in ("n", "good", "prior", "strength")])
         others = ((F.col("up_strength") * F.col("up_prior") + F.col("up_good") - F.col("good"))
                   / (F.col("up_strength") + F.col("up_n") - F.col("n")))
-        return (members.join(parent, key).withColumn("prior", others).withColumn("strength", F.lit(strength))
+        return (members.join(parent, key).withColumn("prior", others).withColumn("strength", F.lit(prior_strength(members, key)))
                 .drop("up_n", "up_good", "up_prior", "up_strength"))
 
-    suffixes = suffixes.withColumn("prior", F.lit(overall)).withColumn("strength", F.lit(_strength(suffixes)))
-    domains = shrunk(domains, suffixes, "suffix", _strength(domains)).drop("suffix")
-    hosts = shrunk(hosts, domains, "domain", _strength(hosts))
+    tops = tops.withColumn("prior", F.lit(overall)).withColumn("strength", F.lit(prior_strength(tops, "web")))
+    domains = shrunk(domains, tops, "suffix").drop("suffix")
+    hosts = shrunk(hosts, domains, "domain")
     weight = F.col("strength") + F.col("n")
     mean = (F.col("strength") * F.col("prior") + F.col("good")) / weight
     return hosts.select("host", "n", "good", mean.alias("mean"), F.sqrt(mean * (1 - mean) / (weight + 1)).alias("deviation"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, least_good: float = 0.5, deviations: float = 1.645) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, least_good: float = 0.5, deviations: float = 1.645,
+               suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """Verdict for every row of ``pages`` (page_id, url, good).
 
     The longest matching rule decides. Otherwise a page is blocked if even the
@@ -124,7 +146,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, least_good: f
     """
     url = F.col("url").cast("string")
     judged = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), "good")
-    bad = (host_reputation(judged.select("host", "good"))
+    bad = (host_reputation(judged.select("host", "good"), suffixes)
            .where(F.col("mean") + deviations * F.col("deviation") < least_good).select("host", F.lit(True).alias("bad")))
     return (judged.join(bad, "host", "left").withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
             .select("page_id", "host", "path", F.col("match.rule").alias("rule"),
