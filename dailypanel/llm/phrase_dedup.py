@@ -62,19 +62,25 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The passages of each home document, numbered: the runs and the words (hashed) of each."""
+    """The words (hashed) of each passage of a home document. A passage is named by its smallest run."""
     for batch in batches:
         for home, text, confirmed in zip(batch.column("doc_id").to_pylist(), binary(batch, "text"), batch.column("runs")):
             words = word_hashes(text)
             runs = window_hashes(words, PASSAGE).view(np.int64)
             starts = np.flatnonzero(np.isin(runs, confirmed.values.to_numpy()))
             parts = [p for p in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(p)]
-            kinds = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([home] * len(parts), pa.int64()), pa.array(range(len(parts)), pa.int64()),
-                 pa.array([np.unique(runs[p]) for p in parts], kinds),
-                 pa.array([words[p[0]:p[-1] + PASSAGE].view(np.int64) for p in parts], kinds)],
-                names=["home", "number", "runs", "words"])
+                [pa.array([home] * len(parts), pa.int64()), pa.array([runs[p].min() for p in parts], pa.int64()),
+                 pa.array([words[p[0]:p[-1] + PASSAGE].view(np.int64) for p in parts], pa.list_(pa.int64()))],
+                names=["home", "passage", "words"])
+
+
+def _passage_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct runs of each passage: (run, passage)."""
+    for batch in batches:
+        for passage, words in zip(batch.column("passage").to_pylist(), batch.column("words")):
+            runs = np.unique(window_hashes(words.values.to_numpy().view(np.uint64), PASSAGE).view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(np.full(len(runs), passage, np.int64))], names=["run", "passage"])
 
 
 def repeated_words(documents: list[np.ndarray], passages: list[list[np.ndarray]]) -> list[np.ndarray]:
@@ -156,11 +162,10 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     homes = runs.groupBy("run").agg(F.min("doc_id").alias("home"), F.max("doc_id").alias("last")).where("home < last")
     own = homes.groupBy(F.col("home").alias("doc_id")).agg(F.collect_list("run").alias("runs"))
     passages = stored(suspects.join(own, "doc_id").select("doc_id", "text", "runs")
-                      .mapInArrow(_passages, "home long, number long, runs array<long>, words array<long>"), "passages")
-    holders = (passages.select(F.explode("runs").alias("run"), F.struct("home", "number").alias("passage"))
-               .groupBy("run").agg(F.min("passage").alias("passage")))
-    shares = runs.join(holders, "run").where(F.col("doc_id") > F.col("passage.home")).select("doc_id", "passage.*").distinct()
-    wanted = (shares.join(passages.select("home", "number", "words"), ["home", "number"]).groupBy(F.col("doc_id").alias("id"))
+                      .mapInArrow(_passages, "home long, passage long, words array<long>"), "passages")
+    holders = passages.select("passage", "words").mapInArrow(_passage_runs, "run long, passage long")
+    shares = runs.join(holders, "run").select("doc_id", "passage").distinct()
+    wanted = (shares.join(passages, "passage").where("doc_id > home").groupBy(F.col("doc_id").alias("id"))
               .agg(F.collect_list("words").alias("passages")))
     repeated = suspects.join(wanted, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "passages")
     clean = (docs.join(suspects.select(F.col("doc_id").alias("id")).distinct(), F.col("doc_id") == F.col("id"), "left_anti")
