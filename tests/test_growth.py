@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
 
-from dailypanel.operators.growth import curve, fit_curves
+from dailypanel.operators.growth import curve, fit_curves, fit_series
 from dailypanel.plans.trends import growth_fits, outbreak_curve_fit
 from tests.conftest import rows_of
 
@@ -63,6 +64,19 @@ def test_known_parameters_are_found():
     assert math.isclose(fits["line"]["linear"][0], 7)
 
 
+def test_series_together_fit_as_well_as_alone_and_share_the_search():
+    """600 made-up waves; searched one after another they take far longer."""
+    rng = np.random.default_rng(2)
+    waves = [(DAYS[:n], 10 ** rng.uniform(1, 5) / (1 + np.exp(-rng.uniform(0.03, 0.5) * (DAYS[:n] - rng.uniform(0, 150)))) + rng.normal(0, 2, n))
+             for n in rng.integers(3, 120, 600)]
+    began = time.process_time()
+    together = fit_series([*waves, *SERIES.values()])
+    assert time.process_time() - began < 20
+    for found, (x, y) in zip([*together[:20], *together[600:]], [*waves[:20], *SERIES.values()]):
+        for fit, alone in zip(found, fit_curves(x, y)):
+            assert fit[0] == alone[0] and abs(fit[4] - alone[4]) <= max(0.01, 0.01 * min(fit[4], alone[4]))
+
+
 def test_curves_are_ranked(spark):
     rows = [(name, int(d), float(v)) for name in ("wave", "line", "one day") for d, v in zip(*SERIES[name])]
     points = spark.createDataFrame(rows + [("line", None, 3.0), ("line", 4, None)], "area string, x int, y double")
