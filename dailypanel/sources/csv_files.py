@@ -16,12 +16,12 @@ MARK = "\uffff"
 BLOCK = 2000
 
 
-def marked_separators(parts: str) -> Column:
-    """A text, given as the column of its parts between quotes, with ``MARK`` before every comma and line end (LF or CRLF) outside quotes.
+def marked_separators(parts: Column) -> Column:
+    """A text, given as its parts between quotes, with ``MARK`` before every comma and line end (LF or CRLF) outside quotes.
 
     A quote that never closes spoils the rest of its line only; its commas separate nothing, so fields are missing there.
     """
-    open_line = "^[^\n]*"
+    open_line, last = "^[^\n]*", F.size(parts) - 1
 
     def plain(part: Column) -> Column:
         lines = F.replace(F.replace(part, F.lit("\r\n"), F.lit("\n")), F.lit("\n"), F.lit(MARK + "\n"))
@@ -29,7 +29,7 @@ def marked_separators(parts: str) -> Column:
 
     def marked(part: Column, number: Column) -> Column:
         after_open = F.concat(F.regexp_substr(part, F.lit(open_line)), plain(F.regexp_replace(part, open_line, "")))
-        return F.when(number % 2 == 0, plain(part)).when(number == F.size(parts) - 1, after_open).otherwise(part)
+        return F.when(number % 2 == 0, plain(part)).when(number == last, after_open).otherwise(part)
 
     return F.array_join(F.transform(parts, marked), '"')
 
@@ -45,10 +45,14 @@ def split_fields(record: Column) -> Column:
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """(path, lines) with the header and the records of each file that has a header, fields still marked."""
-    parts = files.select("path", F.split(F.regexp_replace("content", "^\ufeff", ""), '"', -1).alias("parts"))
-    lines = F.filter(F.split(marked_separators("parts"), MARK + "\n", -1), lambda line: line != "")
-    return parts.select("path", lines.alias("lines")).where(F.size("lines") > 0)
+    """(path, lines) with the header and the records of each file that has a header, fields still marked.
+
+    A text is cut once: conditions on the lines stay behind the generator instead of repeating its work, and the
+    parts are an element of the inner array, so that marking one part does not cut the text again.
+    """
+    parts = F.split(F.regexp_replace("content", "^\ufeff", ""), '"', -1)
+    lines = F.transform(F.array(parts), lambda cut: F.filter(F.split(marked_separators(cut), MARK + "\n", -1), lambda line: line != ""))
+    return files.select("path", F.explode(lines).alias("lines")).where(F.size("lines") > 0)
 
 
 def csv_headers(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import time
 
 from dailypanel.plans import dashboard, feeds, regional, sheets
 from dailypanel.sources.csv_files import BLOCK, csv_records
@@ -36,6 +37,13 @@ def test_long_file_is_parsed_by_several_tasks(spark):
     assert parts.count() == 20 * BLOCK
 
 
+def test_time_grows_with_a_quoted_text_not_with_its_square(spark):
+    text = "A,B\n" + '"x, y","z"\n' * 15000
+    began = time.monotonic()
+    assert csv_records(spark.createDataFrame([("p", text)], "path string, content string")).where("fields[0] = 'x, y'").count() == 15000
+    assert time.monotonic() - began < 60
+
+
 def plain_profile(contents):
     """{(sheet, column): (rows, filled, different)} with Python's own reader."""
     values, rows = {}, {}
