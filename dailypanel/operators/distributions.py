@@ -9,7 +9,7 @@ other parameters then follow from means, or from one equation in one unknown, so
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,8 +104,8 @@ def mass_between(low: Column, high: Column, points: int = 200) -> Column:
     ).otherwise(0.0)
 
 
-def fit_families(values: DataFrame, key: str, value: str) -> DataFrame:
-    """Per key, the eleven families fitted to its values: family, n, shape1, shape2, loc, scale, log_likelihood.
+def fit_families(values: DataFrame, key: str, value: str, families: Sequence[str] = FAMILIES) -> DataFrame:
+    """Per key, the given families fitted to its values: family, n, shape1, shape2, loc, scale, log_likelihood.
 
     One key's values are held together, so they must be few (an area's days). Nulls don't count; where
     all values are equal, the parameters are null.
@@ -155,7 +155,7 @@ def fit_families(values: DataFrame, key: str, value: str) -> DataFrame:
     }
     names = ("shape1", "shape2", "loc", "scale")
     fits = shapes.select(key, "n", "v", F.inline(F.array(*[
-        F.struct(F.lit(f).alias("family"), *[p.alias(name) for p, name in zip(found[f], names)]) for f in FAMILIES])))
+        F.struct(F.lit(f).alias("family"), *[p.alias(name) for p, name in zip(found[f], names)]) for f in families])))
     fits = fits.select(key, "family", "n", *names, F.aggregate("v", F.lit(0.0), lambda total, v: total + log_density(v)).alias("log_likelihood"))
-    flat = groups.where("margin is null").select(key, F.explode(F.array(*map(F.lit, FAMILIES))).alias("family"), "n")
+    flat = groups.where("margin is null").select(key, F.explode(F.array(*map(F.lit, families))).alias("family"), "n")
     return fits.unionByName(flat, allowMissingColumns=True)

@@ -56,4 +56,4 @@ def densities(points: DataFrame, fits: DataFrame, key: str, value: str) -> DataF
 def pearson3_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted Pearson III density of each area's daily new cases, evaluated at every observed value."""
     points = regional_daily(spark, data_dir).select("area", "report_date", "new_cases")
-    return densities(points, fit_families(points, "area", "new_cases").where("family = 'pearson3'"), "area", "new_cases")
+    return densities(points, fit_families(points, "area", "new_cases", ["pearson3"]), "area", "new_cases")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dailypanel.operators import distributions as dist
 from dailypanel.plans import fits
-from tests.conftest import rows_of
+from tests.conftest import assert_rows_equal, rows_of
 
 
 def _values(spark, groups):
@@ -53,6 +53,14 @@ def test_fits_are_the_likeliest(spark):
             assert rows and all(r.other is None or r.other <= r.log_likelihood + 1e-6 for r in rows), (column, factor)
 
 
+def test_one_family_is_fitted_without_the_others(spark):
+    values = _values(spark, _samples())
+    alone = dist.fit_families(values, "area", "new_cases", ["pearson3"])
+    assert "beta_a" not in alone._jdf.queryExecution().optimizedPlan().toString()
+    want = dist.fit_families(values, "area", "new_cases").where("family = 'pearson3'")
+    assert_rows_equal(rows_of(alone), rows_of(want))
+
+
 def test_densities_sum_to_one(spark):
     found = dist.fit_families(_values(spark, _samples()), "area", "new_cases").where("scale is not null")
     low, high = F.col("loc") - 60 * F.col("scale"), F.col("loc") + 60 * F.col("scale")
