@@ -1,56 +1,79 @@
-"""Maximum-likelihood fits and densities of eleven distribution families, as Spark expressions.
+"""Maximum-likelihood fits and densities of eleven distribution families, of many keys at once.
 
 Parameters are (shape1, shape2, loc, scale), as is usual for these families. With a free
 end of its support, the likelihood of most of them has no maximum; the support therefore ends
 a fixed margin beyond the observed extremes (their distance divided by the number of values). The
 other parameters then follow from means, or from one equation in one unknown, solved by bisection.
+Spark groups the values and takes the means; equations and sums of densities are worked out on arrays that hold many keys.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dailypanel.operators.smoothing import spread
 
 FAMILIES = ["weibull_min", "norm", "weibull_max", "beta", "invgauss", "uniform", "gamma", "expon", "lognorm",
             "pearson3", "triang"]
 HALF_LOG_2PI = 0.5 * math.log(2 * math.pi)
+#: Numbers in one array while densities are summed.
+BLOCK = 50_000
 
 
-def log_gamma(x: Column) -> Column:
-    """Stirling's series at x + 8, taken back to x by the recurrence."""
+def log_gamma(x, m=F):
+    """Stirling's series at x + 8, taken back to x by the recurrence. With ``m=np``, of an array instead of a column; so for all here."""
     y, product = x + 8, x
     for k in range(1, 8):
         product = product * (x + k)
-    return ((y - 0.5) * F.log(y) - y + HALF_LOG_2PI + 1 / (12 * y) - 1 / (360 * F.pow(y, F.lit(3))) + 1 / (1260 * F.pow(y, F.lit(5)))
-            - F.log(product))
+    r = 1 / (y * y)
+    return (y - 0.5) * m.log(y) - y + HALF_LOG_2PI + (1 / 12 - r * (1 / 360 - r / 1260)) / y - m.log(product)
 
 
-def digamma(x: Column) -> Column:
+def digamma(x, m=F):
     """The derivative of ``log_gamma``, from its own series at x + 8."""
     y = x + 8
-    series = F.log(y) - 1 / (2 * y) - 1 / (12 * y * y) + 1 / (120 * F.pow(y, F.lit(4))) - 1 / (252 * F.pow(y, F.lit(6)))
+    r = 1 / (y * y)
+    series = m.log(y) - 1 / (2 * y) - r * (1 / 12 - r * (1 / 120 - r / 252))
     for k in range(8):
         series = series - 1 / (x + k)
     return series
 
 
-def root(rising: Callable[[Column], Column]) -> Column:
-    """The positive number, between e^-7 and e^7, at which a rising function crosses zero."""
-    steps = F.array(*[F.lit(7 * 0.5 ** k) for k in range(1, 42)])
-    return F.exp(F.aggregate(steps, F.lit(0.0), lambda at, step: at + F.when(rising(F.exp(at)) < 0, step).otherwise(-step)))
+def root(rising: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The positive numbers, between e^-7 and e^7, at which ``size`` rising functions cross zero."""
+    at = np.zeros(size)
+    for k in range(1, 42):
+        at += np.where(rising(np.exp(at)) < 0, 7 * 0.5 ** k, -7 * 0.5 ** k)
+    return np.exp(at)
 
 
 def mean_of(values: Column, f: Callable[[Column], Column] = lambda x: x) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, x: total + f(x)) / F.size(values)
 
 
-def _gamma_shape(mean: Column, mean_log: Column) -> Column:
-    return root(lambda k: F.log(mean) - mean_log - F.log(k) + digamma(k))
+def _joined(lists: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of all lists in one array, where each list starts in it, and how long it is."""
+    sizes = lists.map(len).to_numpy()
+    return np.concatenate(lists.to_numpy()), np.cumsum(sizes) - sizes, sizes
+
+
+def _blocks(rows: int, width: int) -> Iterator[slice]:
+    """Slices of so many rows that their numbers stay in the processor's cache."""
+    size = max(1, BLOCK // max(width, 1))
+    return (slice(at, at + size) for at in range(0, rows, size))
+
+
+@F.pandas_udf(T.DoubleType())
+def _gamma_shape(mean: pd.Series, mean_log: pd.Series) -> pd.Series:
+    gap = (np.log(mean) - mean_log).to_numpy()
+    return pd.Series(root(lambda k: gap - np.log(k) + digamma(k, np), len(gap)))
 
 
 def _gamma_likelihood(shape: Column, mean: Column, mean_log: Column) -> Column:
@@ -58,50 +81,134 @@ def _gamma_likelihood(shape: Column, mean: Column, mean_log: Column) -> Column:
     return (shape - 1) * mean_log - shape - shape * F.log(mean / shape) - log_gamma(shape)
 
 
-def _weibull_shape(logs: Column) -> Column:
-    """From the logarithms of the values, each divided by the largest value."""
-    return root(lambda k: F.aggregate(logs, F.lit(0.0), lambda total, v: total + v * F.exp(k * v))
-                / F.aggregate(logs, F.lit(0.0), lambda total, v: total + F.exp(k * v)) - 1 / k - mean_of(logs))
+@F.pandas_udf(T.DoubleType())
+def _weibull_shape(values: pd.Series, top: pd.Series) -> pd.Series:
+    """From the logarithms of the values, each divided by the largest distance."""
+    found = [np.empty(0)]
+    for rows in _blocks(len(values), 200):
+        flat, starts, sizes = _joined(values.iloc[rows])
+        logs = np.log(flat / np.repeat(top.to_numpy()[rows], sizes))
+        mean = np.add.reduceat(logs, starts) / sizes
+
+        def rising(k):
+            powers = np.exp(np.repeat(k, sizes) * logs)
+            return np.add.reduceat(powers * logs, starts) / np.add.reduceat(powers, starts) - 1 / k - mean
+        found.append(root(rising, len(sizes)))
+    return pd.Series(np.concatenate(found))
+
 
+@F.pandas_udf(T.StructType([T.StructField("a", T.DoubleType()), T.StructField("b", T.DoubleType())]))
+def _beta_shapes(log_low: pd.Series, log_high: pd.Series) -> pd.DataFrame:
+    low, high = log_low.to_numpy(), log_high.to_numpy()
 
-def _beta_shapes(log_low: Column, log_high: Column) -> tuple[Column, Callable[[Column], Column]]:
-    """The first shape, and the second one as a function of the first."""
     def second(a):
-        return root(lambda b: digamma(b) - digamma(a + b) - log_high)
-    return root(lambda a: F.aggregate(F.array(second(a)), F.lit(0.0), lambda _, b: digamma(a) - digamma(a + b) - log_low)), second
+        return root(lambda b: digamma(b, np) - digamma(a + b, np) - high, len(a))
+    a = root(lambda a: digamma(a, np) - digamma(a + second(a), np) - low, len(low))
+    return pd.DataFrame({"a": a, "b": second(a)})
+
+
+@F.pandas_udf(T.DoubleType())
+def _triangle_mode(values: pd.Series, width: pd.Series) -> pd.Series:
+    """The likeliest mode, which is one of the values; of equally likely ones the largest."""
+    modes = []
+    for v, w in zip(values, width):
+        m = np.unique(v)[:, None]
+        likelihood = np.log(np.where(v < m, v / m, (w - v) / (w - m))).sum(axis=1)
+        modes.append(m[len(m) - 1 - likelihood[::-1].argmax(), 0])
+    return pd.Series(modes, dtype=float)
+
+
+def _log_weibull(v, a, m):
+    return m.log(a) + (a - 1) * m.log(v) - m.exp(a * m.log(v))
+
+
+def _log_pearson3(z, a, m):
+    k = 4 / (a * a)
+    return m.log(2 / m.abs(a)) + (k - 1) * m.log(k + 2 * z / a) - (k + 2 * z / a) - log_gamma(k, m)
+
+
+def _log_invgauss(z, a, m):
+    off = (z - a) / a
+    return -HALF_LOG_2PI - 1.5 * m.log(z) - off * off / (2 * z)
+
+
+def _log_lognorm(z, a, m):
+    off = m.log(z) / a
+    return -m.log(a * z) - HALF_LOG_2PI - off * off / 2
+
+
+#: Per family, the parts of its support and the log density there, of z = (x - loc) / scale and the two shapes.
+LOG_DENSITIES = {
+    "norm": [(lambda z, a: z == z, lambda z, a, b, m: -z * z / 2 - HALF_LOG_2PI)],
+    "expon": [(lambda z, a: z >= 0, lambda z, a, b, m: -z)],
+    "uniform": [(lambda z, a: (z >= 0) & (z <= 1), lambda z, a, b, m: z * 0)],
+    "weibull_min": [(lambda z, a: z > 0, lambda z, a, b, m: _log_weibull(z, a, m))],
+    "weibull_max": [(lambda z, a: z < 0, lambda z, a, b, m: _log_weibull(-z, a, m))],
+    "gamma": [(lambda z, a: z > 0, lambda z, a, b, m: (a - 1) * m.log(z) - z - log_gamma(a, m))],
+    "lognorm": [(lambda z, a: z > 0, lambda z, a, b, m: _log_lognorm(z, a, m))],
+    "beta": [(lambda z, a: (z > 0) & (z < 1), lambda z, a, b, m: (a - 1) * m.log(z) + (b - 1) * m.log(1 - z)
+              + log_gamma(a + b, m) - log_gamma(a, m) - log_gamma(b, m))],
+    "invgauss": [(lambda z, a: z > 0, lambda z, a, b, m: _log_invgauss(z, a, m))],
+    "pearson3": [(lambda z, a: 4 / (a * a) + 2 * z / a > 0, lambda z, a, b, m: _log_pearson3(z, a, m))],
+    "triang": [(lambda z, a: (z > 0) & (z < a), lambda z, a, b, m: m.log(2 * z / a)),
+               (lambda z, a: (z >= a) & (z < 1), lambda z, a, b, m: m.log(2 * (1 - z) / (1 - a)))],
+}
 
 
 def log_density(x: Column, shape1: str = "shape1", shape2: str = "shape2", loc: str = "loc", scale: str = "scale") -> Column:
     """Log density at x of the row's ``family``; null outside its support."""
     a, b, size = F.col(shape1), F.col(shape2), F.col(scale)
     z = (x - F.col(loc)) / size
-    t = 4 / (a * a) + 2 * z / a
-    family = F.col("family")
-
-    def weibull(v):
-        return F.log(a) + (a - 1) * F.log(v) - F.pow(v, a)
-    return (F.when(family == "norm", -z * z / 2 - HALF_LOG_2PI)
-            .when(family == "expon", F.when(z >= 0, -z))
-            .when(family == "uniform", F.when((z >= 0) & (z <= 1), F.lit(0.0)))
-            .when(family == "weibull_min", F.when(z > 0, weibull(z)))
-            .when(family == "weibull_max", F.when(z < 0, weibull(-z)))
-            .when(family == "gamma", F.when(z > 0, (a - 1) * F.log(z) - z - log_gamma(a)))
-            .when(family == "lognorm", F.when(z > 0, -F.log(a * z) - HALF_LOG_2PI - F.pow(F.log(z) / a, F.lit(2)) / 2))
-            .when(family == "beta", F.when((z > 0) & (z < 1), (a - 1) * F.log(z) + (b - 1) * F.log(1 - z)
-                                           + log_gamma(a + b) - log_gamma(a) - log_gamma(b)))
-            .when(family == "invgauss", F.when(z > 0, -HALF_LOG_2PI - 1.5 * F.log(z) - F.pow((z - a) / a, F.lit(2)) / (2 * z)))
-            .when(family == "pearson3", F.when(t > 0, F.log(2 / F.abs(a)) + (4 / (a * a) - 1) * F.log(t) - t - log_gamma(4 / (a * a))))
-            .when(family == "triang", F.when((z > 0) & (z < a), F.log(2 * z / a)).when((z >= a) & (z < 1), F.log(2 * (1 - z) / (1 - a))))
-            - F.log(size))
+    cases = [F.when((F.col("family") == family) & inside(z, a), density(z, a, b, F))
+             for family, parts in LOG_DENSITIES.items() for inside, density in parts]
+    return F.coalesce(*cases) - F.log(size)
+
+
+def _log_densities(family: str, x: np.ndarray, a: np.ndarray, b: np.ndarray, loc: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """``log_density`` of one family at many places; not a number outside its support."""
+    z, out = (x - loc) / scale, np.nan
+    with np.errstate(all="ignore"):
+        for inside, density in LOG_DENSITIES[family]:
+            out = np.where(inside(z, a), density(z, a, b, np), out)
+        return out - np.log(scale)
+
+
+@F.pandas_udf(T.DoubleType())
+def _log_likelihood(values: pd.Series, family: pd.Series, shape1: pd.Series, shape2: pd.Series, loc: pd.Series, scale: pd.Series) -> pd.Series:
+    out = np.full(len(values), np.nan)
+    parameters = [p.to_numpy(dtype=float) for p in (shape1, shape2, loc, scale)]
+    for name, rows in family.groupby(family).indices.items():
+        flat, starts, sizes = _joined(values.iloc[rows])
+        out[rows] = np.add.reduceat(_log_densities(name, flat, *[np.repeat(p[rows], sizes) for p in parameters]), starts)
+    return pd.Series(out)
 
 
 def mass_between(low: Column, high: Column, points: int = 200) -> Column:
     """Probability of the row's distribution between two values, by the midpoint rule with points denser at both ends."""
-    places = [(k + 0.5) / points for k in range(points)]
-    nodes = F.array(*[F.struct(F.lit(p * p * (3 - 2 * p)).alias("at"), F.lit(6 * p * (1 - p) / points).alias("weight")) for p in places])
-    return F.when(high > low, (high - low) * F.aggregate(
-        nodes, F.lit(0.0), lambda total, n: total + n["weight"] * F.coalesce(F.exp(log_density(low + (high - low) * n["at"])), F.lit(0.0)))
-    ).otherwise(0.0)
+    return masses_between(F.array(low), F.array(high), points)[0]
+
+
+def masses_between(lows: Column, highs: Column, points: int = 200) -> Column:
+    """``mass_between`` for each pair of values in two arrays."""
+    p = (np.arange(points) + 0.5) / points
+    at, weight = p * p * (3 - 2 * p), 6 * p * (1 - p) / points
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def masses(lows: pd.Series, highs: pd.Series, family: pd.Series, shape1: pd.Series, shape2: pd.Series, loc: pd.Series,
+               scale: pd.Series) -> pd.Series:
+        low, starts, sizes = _joined(lows)
+        width = _joined(highs)[0] - low
+        parameters = [np.repeat(c.to_numpy(dtype=float), sizes)[:, None] for c in (shape1, shape2, loc, scale)]
+        mass, families = np.zeros(len(low)), np.repeat(family.to_numpy(), sizes)
+        for name in LOG_DENSITIES:
+            wide = np.flatnonzero((families == name) & (width > 0) & (parameters[3][:, 0] > 0))
+            for block in _blocks(len(wide), points):
+                rows = wide[block]
+                x = low[rows, None] + width[rows, None] * at
+                density = np.exp(_log_densities(name, x, *[c[rows] for c in parameters]))
+                mass[rows] = width[rows] * (np.where(np.isnan(density), 0.0, density) @ weight)
+        return pd.Series(np.split(mass, starts[1:]))
+    return masses(lows, highs, "family", "shape1", "shape2", "loc", "scale")
 
 
 def fit_families(values: DataFrame, key: str, value: str, families: Sequence[str] = FAMILIES) -> DataFrame:
@@ -120,17 +227,14 @@ def fit_families(values: DataFrame, key: str, value: str, families: Sequence[str
                             "mean_up": F.col("mean") - F.col("low"), "mean_down": F.col("high") - F.col("mean"),
                             "width": F.col("high") - F.col("low"), "top": F.col("hi") - F.col("low")}))
     c = {name: F.col(name) for name in groups.columns}
-    first, second = _beta_shapes(c["log_up"] - F.log("width"), c["log_down"] - F.log("width"))
     shapes = groups.where("margin is not null").withColumns({
-        "gamma_up": _gamma_shape(c["mean_up"], c["log_up"]), "gamma_down": _gamma_shape(c["mean_down"], c["log_down"]),
-        "weibull_up": _weibull_shape(F.transform("up", lambda v: F.log(v / F.col("top")))),
-        "weibull_down": _weibull_shape(F.transform("down", lambda v: F.log(v / F.col("top")))),
-        "beta_a": first, "spread_log": F.sqrt(mean_of(F.col("up"), lambda v: F.pow(F.log(v) - F.col("log_up"), F.lit(2)))),
+        "gamma_up": _gamma_shape("mean_up", "log_up"), "gamma_down": _gamma_shape("mean_down", "log_down"),
+        "weibull_up": _weibull_shape("up", "top"), "weibull_down": _weibull_shape("down", "top"),
+        "beta": _beta_shapes(c["log_up"] - F.log("width"), c["log_down"] - F.log("width")),
+        "spread_log": F.sqrt(mean_of(F.col("up"), lambda v: F.pow(F.log(v) - F.col("log_up"), F.lit(2)))),
         "lambda": 1 / (mean_of(F.col("up"), lambda v: 1 / v) - 1 / c["mean_up"]),
-        "mode": F.array_max(F.transform(F.array_distinct("up"), lambda m: F.struct(
-            mean_of(F.col("up"), lambda v: F.when(v < m, F.log(v / m)).otherwise(F.log((F.col("width") - v) / (F.col("width") - m)))),
-            m.alias("at"))))["at"],
-    }).withColumn("beta_b", second(F.col("beta_a")))
+        "mode": _triangle_mode("up", "width"),
+    })
     rising = (_gamma_likelihood(F.col("gamma_up"), c["mean_up"], c["log_up"])
               >= _gamma_likelihood(F.col("gamma_down"), c["mean_down"], c["log_down"]))
     tail = F.when(rising, F.col("gamma_up")).otherwise(F.col("gamma_down"))
@@ -150,12 +254,12 @@ def fit_families(values: DataFrame, key: str, value: str, families: Sequence[str
                      F.when(rising, c["mean_up"]).otherwise(c["mean_down"]) / F.sqrt(tail)),
         "weibull_min": (F.col("weibull_up"), none, c["low"], weibull_scale("up", "weibull_up")),
         "weibull_max": (F.col("weibull_down"), none, c["high"], weibull_scale("down", "weibull_down")),
-        "beta": (F.col("beta_a"), F.col("beta_b"), c["low"], c["width"]),
+        "beta": (F.col("beta.a"), F.col("beta.b"), c["low"], c["width"]),
         "triang": (F.col("mode") / c["width"], none, c["low"], c["width"]),
     }
     names = ("shape1", "shape2", "loc", "scale")
     fits = shapes.select(key, "n", "v", F.inline(F.array(*[
         F.struct(F.lit(f).alias("family"), *[p.alias(name) for p, name in zip(found[f], names)]) for f in families])))
-    fits = fits.select(key, "family", "n", *names, F.aggregate("v", F.lit(0.0), lambda total, v: total + log_density(v)).alias("log_likelihood"))
+    fits = fits.select(key, "family", "n", *names, _log_likelihood("v", "family", *names).alias("log_likelihood"))
     flat = groups.where("margin is null").select(key, F.explode(F.array(*map(F.lit, families))).alias("family"), "n")
     return fits.unionByName(flat, allowMissingColumns=True)

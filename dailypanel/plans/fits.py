@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailypanel.operators.distributions import fit_families, log_density, mass_between
+from dailypanel.operators.distributions import fit_families, log_density, masses_between
 from dailypanel.operators.enrich import enrich
 from dailypanel.operators.smoothing import spread
 from dailypanel.plans.regional import regional_daily
@@ -33,9 +33,9 @@ def score_fits(fits: DataFrame, values: DataFrame, key: str, value: str) -> Data
         off = F.when(observed > 0, F.pow(expected - observed, F.lit(2)) / observed).otherwise(0.0)
         return F.struct(expected.alias("expected"), observed.alias("observed"), (total["score"] + off).alias("score"))
 
-    masses = F.transform("bins", lambda b: F.struct(mass_between(b["lower"], b["upper"]).alias("mass"), b["count"].alias("count")))
-    scored = (spread(enrich(fits, bins, key), key, "family").withColumn("masses", masses)
-              .withColumn("score", F.when(F.col("scale") > 0, F.aggregate("masses", start, add, lambda total: total["score"]))))
+    scored = (spread(enrich(fits, bins, key), key, "family").withColumn("masses", masses_between(F.col("bins.lower"), F.col("bins.upper")))
+              .withColumn("counted", F.zip_with("masses", "bins", lambda mass, b: F.struct(mass.alias("mass"), b["count"].alias("count"))))
+              .withColumn("score", F.when(F.col("scale") > 0, F.aggregate("counted", start, add, lambda total: total["score"]))))
     best_first = Window.partitionBy(key).orderBy(F.col("score").asc_nulls_last(), "family")
     return scored.select(key, "family", "score", F.row_number().over(best_first).alias("rank"))
 
