@@ -5,7 +5,10 @@ from __future__ import annotations
 import math
 import random
 
-from dailypanel.operators.smoothing import lowess
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from dailypanel.operators.smoothing import lowess, spread
 from dailypanel.plans.trends import lowess_trend
 from tests.conftest import rows_of
 
@@ -77,3 +80,9 @@ def test_lowess_trend_query_matches_brute_force(spark, data_dir):
         pts = sorted(series[area])
         want = brute_lowess([p[0] for p in pts], [p[1] for p in pts])
         assert all(math.isclose(p[2], w, rel_tol=1e-9, abs_tol=1e-6) for p, w in zip(pts, want)), area
+
+
+def test_groups_stay_spread_after_a_window_by_the_same_key(spark):
+    rows = spark.range(1000).select((F.col("id") % 50).cast("string").alias("area"), "id")
+    numbered = rows.withColumn("n", F.row_number().over(Window.partitionBy("area").orderBy("id")))
+    assert spread(numbered, "area").rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
