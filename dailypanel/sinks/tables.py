@@ -46,7 +46,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> int:
     """Replace only the partitions (for example report dates) present in ``df``; keep the others."""
     out, obs = _observed(df)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy(*partition_by).parquet(path))
     return int(obs.get["rows"])
 
@@ -54,7 +54,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Append rows to the table at ``path`` and return how many were written."""
     out, obs = _observed(df)
-    writer = out.write.mode("append")
+    writer = out.write.mode("append").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
