@@ -55,3 +55,10 @@ def test_without_gaps_previous_day_equals_previous_report_and_changes_sum_to_las
     changes = add_daily_changes(panel).groupBy("area").agg(F.sum("new_cases").alias("s"))
     last = {a: cs[-1] for a, (_, cs) in series.items()}
     assert {r.area: r.s for r in changes.collect()} == last
+
+
+def test_best_report_keeps_only_the_columns_that_decide(spark):
+    df = spark.createDataFrame([("a", 1, 2, 3)], "area string, confirmed long, recovered long, deaths long")
+    best = best_report(df, ["area"], ["confirmed", "recovered", "deaths"]).select("area", "confirmed")
+    plan = best._jdf.queryExecution().optimizedPlan().toString()
+    assert "max(confirmed" in plan and "recovered" not in plan.split("Aggregate", 1)[1].split("\n")[0]
