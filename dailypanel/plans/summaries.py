@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailypanel.operators.aggregates import describe, equal_width_histogram, sum_by
-from dailypanel.operators.enrich import attach_single_row, enrich
+from dailypanel.operators.enrich import attach_single_row
 from dailypanel.plans.regional import over_fact, regional_daily
 
 COUNT_COLUMNS = ["confirmed", "recovered", "deaths", "new_cases", "new_deaths", "new_recovered"]
@@ -95,22 +95,17 @@ def decile_bins(df: DataFrame, key: str, value: str) -> DataFrame:
     """Per key, counts of values between the key's interpolated deciles e0..e10.
 
     A value falls in the largest bin k with e(k-1) <= v, so bin 10 holds the
-    maximum and a bin between equal edges can be empty. Each key's edges are
-    one aggregate row; the ten bins per key come from a generator, and counts
-    are joined back by (key, bin), so empty bins appear with 0.
+    maximum and a bin between equal edges can be empty. Each key's values are
+    grouped once; a bin's count is the number of values from its lower edge on,
+    less those from the next bin's on, so empty bins appear with 0.
     """
     x = F.col(value).cast("double")
-    edges = df.groupBy(key).agg(F.percentile(x, F.array(*[F.lit(p) for p in DECILES])).alias("__e"))
-    rows = enrich(df.select(key, x.alias("__v")).filter(F.col("__v").isNotNull()), edges, key)
-    bin_no = F.aggregate(F.slice("__e", 1, 10), F.lit(0), lambda acc, e: acc + F.when(e <= F.col("__v"), 1)
-                         .otherwise(0))
-    counts = rows.groupBy(key, bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    frame = edges.select(key, "__e", F.explode(F.sequence(F.lit(1), F.lit(10))).alias("bin"))
-    frame = frame.select(key, "bin", F.col("__e")[F.col("bin") - 1].alias("lower"),
-                         F.col("__e")[F.col("bin")].alias("upper"))
-    return (frame.join(counts, [key, "bin"], "left")
-            .select(key, F.col("bin").cast("int").alias("bin"), "lower", "upper",
-                    F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
+    groups = df.groupBy(key).agg(F.percentile(x, F.array(*[F.lit(p) for p in DECILES])).alias("e"), F.collect_list(x).alias("v"))
+    reached = F.transform(F.slice("e", 1, 10), lambda edge: F.size(F.filter("v", lambda v: v >= edge)))
+    bins = groups.select(key, "e", reached.alias("reached")).select(key, "e", "reached", F.explode(F.sequence(F.lit(1), F.lit(10))).alias("bin"))
+    at, following = F.get("reached", F.col("bin") - 1), F.get("reached", F.col("bin"))
+    return bins.select(key, "bin", F.get("e", F.col("bin") - 1).alias("lower"), F.get("e", F.col("bin")).alias("upper"),
+                       F.coalesce(at - F.coalesce(following, F.lit(0)), F.lit(0)).cast("bigint").alias("count"))
 
 
 def percentile_bins(spark: SparkSession, data_dir: str) -> DataFrame:

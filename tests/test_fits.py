@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dailypanel.operators import distributions as dist
 from dailypanel.plans import fits
+from dailypanel.plans.summaries import decile_bins
 from tests.conftest import assert_rows_equal, rows_of
 
 
@@ -90,3 +91,11 @@ def test_queries_cover_every_area(spark, data_dir):
     assert len(ranked) == 11 * len({r.area for r in fact})
     density = fits.pearson3_density(spark, data_dir).collect()
     assert len(density) == len(fact) and all(r.density is None or r.density >= 0 for r in density)
+
+
+def test_decile_bins_group_the_values_once(spark):
+    values = _values(spark, {"a": [1, 1, 2, 5, 9], "flat": [2.0] * 4})
+    bins = decile_bins(values, "area", "new_cases")
+    assert "Join" not in bins._jdf.queryExecution().optimizedPlan().toString()
+    counts = {area: [r["count"] for r in bins.where(F.col("area") == area).orderBy("bin").collect()] for area in ("a", "flat")}
+    assert counts == {"a": [0, 0, 2, 0, 0, 1, 0, 1, 0, 1], "flat": [0] * 9 + [4]}
