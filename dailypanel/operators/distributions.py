@@ -47,15 +47,35 @@ def digamma(x, m=F):
 
 
 def root(rising: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """The positive numbers, between e^-7 and e^7, at which ``size`` rising functions cross zero."""
-    at = np.zeros(size)
-    for k in range(1, 42):
-        at += np.where(rising(np.exp(at)) < 0, 7 * 0.5 ** k, -7 * 0.5 ** k)
-    return np.exp(at)
+    """The positive numbers, between e^-7 and e^7, at which ``size`` rising functions cross zero.
 
-
-def mean_of(values: Column, f: Callable[[Column], Column] = lambda x: x) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, x: total + f(x)) / F.size(values)
+    Chandrupatla's method on the logarithms: inverse quadratic steps where they are safe, else halving.
+    """
+    x1, x2 = np.full(size, 7.0), np.full(size, -7.0)
+    f1, f2 = rising(np.exp(x1)), rising(np.exp(x2))
+    found = np.where(f1 < 0, x1, np.where(f2 < 0, np.nan, x2))
+    step = np.full(size, 0.5)
+    with np.errstate(all="ignore"):
+        for _ in range(100):
+            if not np.isnan(found).any():
+                break
+            x = np.where(np.isnan(found), x1 + step * (x2 - x1), found)
+            f = rising(np.exp(x))
+            same = (f < 0) == (f1 < 0)
+            x3, f3 = np.where(same, x1, x2), np.where(same, f1, f2)
+            x2, f2 = np.where(same, x2, x1), np.where(same, f2, f1)
+            x1, f1 = x, f
+            least = 1e-12 / np.abs(x2 - x1)
+            found = np.where(np.isnan(found) & ((least > 0.5) | (f1 == 0)), np.where(np.abs(f1) < np.abs(f2), x1, x2), found)
+            xi, phi = (x1 - x2) / (x3 - x2), (f1 - f2) / (f3 - f2)
+            quadratic = f1 / (f2 - f1) * f3 / (f2 - f3) + (x3 - x1) / (x2 - x1) * f1 / (f3 - f1) * f2 / (f3 - f2)
+            step = np.clip(np.where((phi * phi < xi) & ((1 - phi) ** 2 < 1 - xi), quadratic, 0.5), least, 1 - least)
+    return np.exp(np.where(np.isnan(found), x1, found))
+
+
+def mean_of(values: str, f: Callable[[Column], Column]) -> Column:
+    """Mean of f over the different values of a row, each counted as often as its ``times`` say; these add up to ``total``."""
+    return F.aggregate(F.zip_with(values, "times", lambda x, t: f(x) * t), F.lit(0.0), lambda total, x: total + x) / F.col("total")
 
 
 def _joined(lists: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,16 +102,16 @@ def _gamma_likelihood(shape: Column, mean: Column, mean_log: Column) -> Column:
 
 
 @F.pandas_udf(T.DoubleType())
-def _weibull_shape(values: pd.Series, top: pd.Series) -> pd.Series:
+def _weibull_shape(values: pd.Series, times: pd.Series, top: pd.Series) -> pd.Series:
     """From the logarithms of the values, each divided by the largest distance."""
     found = [np.empty(0)]
     for rows in _blocks(len(values), 200):
         flat, starts, sizes = _joined(values.iloc[rows])
-        logs = np.log(flat / np.repeat(top.to_numpy()[rows], sizes))
-        mean = np.add.reduceat(logs, starts) / sizes
+        logs, count = np.log(flat / np.repeat(top.to_numpy()[rows], sizes)), _joined(times.iloc[rows])[0]
+        mean = np.add.reduceat(count * logs, starts) / np.add.reduceat(count, starts)
 
         def rising(k):
-            powers = np.exp(np.repeat(k, sizes) * logs)
+            powers = count * np.exp(np.repeat(k, sizes) * logs)
             return np.add.reduceat(powers * logs, starts) / np.add.reduceat(powers, starts) - 1 / k - mean
         found.append(root(rising, len(sizes)))
     return pd.Series(np.concatenate(found))
@@ -108,12 +128,14 @@ def _beta_shapes(log_low: pd.Series, log_high: pd.Series) -> pd.DataFrame:
 
 
 @F.pandas_udf(T.DoubleType())
-def _triangle_mode(values: pd.Series, width: pd.Series) -> pd.Series:
+def _triangle_mode(values: pd.Series, times: pd.Series, width: pd.Series) -> pd.Series:
     """The likeliest mode, which is one of the values; of equally likely ones the largest."""
     modes = []
-    for v, w in zip(values, width):
-        m = np.unique(v)[:, None]
-        likelihood = np.log(np.where(v < m, v / m, (w - v) / (w - m))).sum(axis=1)
+    for v, t, w in zip(values, times, width):
+        order = np.argsort(v)
+        v, t = v[order], t[order]
+        m = v[:, None]
+        likelihood = np.log(np.where(v < m, v / m, (w - v) / (w - m))) @ t
         modes.append(m[len(m) - 1 - likelihood[::-1].argmax(), 0])
     return pd.Series(modes, dtype=float)
 
@@ -173,14 +195,20 @@ def _log_densities(family: str, x: np.ndarray, a: np.ndarray, b: np.ndarray, loc
         return out - np.log(scale)
 
 
-@F.pandas_udf(T.DoubleType())
-def _log_likelihood(values: pd.Series, family: pd.Series, shape1: pd.Series, shape2: pd.Series, loc: pd.Series, scale: pd.Series) -> pd.Series:
-    out = np.full(len(values), np.nan)
-    parameters = [p.to_numpy(dtype=float) for p in (shape1, shape2, loc, scale)]
-    for name, rows in family.groupby(family).indices.items():
-        flat, starts, sizes = _joined(values.iloc[rows])
-        out[rows] = np.add.reduceat(_log_densities(name, flat, *[np.repeat(p[rows], sizes) for p in parameters]), starts)
-    return pd.Series(out)
+def _log_likelihoods(families: Sequence[str], values: Column, times: Column, parameters: Column) -> Column:
+    """One log-likelihood for each family, from all families' parameters in one array; a key's values are passed on once."""
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def likelihoods(values: pd.Series, times: pd.Series, parameters: pd.Series) -> pd.Series:
+        found = []
+        for rows in _blocks(len(values), 200):
+            flat, starts, sizes = _joined(values.iloc[rows])
+            count = _joined(times.iloc[rows])[0]
+            fits = np.stack(parameters.iloc[rows].to_numpy()).reshape(len(sizes), len(families), 4)
+            found.extend(np.column_stack([
+                np.add.reduceat(count * _log_densities(f, flat, *[np.repeat(p, sizes) for p in fits[:, i].T]), starts)
+                for i, f in enumerate(families)]))
+        return pd.Series(found, dtype=object)
+    return likelihoods(values, times, parameters)
 
 
 def mass_between(low: Column, high: Column, points: int = 200) -> Column:
@@ -214,33 +242,40 @@ def masses_between(lows: Column, highs: Column, points: int = 200) -> Column:
 def fit_families(values: DataFrame, key: str, value: str, families: Sequence[str] = FAMILIES) -> DataFrame:
     """Per key, the given families fitted to its values: family, n, shape1, shape2, loc, scale, log_likelihood.
 
-    One key's values are held together, so they must be few (an area's days). Nulls don't count; where
-    all values are equal, the parameters are null.
+    Equal values are counted first. One key's different values are held together, so they must be few (an area's
+    days). Nulls don't count; where all values are equal, the parameters are null.
     """
-    x = F.col(value).cast("double")
-    groups = (spread(values.select(key, value), key).groupBy(key).agg(F.collect_list(x).alias("v"), F.count(x).alias("n"), F.avg(x).alias("mean"),
-                                                                          F.stddev_pop(x).alias("sd"), F.min(x).alias("lo"), F.max(x).alias("hi"))
-              .withColumn("margin", F.when(F.col("hi") > F.col("lo"), (F.col("hi") - F.col("lo")) / F.col("n")))
-              .withColumns({"low": F.col("lo") - F.col("margin"), "high": F.col("hi") + F.col("margin")})
+    x = F.col("x")
+    # In place of values that are all equal, so that every key takes the same way; what is found for them is dropped.
+    stand_in = {"v": F.array(F.lit(0.0), F.lit(1.0)), "times": F.array(F.lit(1.0), F.lit(1.0)), "total": F.lit(2.0), "lo": F.lit(0.0), "hi": F.lit(1.0)}
+    counts = values.select(key, F.col(value).cast("double").alias("x")).groupBy(key, "x").agg(F.count("x").cast("double").alias("t"))
+    groups = (spread(counts, key).groupBy(key).agg(F.collect_list(x).alias("v"), F.collect_list(F.when(x.isNotNull(), F.col("t"))).alias("times"),
+                                      F.sum("t").alias("total"), F.min(x).alias("lo"), F.max(x).alias("hi"))
+              .withColumns({"n": F.col("total").cast("long"), "fitted": F.coalesce(F.col("hi") > F.col("lo"), F.lit(False))})
+              .withColumns({c: F.when(F.col("fitted"), F.col(c)).otherwise(other) for c, other in stand_in.items()})
+              .withColumn("margin", (F.col("hi") - F.col("lo")) / F.col("total"))
+              .withColumns({"low": F.col("lo") - F.col("margin"), "high": F.col("hi") + F.col("margin"),
+                            "mean": mean_of("v", lambda v: v)})
               .withColumns({"up": F.transform("v", lambda v: v - F.col("low")), "down": F.transform("v", lambda v: F.col("high") - v)})
-              .withColumns({"log_up": mean_of(F.col("up"), F.log), "log_down": mean_of(F.col("down"), F.log),
+              .withColumns({"log_up": mean_of("up", F.log), "log_down": mean_of("down", F.log),
+                            "sd": F.sqrt(mean_of("v", lambda v: (v - F.col("mean")) * (v - F.col("mean")))),
                             "mean_up": F.col("mean") - F.col("low"), "mean_down": F.col("high") - F.col("mean"),
                             "width": F.col("high") - F.col("low"), "top": F.col("hi") - F.col("low")}))
     c = {name: F.col(name) for name in groups.columns}
-    shapes = groups.where("margin is not null").withColumns({
+    shapes = groups.withColumns({
         "gamma_up": _gamma_shape("mean_up", "log_up"), "gamma_down": _gamma_shape("mean_down", "log_down"),
-        "weibull_up": _weibull_shape("up", "top"), "weibull_down": _weibull_shape("down", "top"),
+        "weibull_up": _weibull_shape("up", "times", "top"), "weibull_down": _weibull_shape("down", "times", "top"),
         "beta": _beta_shapes(c["log_up"] - F.log("width"), c["log_down"] - F.log("width")),
-        "spread_log": F.sqrt(mean_of(F.col("up"), lambda v: F.pow(F.log(v) - F.col("log_up"), F.lit(2)))),
-        "lambda": 1 / (mean_of(F.col("up"), lambda v: 1 / v) - 1 / c["mean_up"]),
-        "mode": _triangle_mode("up", "width"),
+        "spread_log": F.sqrt(mean_of("up", lambda v: F.pow(F.log(v) - F.col("log_up"), F.lit(2)))),
+        "lambda": 1 / (mean_of("up", lambda v: 1 / v) - 1 / c["mean_up"]),
+        "mode": _triangle_mode("up", "times", "width"),
     })
     rising = (_gamma_likelihood(F.col("gamma_up"), c["mean_up"], c["log_up"])
               >= _gamma_likelihood(F.col("gamma_down"), c["mean_down"], c["log_down"]))
     tail = F.when(rising, F.col("gamma_up")).otherwise(F.col("gamma_down"))
 
     def weibull_scale(side, shape):
-        return F.col("top") * F.pow(mean_of(F.col(side), lambda v: F.pow(v / F.col("top"), F.col(shape))), 1 / F.col(shape))
+        return F.col("top") * F.pow(mean_of(side, lambda v: F.pow(v / F.col("top"), F.col(shape))), 1 / F.col(shape))
 
     none = F.lit(None).cast("double")
     found = {
@@ -258,8 +293,9 @@ def fit_families(values: DataFrame, key: str, value: str, families: Sequence[str
         "triang": (F.col("mode") / c["width"], none, c["low"], c["width"]),
     }
     names = ("shape1", "shape2", "loc", "scale")
-    fits = shapes.select(key, "n", "v", F.inline(F.array(*[
-        F.struct(F.lit(f).alias("family"), *[p.alias(name) for p, name in zip(found[f], names)]) for f in families])))
-    fits = fits.select(key, "family", "n", *names, _log_likelihood("v", "family", *names).alias("log_likelihood"))
-    flat = groups.where("margin is null").select(key, F.explode(F.array(*map(F.lit, families))).alias("family"), "n")
-    return fits.unionByName(flat, allowMissingColumns=True)
+    fits = shapes.withColumn("fits", F.array(*[
+        F.struct(F.lit(f).alias("family"), *[p.alias(name) for p, name in zip(found[f], names)]) for f in families]))
+    parameters = F.array(*[F.coalesce(F.col("fits")[i][name], F.lit(math.nan)) for i in range(len(families)) for name in names])
+    fits = fits.select(key, "n", "fitted", F.inline(F.arrays_zip("fits", _log_likelihoods(families, F.col("v"), F.col("times"), parameters).alias("likelihood"))))
+    return fits.select(key, "fits.family", "n", *[F.when(F.col("fitted"), F.col("fits")[name]).alias(name) for name in names],
+                       F.when(F.col("fitted") & ~F.isnan("likelihood"), F.col("likelihood")).alias("log_likelihood"))

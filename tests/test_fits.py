@@ -99,3 +99,25 @@ def test_decile_bins_group_the_values_once(spark):
     assert "Join" not in bins._jdf.queryExecution().optimizedPlan().toString()
     counts = {area: [r["count"] for r in bins.where(F.col("area") == area).orderBy("bin").collect()] for area in ("a", "flat")}
     assert counts == {"a": [0, 0, 2, 0, 0, 1, 0, 1, 0, 1], "flat": [0] * 9 + [4]}
+
+
+def test_roots_are_found_in_few_steps():
+    calls = []
+
+    def rising(x):
+        calls.append(len(x))
+        return np.log(x) - np.log([0.5, 2.0, 700.0, 1e-9, 1e9])
+    assert np.allclose(dist.root(rising, 5), [0.5, 2.0, 700.0, math.exp(-7), math.exp(7)], rtol=1e-10)
+    assert len(calls) < 20
+
+
+def test_values_are_grouped_once_and_passed_on_once(spark):
+    values = _values(spark, {"a": [1, 1, 1, 2, 5, 5, 9], "flat": [2.0] * 4}).unionByName(
+        spark.createDataFrame([("a", None), ("none", None)], "area string, new_cases double"))
+    found = dist.fit_families(values, "area", "new_cases")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list(x") == 1
+    out = {(r.area, r.family): r for r in found.collect()}
+    assert len(out) == 33 and [out[a, "norm"].n for a in ("a", "flat", "none")] == [7, 4, 0]
+    assert math.isclose(out["a", "norm"].loc, 24 / 7) and math.isclose(out["a", "norm"].scale, np.std([1, 1, 1, 2, 5, 5, 9]))
+    assert all(out[a, f].scale is None and out[a, f].log_likelihood is None for a in ("flat", "none") for f in dist.FAMILIES)
