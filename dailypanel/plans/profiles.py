@@ -95,11 +95,13 @@ def label_phases(fact: DataFrame, calendar: DataFrame, open_before: dt.date = OP
                  national_after: dt.date = NATIONAL_AFTER) -> DataFrame:
     """Phase of each area-day: 'Open', 'National', or that day's local restriction, else 'Local'.
 
-    Events match on their exact date only; they do not carry forward.
+    Events match on their exact date only; they do not carry forward. An area's few events are joined as one map, by
+    area alone: a panel dealt by area then needs no other shuffle.
     """
-    events = calendar_events(calendar)
-    out = fact.join(events, (fact["area"] == events["area_label"]) & (fact["report_date"] == events["event_date"]),
-                    "left").drop("area_label", "event_date")
+    events = calendar_events(calendar).groupBy("area_label").agg(
+        F.map_from_entries(F.collect_list(F.struct("event_date", "restriction"))).alias("events"))
+    out = fact.join(events, fact["area"] == events["area_label"], "left")
+    out = out.withColumn("restriction", F.try_element_at("events", F.col("report_date"))).drop("area_label", "events")
     phase = (F.when(F.col("report_date") < F.lit(open_before), F.lit("Open"))
              .when(F.col("report_date") > F.lit(national_after), F.lit("National"))
              .otherwise(F.coalesce(F.col("restriction"), F.lit("Local"))))
