@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from dailypanel.plans import regional
+from dailypanel.plans.profiles import comparable_growth, labelled_days, phase_labels
 from dailypanel.plans.regional import REGIONAL_DAILY_SQL, regional_daily, regional_fact
-from dailypanel.sources.tables import AREA_POSITIONS, AREA_REPORTS
-from tests.conftest import assert_matches_sql, rows_of
+from dailypanel.plans.series import entity_day_totals
+from dailypanel.sources.tables import AREA_POSITIONS, AREA_REPORTS, read_table
+from tests.conftest import assert_matches_sql, assert_rows_equal, rows_of
 
 
 def _reports(spark, rows):
@@ -83,3 +88,23 @@ def test_drop_last_rows(spark):
     assert sorted(r.pos for r in drop_last_rows(df, "pos", 2).collect()) == [1, 3, 5]
     assert drop_last_rows(df.limit(0), "pos", 2).count() == 0
     assert drop_last_rows(df, "pos", 9).count() == 0
+
+
+@pytest.mark.parametrize("query", [
+    lambda spark, data_dir: comparable_growth(labelled_days(spark, data_dir)).select("area", "report_date", "phase", "case_growth"),
+    phase_labels, entity_day_totals], ids=["growth", "phases", "day_totals"])
+def test_large_archives_are_dealt_to_more_tasks(spark, data_dir, monkeypatch, query):
+    want = rows_of(query(spark, data_dir))
+    monkeypatch.setattr(regional, "ROWS_PER_TASK", 2_000)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dealt = query(spark, data_dir)
+        tasks = regional.tasks_for(read_table(spark, data_dir, "area_reports"))
+        plan = dealt._jdf.queryExecution().executedPlan().toString()
+        assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in plan
+        # the panel stays where it was dealt: no shuffle into the session's own, fixed number of partitions
+        assert not re.search(r"hashpartitioning\((area|report_date)#[^)]*, 8\)", plan)
+        assert_rows_equal(rows_of(dealt), want)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
