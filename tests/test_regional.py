@@ -108,3 +108,17 @@ def test_large_archives_are_dealt_to_more_tasks(spark, data_dir, monkeypatch, qu
         assert_rows_equal(rows_of(dealt), want)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_an_area_with_most_reports_is_reduced_in_many_tasks(spark):
+    area = F.when(F.col("id") % 10 == 0, F.concat(F.lit("A"), F.col("id") % 7)).otherwise("Hot")
+    rows = spark.range(6_000).select(
+        area.alias("area"), F.date_add(F.lit(dt.date(2020, 3, 1)), (F.col("id") % 97).cast("int")).alias("report_date"),
+        (F.col("id") % 31).alias("confirmed"), F.when(F.col("id") % 3 > 0, F.col("id") % 11).alias("recovered"), (F.col("id") % 5).alias("deaths"))
+    dealt = regional.daily_panel(rows, tasks=16)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    deals = [re.sub(r"#\d+", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
+    # from the last step to the first: raw reports by area and day, then at most one row for each day by area
+    assert deals == ["area", "area, report_date"]
+    order = ["area", "report_date"]
+    assert_rows_equal(rows_of(dealt.orderBy(*order)), rows_of(regional.daily_panel(rows).orderBy(*order)))
